@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from citylake import schemas
 from citylake.functions import text as tx
+from citylake.operators.pages import spread
+from citylake.session import ensure_package_on_executors
 
 DEFAULT_BASE = "https://atlas.example"
 # A slug that still holds a template placeholder such as {slugName}.
@@ -46,7 +48,8 @@ def extract_listing(listings: DataFrame) -> DataFrame:
 
     Output: listing_url, fetched_at, pos, slug, href, has_link.
     """
-    src = listings.select("url", F.col("fetched_at").cast("timestamp_ntz"), "html")
+    ensure_package_on_executors(listings.sparkSession)
+    src = spread(listings).select("url", F.col("fetched_at").cast("timestamp_ntz"), "html")
     return src.mapInArrow(_tile_batches, schemas.LISTING_TILES)
 
 

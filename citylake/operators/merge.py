@@ -25,7 +25,6 @@ from citylake.operators import pages as P
 from citylake.operators import report as R
 from citylake.operators.ordered import previous_values, running_max_before
 
-SEQ = F.struct("fetched_at", "url")
 ATTRIBUTE_TABS = [("scores", "Scores"), ("guide", "Digital Nomad Guide"),
                   ("cost_of_living", "Cost of Living")]
 # Tabs registered in every run, even when no page has rows for them.
@@ -66,30 +65,45 @@ def audit(created_old: Column, updated_old: Column, is_new: Column, is_changed:
 
 # ---- continents, currencies, countries ---------------------------------------------
 
-def merge_continents(loaded: DataFrame, stored_countries: DataFrame) -> DataFrame:
+def initial_continents(stored_countries: DataFrame) -> DataFrame:
+    """Continents as the previous load stored them: the distinct continents of
+    the stored countries, one row per name key."""
+    return (stored_countries.filter(F.col("continent").isNotNull())
+            .withColumn("name_key", tx.name_key("continent")).filter(_nonempty("name_key"))
+            .groupBy("name_key").agg(F.min("continent").alias("name")))
+
+
+def merge_continents(loaded: DataFrame, current: DataFrame) -> DataFrame:
     """One row per continent key seen on pages or stored; name is the stored
     spelling, else the first seen in the run."""
     inc = (loaded.filter(F.col("continent").isNotNull())
            .withColumn("name_key", tx.name_key("continent")).filter(_nonempty("name_key"))
-           .groupBy("name_key").agg(F.min_by("continent", SEQ).alias("inc_name")))
-    st = (stored_countries.filter(F.col("continent").isNotNull())
-          .withColumn("name_key", tx.name_key("continent")).filter(_nonempty("name_key"))
-          .groupBy("name_key").agg(F.min("continent").alias("st_name")))
+           .groupBy("name_key").agg(F.min_by("continent", _seq()).alias("inc_name")))
+    st = current.select("name_key", F.col("name").alias("st_name"))
     return (st.join(inc, "name_key", "full")
             .select("name_key", F.coalesce("st_name", "inc_name").alias("name")))
 
 
 def first_country_pages(loaded: DataFrame) -> DataFrame:
     """Per country key: its first page in the run (name, continent, seq)."""
-    first = F.min_by(F.struct("country", "continent", "fetched_at", "url"), SEQ)
+    first = F.min_by(F.struct("country", "continent", "fetched_at", "url"), _seq())
     return (loaded.filter(_nonempty("country_key")).groupBy("country_key").agg(first.alias("f"))
             .select(F.col("country_key").alias("name_key"), F.col("f.country").alias("country"),
                     F.col("f.continent").alias("continent"),
                     F.struct("f.fetched_at", "f.url").alias("first_seq")))
 
 
-def merge_currencies(loaded: DataFrame, country_lookup: DataFrame,
-                     stored_countries: DataFrame) -> DataFrame:
+def initial_currencies(stored_countries: DataFrame) -> DataFrame:
+    """Currencies as stored: one row per code of the stored countries; when
+    countries sharing a code carry different labels, the most recently changed
+    country's label is taken."""
+    return (stored_countries.filter(F.col("currency_code").isNotNull())
+            .groupBy(F.col("currency_code").alias("code"))
+            .agg(F.max_by("currency_name", F.struct(F.coalesce("updated_on", "created_on"), "id"))
+                 .alias("name")))
+
+
+def merge_currencies(loaded: DataFrame, country_lookup: DataFrame, current: DataFrame) -> DataFrame:
     """One row per currency code. A code offered in the run takes the label of
     the country whose first page comes latest; other stored codes stay."""
     seen = first_country_pages(loaded)
@@ -99,10 +113,7 @@ def merge_currencies(loaded: DataFrame, country_lookup: DataFrame,
                       tx.currency_label("currency_name", "country").alias("label"), "first_seq"))
     offered = (offers.groupBy("code").agg(F.max_by("label", "first_seq").alias("inc_name"))
                .withColumn("offered", F.lit(True)))
-    stored = (stored_countries.filter(F.col("currency_code").isNotNull())
-              .groupBy(F.col("currency_code").alias("code"))
-              .agg(F.max_by("currency_name", F.struct(F.coalesce("updated_on", "created_on"), "id"))
-                   .alias("st_name")))
+    stored = current.select("code", F.col("name").alias("st_name"))
     name = F.when(F.col("offered").isNotNull(), F.col("inc_name")).otherwise(F.col("st_name"))
     return stored.join(offered, "code", "full").select("code", name.alias("name"))
 
@@ -112,15 +123,15 @@ COUNTRY_VALUES = ["name", "continent", "iso2", "iso3", "iso_numeric", "populatio
 COUNTRY_API = ["iso2", "iso3", "iso_numeric", "population", "fips_code", "phone_prefix"]
 
 
-def stored_country_rows(stored_countries: DataFrame) -> DataFrame:
+def initial_countries(stored_countries: DataFrame) -> DataFrame:
     """Stored countries keyed by name key (one row per key, lowest id first)."""
-    best = F.min_by(F.struct(*[F.col(c) for c in COUNTRY_VALUES + ["created_on", "updated_on", "id"]]),
+    best = F.min_by(F.struct(*[F.col(c) for c in COUNTRY_VALUES + ["created_on", "updated_on"]]),
                     F.col("id"))
     return (stored_countries.withColumn("name_key", tx.name_key("name")).filter(_nonempty("name_key"))
             .groupBy("name_key").agg(best.alias("s")).select("name_key", "s.*"))
 
 
-def merge_countries(loaded: DataFrame, country_lookup: DataFrame, stored_countries: DataFrame,
+def merge_countries(loaded: DataFrame, country_lookup: DataFrame, current: DataFrame,
                     run_ts) -> DataFrame:
     """Countries after the run: the first page of each country wins name and
     continent, the API record of that exact name its codes; a lookup miss keeps
@@ -132,7 +143,7 @@ def merge_countries(loaded: DataFrame, country_lookup: DataFrame, stored_countri
                    F.col("lk_country").isNotNull().alias("matched"),
                    *[F.col(c).alias(f"i_{c}") for c in COUNTRY_API + ["currency_code"]],
                    F.lit(True).alias("seen")))
-    st = stored_country_rows(stored_countries).withColumn("stored", F.lit(True))
+    st = current.withColumn("stored", F.lit(True))
     j = st.join(inc, "name_key", "full")
     seen_c = F.coalesce(F.col("seen"), F.lit(False))
     is_new = F.col("stored").isNull()
@@ -158,24 +169,37 @@ CITY_API = ["iata_code", "latitude", "longitude", "timezone", "gmt", "geoname_id
 
 
 def last_city_pages(loaded: DataFrame) -> DataFrame:
-    """Per city key: name, rank and country of its last page in the run."""
-    last = F.max_by(F.struct("city", "rank", "country"), SEQ)
+    """Per city key: name, rank and country of its last page in the run, and
+    that page's seq."""
+    last = F.max_by(F.struct("city", "rank", "country", "fetched_at", "url"), _seq())
     return (loaded.filter(_nonempty("city_key")).groupBy("city_key").agg(last.alias("l"))
-            .select(F.col("city_key").alias("name_key"), "l.city", "l.rank", "l.country"))
+            .select(F.col("city_key").alias("name_key"), "l.city", "l.rank", "l.country",
+                    F.struct("l.fetched_at", "l.url").alias("seq")))
+
+
+SEQ_TYPE = "struct<fetched_at:timestamp_ntz,url:string>"
 
 
-def stored_city_rows(stored_cities: DataFrame, stored_countries: DataFrame) -> DataFrame:
-    """Stored cities keyed by name key, with their country's name."""
+def initial_cities(stored_cities: DataFrame, stored_countries: DataFrame) -> DataFrame:
+    """Stored cities keyed by name key, with their country's name. ``last_seq``
+    (the page that last set the values) is unknown for stored rows."""
     countries = stored_countries.select(F.col("id").alias("id_country"), F.col("name").alias("country"))
     c = stored_cities.join(countries, "id_country", "left")
-    best = F.min_by(F.struct(*[F.col(x) for x in CITY_VALUES + ["created_on", "updated_on", "id"]]),
+    best = F.min_by(F.struct(*[F.col(x) for x in CITY_VALUES + ["created_on", "updated_on"]]),
                     F.col("id"))
     return (c.withColumn("name_key", tx.name_key("name")).filter(_nonempty("name_key"))
-            .groupBy("name_key").agg(best.alias("s")).select("name_key", "s.*"))
+            .groupBy("name_key").agg(best.alias("s")).select("name_key", "s.*")
+            .withColumn("last_seq", F.lit(None).cast(SEQ_TYPE)))
+
+
+def _newer(inc_seq: Column, cur_seq: Column) -> Column:
+    """Incoming values replace current ones unless the current ones come from a
+    later (or the same) page: a late page never overwrites a later fetch."""
+    return cur_seq.isNull() | (inc_seq > cur_seq)
 
 
-def merge_cities(loaded: DataFrame, city_lookup: DataFrame, stored_cities: DataFrame,
-                 stored_countries: DataFrame, run_ts) -> DataFrame:
+def merge_cities(loaded: DataFrame, city_lookup: DataFrame, current: DataFrame,
+                 run_ts) -> DataFrame:
     """Cities after the run: the last page of each city wins name, rank and
     country; the API record of that exact name overwrites the six API columns
     (all NULL on a miss). Stored cities not seen keep their values."""
@@ -184,15 +208,16 @@ def merge_cities(loaded: DataFrame, city_lookup: DataFrame, stored_cities: DataF
     inc = (seen.join(lk, seen["city"] == lk["lk_city"], "left")
            .select("name_key", F.col("city").alias("i_name"), F.col("rank").alias("i_city_rank"),
                    F.col("country").alias("i_country"),
-                   *[F.col(c).alias(f"i_{c}") for c in CITY_API], F.lit(True).alias("seen")))
-    st = stored_city_rows(stored_cities, stored_countries).withColumn("stored", F.lit(True))
+                   *[F.col(c).alias(f"i_{c}") for c in CITY_API], F.col("seq").alias("i_seq")))
+    st = current.withColumn("stored", F.lit(True))
     j = st.join(inc, "name_key", "full")
-    seen_c = F.coalesce(F.col("seen"), F.lit(False))
+    take = F.col("i_seq").isNotNull() & _newer(F.col("i_seq"), F.col("last_seq"))
     is_new = F.col("stored").isNull()
-    vals = {c: F.when(seen_c, F.col(f"i_{c}")).otherwise(F.col(c)) for c in CITY_VALUES}
+    vals = {c: F.when(take, F.col(f"i_{c}")).otherwise(F.col(c)) for c in CITY_VALUES}
     diff = changed([(vals[c], F.col(c)) for c in CITY_VALUES])
     created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
-    return j.select("name_key", *[vals[c].alias(c) for c in CITY_VALUES], created, updated)
+    last_seq = F.when(take, F.col("i_seq")).otherwise(F.col("last_seq")).alias("last_seq")
+    return j.select("name_key", *[vals[c].alias(c) for c in CITY_VALUES], created, updated, last_seq)
 
 
 def related_rows(loaded: DataFrame) -> DataFrame:
@@ -204,25 +229,25 @@ def related_rows(loaded: DataFrame) -> DataFrame:
     return rows.withColumn("related_key", tx.name_key("name"))
 
 
-def stub_cities(loaded: DataFrame, stored_cities: DataFrame, run_ts) -> DataFrame:
+def stub_cities(loaded: DataFrame, current: DataFrame, run_ts) -> DataFrame:
     """A name-only city for every related name key that is neither stored nor
     the city of a loaded page; name is its first spelling in the run."""
     rel = related_rows(loaded).filter(_nonempty("related_key"))
     first = (rel.groupBy("related_key")
              .agg(F.min_by("name", F.struct("fetched_at", "url", "type", "pos")).alias("name"))
              .withColumnRenamed("related_key", "name_key"))
-    stored_keys = stored_cities.select(tx.name_key("name").alias("name_key"))
+    stored_keys = current.select("name_key")
     page_keys = loaded.select(F.col("city_key").alias("name_key"))
     known = stored_keys.unionByName(page_keys)
     return (first.join(known, "name_key", "left_anti")
             .select("name_key", "name", F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
 
 
-def ingest_city_table(loaded: DataFrame, city_lookup: DataFrame, stored_cities: DataFrame,
-                      stored_countries: DataFrame, run_ts) -> DataFrame:
+def ingest_city_table(loaded: DataFrame, city_lookup: DataFrame, current: DataFrame,
+                      run_ts) -> DataFrame:
     """The cities table after a whole load: merged cities plus new stubs."""
-    merged = merge_cities(loaded, city_lookup, stored_cities, stored_countries, run_ts)
-    stubs = stub_cities(loaded, stored_cities, run_ts)
+    merged = merge_cities(loaded, city_lookup, current, run_ts)
+    stubs = stub_cities(loaded, current, run_ts)
     return merged.unionByName(stubs, allowMissingColumns=True).select(*merged.columns)
 
 
@@ -257,7 +282,15 @@ def weather_rows(loaded: DataFrame) -> DataFrame:
                         F.col("c.description").alias("description"))
 
 
-def register_attributes(loaded: DataFrame, stored_attributes: DataFrame) -> DataFrame:
+def initial_registry(stored_attributes: DataFrame) -> DataFrame:
+    """The tab and attribute registry of the previous load: (tab, label_key,
+    label) from the stored attributes, the stored spelling kept."""
+    return (stored_attributes.filter(F.col("tab").isNotNull() & F.col("attribute").isNotNull())
+            .withColumn("label_key", tx.name_key("attribute")).filter(_nonempty("label_key"))
+            .groupBy("tab", "label_key").agg(F.min("attribute").alias("label")))
+
+
+def register_attributes(loaded: DataFrame, current: DataFrame) -> DataFrame:
     """Registry of (tab, label key) with the stored spelling, else the first
     spelling of the run; every registered tab without attributes keeps one row
     with NULL label."""
@@ -267,22 +300,22 @@ def register_attributes(loaded: DataFrame, stored_attributes: DataFrame) -> Data
     inc = (inc_kv.unionByName(inc_w).withColumn("label_key", tx.name_key("label"))
            .filter(_nonempty("label_key"))
            .groupBy("tab", "label_key").agg(F.min_by("label", _seq("pos")).alias("inc_label")))
-    st = (stored_attributes.filter(F.col("tab").isNotNull() & F.col("attribute").isNotNull())
-          .withColumn("label_key", tx.name_key("attribute")).filter(_nonempty("label_key"))
-          .groupBy("tab", "label_key").agg(F.min("attribute").alias("st_label")))
+    st = current.filter(F.col("label_key").isNotNull()).select(
+        "tab", "label_key", F.col("label").alias("st_label"))
     attrs = (st.join(inc, ["tab", "label_key"], "full")
              .select("tab", "label_key", F.coalesce("st_label", "inc_label").alias("label")))
     spark = loaded.sparkSession
     always = spark.createDataFrame([(t,) for t in ALWAYS_REGISTERED_TABS], "tab string")
-    tabs = always.unionByName(stored_attributes.select("tab").filter(F.col("tab").isNotNull())).distinct()
+    tabs = always.unionByName(current.select("tab").filter(F.col("tab").isNotNull())).distinct()
     empty_tabs = (tabs.join(attrs.select("tab"), "tab", "left_anti")
                   .select("tab", F.lit(None).cast("string").alias("label_key"),
                           F.lit(None).cast("string").alias("label")))
     return attrs.unionByName(empty_tabs)
 
 
-def stored_attribute_rows(stored_attributes: DataFrame, stored_cities: DataFrame) -> DataFrame:
-    """Stored attributes keyed by (city key, tab, label key)."""
+def initial_city_attributes(stored_attributes: DataFrame, stored_cities: DataFrame) -> DataFrame:
+    """Stored attributes keyed by (city key, tab, label key); rows of cities that
+    are not stored cannot be keyed and are left out."""
     names = stored_cities.select(F.col("id").alias("id_city"), tx.name_key("name").alias("city_key"))
     a = R.unique_attributes(stored_attributes).join(names, "id_city", "inner")
     a = a.withColumn("label_key", tx.name_key("attribute")).filter(_nonempty("label_key"))
@@ -290,31 +323,35 @@ def stored_attribute_rows(stored_attributes: DataFrame, stored_cities: DataFrame
                              F.col("url").alias("link"), "created_on", "updated_on"),
                     F.struct(F.coalesce("updated_on", "created_on"), "attribute"))
     return (a.groupBy("city_key", "tab", "label_key").agg(best.alias("s"))
-            .select("city_key", "tab", "label_key", "s.*"))
+            .select("city_key", "tab", "label_key", "s.*")
+            .withColumn("last_seq", F.lit(None).cast(SEQ_TYPE)))
 
 
-def merge_city_attributes(loaded: DataFrame, stored_attributes: DataFrame, stored_cities: DataFrame,
-                          run_ts) -> DataFrame:
+def merge_city_attributes(loaded: DataFrame, current: DataFrame, run_ts) -> DataFrame:
     """(city key, tab, label key) rows after the run: a key seen in the run takes
-    value, description and link of its last page (NULLs included)."""
+    value, description and link of its last page (NULLs included), unless the
+    current row comes from a later page."""
     inc = (attribute_rows(loaded).withColumn("label_key", tx.name_key("label"))
            .filter(_nonempty("label_key") & _nonempty("city_key"))
            .groupBy("city_key", "tab", "label_key")
-           .agg(F.max_by(F.struct("value", "description", "link"), _seq("pos")).alias("i"))
+           .agg(F.max_by(F.struct("value", "description", "link", "fetched_at", "url"),
+                         _seq("pos")).alias("i"))
            .select("city_key", "tab", "label_key", F.col("i.value").alias("i_value"),
                    F.col("i.description").alias("i_description"), F.col("i.link").alias("i_link"),
-                   F.lit(True).alias("seen")))
-    st = stored_attribute_rows(stored_attributes, stored_cities).withColumn("stored", F.lit(True))
+                   F.struct("i.fetched_at", "i.url").alias("i_seq")))
+    st = current.withColumn("stored", F.lit(True))
     j = st.join(inc, ["city_key", "tab", "label_key"], "full")
-    seen_c = F.coalesce(F.col("seen"), F.lit(False))
+    take = F.col("i_seq").isNotNull() & _newer(F.col("i_seq"), F.col("last_seq"))
     is_new = F.col("stored").isNull()
-    vals = {c: F.when(seen_c, F.col(f"i_{c}")).otherwise(F.col(c)) for c in ("value", "description", "link")}
+    vals = {c: F.when(take, F.col(f"i_{c}")).otherwise(F.col(c)) for c in ("value", "description", "link")}
     diff = changed([(vals[c], F.col(c)) for c in vals])
     created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
-    return j.select("city_key", "tab", "label_key", *[vals[c].alias(c) for c in vals], created, updated)
+    last_seq = F.when(take, F.col("i_seq")).otherwise(F.col("last_seq")).alias("last_seq")
+    return j.select("city_key", "tab", "label_key", *[vals[c].alias(c) for c in vals], created, updated,
+                    last_seq)
 
 
-def attribute_change_log(loaded: DataFrame, stored_attributes: DataFrame, stored_cities: DataFrame) -> DataFrame:
+def attribute_change_log(loaded: DataFrame, current: DataFrame) -> DataFrame:
     """Every change of a (city key, tab, label key) across the run's pages, in
     page order, starting from the stored row (or nothing)."""
     per_page = (attribute_rows(loaded).withColumn("label_key", tx.name_key("label"))
@@ -324,7 +361,7 @@ def attribute_change_log(loaded: DataFrame, stored_attributes: DataFrame, stored
                 .select("city_key", "tab", "label_key", "fetched_at", "url", "v.*"))
     keys = ["city_key", "tab", "label_key"]
     walked = previous_values(per_page, keys, ["fetched_at", "url"], ["value", "description", "link"])
-    st = stored_attribute_rows(stored_attributes, stored_cities).select(
+    st = current.select(
         *keys, F.col("value").alias("s_value"), F.col("description").alias("s_description"),
         F.col("link").alias("s_link"), F.lit(True).alias("s_exists"))
     w = walked.join(st, keys, "left")
@@ -341,14 +378,20 @@ def attribute_change_log(loaded: DataFrame, stored_attributes: DataFrame, stored
 
 # ---- reviews -------------------------------------------------------------------------
 
-def stored_review_marks(stored_reviews: DataFrame, stored_cities: DataFrame) -> DataFrame:
-    """Latest stored review date per city key."""
+def initial_reviews(stored_reviews: DataFrame, stored_cities: DataFrame) -> DataFrame:
+    """Stored reviews with the name key of their city (rows without a stored
+    city are dropped): city_key, description, published_date, created_on."""
     names = stored_cities.select(F.col("id").alias("id_city"), tx.name_key("name").alias("city_key"))
-    return (stored_reviews.join(names, "id_city", "inner").groupBy("city_key")
-            .agg(F.max("published_date").alias("stored_mark")))
+    return stored_reviews.join(names, "id_city", "inner").select(
+        "city_key", "description", "published_date", "created_on")
+
+
+def review_marks(current_reviews: DataFrame) -> DataFrame:
+    """Latest stored review date per city key."""
+    return current_reviews.groupBy("city_key").agg(F.max("published_date").alias("stored_mark"))
 
 
-def append_new_reviews(loaded: DataFrame, stored_reviews: DataFrame, stored_cities: DataFrame) -> DataFrame:
+def append_new_reviews(loaded: DataFrame, current_reviews: DataFrame) -> DataFrame:
     """Reviews of the run dated strictly after their city's mark: the latest
     stored date or date on an earlier page of the run (by seq). Unreadable dates
     are rejected; repeats within a page are all appended."""
@@ -360,7 +403,7 @@ def append_new_reviews(loaded: DataFrame, stored_reviews: DataFrame, stored_citi
                      .alias("revs")))
     pages = pages.withColumn("page_max", F.array_max(F.transform("revs", lambda r: r["d"])))
     marked = running_max_before(pages, ["city_key"], ["fetched_at", "url"], "page_max", "run_mark")
-    marked = marked.join(stored_review_marks(stored_reviews, stored_cities), "city_key", "left")
+    marked = marked.join(review_marks(current_reviews), "city_key", "left")
     marked = marked.withColumn("mark", F.greatest("run_mark", "stored_mark"))
     rows = marked.select("city_key", "url", "fetched_at", "mark",
                          F.posexplode("revs").alias("pos", "r"))
@@ -372,45 +415,82 @@ def append_new_reviews(loaded: DataFrame, stored_reviews: DataFrame, stored_citi
 
 # ---- weather, photos, pros and cons, edges ----------------------------------------------
 
-def merge_weather(loaded: DataFrame, run_ts) -> DataFrame:
-    """(city key, label key, month) cells; the last page holding a cell wins."""
-    cells = weather_rows(loaded).withColumn("label_key", F.lower(tx.strip_outer("label")))
-    return (cells.filter(_nonempty("city_key"))
-            .groupBy("city_key", "label_key", "month_number")
-            .agg(F.max_by(F.struct("value", "description"), _seq("label_pos")).alias("c"))
-            .select("city_key", "label_key", "month_number", F.col("c.value").alias("value"),
-                    F.col("c.description").alias("description"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
+def _ts(run_ts) -> Column:
+    return F.lit(run_ts).cast("timestamp_ntz")
+
+
+def insert_if_absent(current: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Current rows unchanged plus incoming rows whose key is new."""
+    if current is None:
+        return incoming
+    new = incoming.join(current.select(*keys), keys, "left_anti")
+    return current.select(*incoming.columns).unionByName(new)
 
 
-def merge_photos(loaded: DataFrame, run_ts) -> DataFrame:
-    """One row per (city key, source key); src is the first spelling in the run."""
+def merge_weather(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
+    """(city key, label key, month) cells; the last page holding a cell wins and
+    overwrites the current cell (NULLs included) unless that comes from a later
+    page."""
+    cells = weather_rows(loaded).withColumn("label_key", F.lower(tx.strip_outer("label")))
+    inc = (cells.filter(_nonempty("city_key"))
+           .groupBy("city_key", "label_key", "month_number")
+           .agg(F.max_by(F.struct("value", "description", "fetched_at", "url"), _seq("label_pos")).alias("c"))
+           .select("city_key", "label_key", "month_number", F.col("c.value").alias("value"),
+                   F.col("c.description").alias("description"), _ts(run_ts).alias("created_on"),
+                   F.struct("c.fetched_at", "c.url").alias("last_seq")))
+    if current is None:
+        return inc
+    keys = ["city_key", "label_key", "month_number"]
+    cur = current.select(*keys, F.col("value").alias("o_value"),
+                         F.col("description").alias("o_description"),
+                         F.col("created_on").alias("o_created_on"), F.col("last_seq").alias("o_seq"))
+    j = cur.join(inc, keys, "full")
+    take = F.col("last_seq").isNotNull() & _newer(F.col("last_seq"), F.col("o_seq"))
+    return j.select(*keys,
+                    F.when(take, F.col("value")).otherwise(F.col("o_value")).alias("value"),
+                    F.when(take, F.col("description")).otherwise(F.col("o_description")).alias("description"),
+                    F.coalesce("o_created_on", "created_on").alias("created_on"),
+                    F.when(take, F.col("last_seq")).otherwise(F.col("o_seq")).alias("last_seq"))
+
+
+def merge_photos(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
+    """One row per (city key, source key); src is the first spelling in the run;
+    photos already stored are never changed."""
     ph = loaded.filter(_nonempty("city_key")).select(
         "city_key", "url", "fetched_at", F.posexplode("photos").alias("pos", "src"))
-    return (ph.withColumn("src_key", F.lower(tx.strip_outer("src")))
-            .groupBy("city_key", "src_key").agg(F.min_by("src", _seq("pos")).alias("src"))
-            .select("city_key", "src_key", "src", F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
+    inc = (ph.withColumn("src_key", F.lower(tx.strip_outer("src")))
+           .groupBy("city_key", "src_key").agg(F.min_by("src", _seq("pos")).alias("src"))
+           .select("city_key", "src_key", "src", _ts(run_ts).alias("created_on")))
+    return insert_if_absent(current, inc, ["city_key", "src_key"])
 
 
-def merge_pros_cons(loaded: DataFrame, run_ts) -> DataFrame:
-    """One row per (city key, type, description key); empty texts are dropped."""
+def merge_pros_cons(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
+    """One row per (city key, type, description key); empty texts are dropped;
+    stored items are never changed."""
     lists = F.array(F.struct(F.lit("P").alias("type"), F.col("pros").alias("items")),
                     F.struct(F.lit("C").alias("type"), F.col("cons").alias("items")))
     items = (loaded.filter(_nonempty("city_key"))
              .select("url", "fetched_at", "city_key", F.inline(lists))
              .select("url", "fetched_at", "city_key", "type",
                      F.posexplode("items").alias("pos", "description")))
-    return (items.withColumn("description_key", tx.name_key("description"))
-            .filter(_nonempty("description_key"))
-            .groupBy("city_key", "type", "description_key")
-            .agg(F.min_by("description", _seq("pos")).alias("description"))
-            .select("city_key", "type", "description_key", "description",
-                    F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
+    inc = (items.withColumn("description_key", tx.name_key("description"))
+           .filter(_nonempty("description_key"))
+           .groupBy("city_key", "type", "description_key")
+           .agg(F.min_by("description", _seq("pos")).alias("description"))
+           .select("city_key", "type", "description_key", "description", _ts(run_ts).alias("created_on")))
+    return insert_if_absent(current, inc, ["city_key", "type", "description_key"])
 
 
-def merge_city_edges(loaded: DataFrame, run_ts) -> DataFrame:
-    """Distinct directed typed edges city -> related city (0 Near, 1 Next, 2 Similar)."""
+def merge_city_edges(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
+    """Distinct directed typed edges city -> related city (0 Near, 1 Next,
+    2 Similar), inserted when absent."""
     rel = related_rows(loaded).filter(_nonempty("city_key") & _nonempty("related_key"))
-    return (rel.select("city_key", "related_key", "type").distinct()
-            .select("city_key", "related_key", "type",
-                    F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
+    inc = (rel.select("city_key", "related_key", "type").distinct()
+           .select("city_key", "related_key", "type", _ts(run_ts).alias("created_on")))
+    return insert_if_absent(current, inc, ["city_key", "related_key", "type"])
+
+
+def merge_reviews(current: DataFrame, appended: DataFrame, run_ts) -> DataFrame:
+    """The reviews table after the run: current rows plus the appended ones."""
+    new = appended.select("city_key", "description", "published_date", _ts(run_ts).alias("created_on"))
+    return current.select("city_key", "description", "published_date", "created_on").unionByName(new)

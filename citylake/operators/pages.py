@@ -8,10 +8,13 @@ a run folder and reads it back, so pages are never parsed twice.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake import schemas
+from citylake.session import ensure_package_on_executors
 
 SEQ = ["fetched_at", "url"]
 
@@ -25,7 +28,12 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
     """
     best = F.max_by(F.struct("status", "html"),
                     F.struct(F.col("html").isNotNull(), F.col("status"), F.col("html")))
-    return (pages.groupBy("url", "fetched_at").agg(best.alias("w"))
+    # The pages are parsed right after this shuffle, and parsing costs far more
+    # per byte than moving the bytes. An explicit partition count keeps the
+    # shuffle from being coalesced into a few large, slow parsing tasks.
+    spark = pages.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return (pages.repartition(n, "url", "fetched_at").groupBy("url", "fetched_at").agg(best.alias("w"))
             .select("url", F.col("w.status").alias("status"), "fetched_at",
                     F.col("w.html").alias("html")))
 
@@ -37,14 +45,14 @@ def triage_responses(pages: DataFrame) -> DataFrame:
                         F.when(failed, "failed").otherwise("parse").alias("route"))
 
 
-def _parse_batches(batches):
+def _parse_batches(batches, keep_bad_html: bool = False):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
     from citylake import schemas as sch
     from citylake.functions.city_page import read_city_page
 
-    out_schema = to_arrow_schema(sch.PARSED_PAGE)
+    out_schema = to_arrow_schema(sch.PARSED_PAGE_WITH_HTML if keep_bad_html else sch.PARSED_PAGE)
     names = out_schema.names[3:]
     for batch in batches:
         statuses = batch.column("status").to_pylist()
@@ -52,6 +60,8 @@ def _parse_batches(batches):
         cols = {n: [] for n in names}
         for status, html in zip(statuses, htmls):
             rec = read_city_page(status, html)
+            if keep_bad_html:
+                rec["bad_html"] = html if rec["outcome"] in ("failed", "skipped") else None
             for n in names:
                 cols[n].append(rec.get(n))
         arrays = [batch.column("url"), batch.column("fetched_at"), batch.column("status")]
@@ -59,21 +69,39 @@ def _parse_batches(batches):
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, keep_bad_html: bool = False) -> DataFrame:
     """Parse fetched pages into :data:`citylake.schemas.PARSED_PAGE` records.
 
     Input columns: url, status, fetched_at, html (other columns are dropped
     before the Python stage so that only what is read crosses to Python).
     ``outcome`` is failed, skipped, partial or ok; ``reason`` says why a failed or
-    skipped page loads nothing; ``errors`` lists unreadable tabs.
+    skipped page loads nothing; ``errors`` lists unreadable tabs. With
+    ``keep_bad_html`` a ``bad_html`` column carries the html of failed and
+    skipped pages (NULL otherwise), so they can be set aside without reading
+    the pages again.
     """
+    ensure_package_on_executors(pages.sparkSession)
+    pages = spread(pages)
     src = pages.select(F.col("url"), F.col("fetched_at").cast("timestamp_ntz"),
                        F.col("status").cast("int"), F.col("html"))
-    src = src.select("url", "fetched_at", "status", "html")
-    # The Python stage needs columns in a fixed order: url, fetched_at, status, html.
+    if keep_bad_html:
+        return src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=True),
+                              schemas.PARSED_PAGE_WITH_HTML)
     return src.mapInArrow(_parse_batches, schemas.PARSED_PAGE)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one partition per core.
+
+    Large inputs already arrive in many partitions and pass unchanged; a small
+    table stored as one file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def loaded(parsed: DataFrame) -> DataFrame:
     """Pages that load: neither failed nor skipped."""
     return parsed.filter(F.col("outcome").isin("ok", "partial"))

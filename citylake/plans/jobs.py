@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.operators import analytics as AN
 from citylake.operators import api as A
 from citylake.operators import extract as X
 from citylake.operators import listing as LI
+from citylake.operators import merge as M
 from citylake.operators import pages as P
 from citylake.operators import report as R
-from citylake.session import new_run_dir
+from citylake.operators import stored as ST
+from citylake.plans import ingest as IN
+from citylake.plans.ingest import initial_tables
+from citylake.session import new_run_dir, shared_dir
 from citylake.sources import lookups as LK
 from citylake.sources.tables import read_table, scan_pages as _scan_pages
 
@@ -285,3 +290,244 @@ def export_report_csv(spark, tables_dir, out_dir: str | None = None, **report_ar
     lines = R.report_csv_lines(city_report(spark, tables_dir, **report_args))
     R.write_lines(lines, out_dir or new_run_dir(spark, "report_csv"))
     return lines
+
+
+# ---- loads and merges -----------------------------------------------------------
+
+# Run timestamp used when none is given: the end of the fetch window, so a run
+# repeated with the same inputs gives the same rows.
+DEFAULT_RUN_TS = "2026-07-01 00:00:00"
+
+
+def loaded_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that load, with city and country keys, parsed once and checkpointed
+    to the shared folder so jobs that read them in several branches never parse
+    twice and never recompute from raw pages after a lost executor."""
+    shared_dir(spark)
+    return M.loaded_pages(parsed_pages(spark, tables_dir)).checkpoint(eager=True)
+
+
+def _lookups(spark, tables_dir):
+    records = _records(spark, tables_dir)
+    return A.build_lookup(records, "countries"), A.build_lookup(records, "cities")
+
+
+def _initial(spark, tables_dir):
+    return initial_tables(spark, tables_dir)
+
+
+def fold_names(spark, tables_dir):
+    """Every name spelling seen on pages or stored, with its comparison key."""
+    shared_dir(spark)
+    parsed = parsed_pages(spark, tables_dir).checkpoint(eager=True)
+    return AN.fold_names(parsed, _t(spark, tables_dir, "stored_cities"),
+                         _t(spark, tables_dir, "stored_countries"))
+
+
+def resolve_keys(spark, tables_dir):
+    """A stable 64-bit id per (entity, name key) of cities and countries."""
+    return AN.resolve_keys(loaded_pages(spark, tables_dir), _t(spark, tables_dir, "stored_cities"),
+                           _t(spark, tables_dir, "stored_countries"))
+
+
+def related_names(spark, tables_dir):
+    """Distinct related names of each loaded page."""
+    return AN.related_names(M.loaded_pages(parsed_pages(spark, tables_dir)))
+
+
+def unpivot_attributes(spark, tables_dir):
+    """Scores, guide and cost-of-living rows of loaded pages as one long table."""
+    return M.unpivot_attributes(M.loaded_pages(parsed_pages(spark, tables_dir)))
+
+
+def enrich_country(spark, tables_dir):
+    """Country codes, population and currency for each loaded page."""
+    countries, _ = _lookups(spark, tables_dir)
+    return A.enrich_country(M.loaded_pages(parsed_pages(spark, tables_dir)), countries)
+
+
+def enrich_city(spark, tables_dir):
+    """Airport code, coordinates, time zone and offset for each loaded page."""
+    _, cities = _lookups(spark, tables_dir)
+    return A.enrich_city(M.loaded_pages(parsed_pages(spark, tables_dir)), cities)
+
+
+def unmatched_lookups(spark, tables_dir):
+    """Page city and country names the API lookups do not know."""
+    countries, cities = _lookups(spark, tables_dir)
+    return A.unmatched_lookups(M.loaded_pages(parsed_pages(spark, tables_dir)), countries, cities)
+
+
+def merge_continents(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Continents after merging the run."""
+    cur = M.initial_continents(_t(spark, tables_dir, "stored_countries"))
+    return M.merge_continents(M.loaded_pages(parsed_pages(spark, tables_dir)), cur)
+
+
+def merge_currencies(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Currencies after merging the run."""
+    countries, _ = _lookups(spark, tables_dir)
+    cur = M.initial_currencies(_t(spark, tables_dir, "stored_countries"))
+    return M.merge_currencies(M.loaded_pages(parsed_pages(spark, tables_dir)), countries, cur)
+
+
+def merge_countries(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Countries after merging the run; the first sighting wins."""
+    countries, _ = _lookups(spark, tables_dir)
+    cur = M.initial_countries(_t(spark, tables_dir, "stored_countries"))
+    return M.merge_countries(M.loaded_pages(parsed_pages(spark, tables_dir)), countries, cur, run_ts)
+
+
+CITY_COLUMNS = ["name_key", "name", "city_rank", "country", "iata_code", "latitude", "longitude",
+                "timezone", "gmt", "geoname_id", "created_on", "updated_on"]
+
+
+def merge_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Cities after merging the run (stubs for related names not added)."""
+    _, cities = _lookups(spark, tables_dir)
+    cur = M.initial_cities(_t(spark, tables_dir, "stored_cities"), _t(spark, tables_dir, "stored_countries"))
+    return M.merge_cities(M.loaded_pages(parsed_pages(spark, tables_dir)), cities, cur, run_ts) \
+        .select(*CITY_COLUMNS)
+
+
+def stub_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Name-only cities for related names that are not cities yet."""
+    cur = M.initial_cities(_t(spark, tables_dir, "stored_cities"), _t(spark, tables_dir, "stored_countries"))
+    return M.stub_cities(loaded_pages(spark, tables_dir), cur, run_ts)
+
+
+def register_attributes(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """The tab and attribute registry after the run."""
+    cur = M.initial_registry(_t(spark, tables_dir, "stored_attributes"))
+    return M.register_attributes(loaded_pages(spark, tables_dir), cur)
+
+
+def merge_city_attributes(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """City attributes after the run; the latest page overwrites."""
+    cur = M.initial_city_attributes(_t(spark, tables_dir, "stored_attributes"),
+                                    _t(spark, tables_dir, "stored_cities"))
+    return M.merge_city_attributes(M.loaded_pages(parsed_pages(spark, tables_dir)), cur, run_ts) \
+        .drop("last_seq")
+
+
+def attribute_change_log(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Every change of a city attribute across the run's pages."""
+    cur = M.initial_city_attributes(_t(spark, tables_dir, "stored_attributes"),
+                                    _t(spark, tables_dir, "stored_cities"))
+    return M.attribute_change_log(loaded_pages(spark, tables_dir), cur)
+
+
+def _current_reviews(spark, tables_dir):
+    return M.initial_reviews(_t(spark, tables_dir, "stored_reviews"), _t(spark, tables_dir, "stored_cities"))
+
+
+def append_new_reviews(spark, tables_dir, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None):
+    """Reviews newer than everything stored for their city; appended to a copy
+    of the stored reviews written under ``out_dir``."""
+    appended = M.append_new_reviews(loaded_pages(spark, tables_dir), _current_reviews(spark, tables_dir))
+    out = out_dir or new_run_dir(spark, "reviews")
+    appended.write.mode("errorifexists").parquet(f"{out}/appended")
+    appended = spark.read.parquet(f"{out}/appended")
+    M.merge_reviews(_current_reviews(spark, tables_dir), appended, run_ts) \
+        .write.mode("errorifexists").parquet(f"{out}/reviews")
+    return appended
+
+
+def merge_weather(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Monthly weather cells after the run; the latest page wins."""
+    return M.merge_weather(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts).drop("last_seq")
+
+
+def merge_photos(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Photos per city, inserted when new."""
+    return M.merge_photos(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+
+
+def merge_pros_cons(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Pros and cons per city, inserted when new."""
+    return M.merge_pros_cons(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+
+
+def merge_city_edges(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Typed related-city edges, inserted when new."""
+    return M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+
+
+def ingest_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None = None,
+                  previous_run: str | None = None):
+    """The whole load into a new run folder; returns its cities table."""
+    run_dir = run_dir or new_run_dir(spark, "ingest")
+    return IN.ingest_cities(spark, tables_dir, run_ts, run_dir, previous_run).select(*CITY_COLUMNS)
+
+
+# ---- stored-table reports and checks -----------------------------------------------
+
+def check_constraints(spark, tables_dir):
+    """Stored rows that break unique keys, foreign keys or column lengths."""
+    return ST.check_constraints(_t(spark, tables_dir, "stored_cities"), _t(spark, tables_dir, "stored_countries"),
+                                _t(spark, tables_dir, "stored_attributes"), _t(spark, tables_dir, "stored_reviews"))
+
+
+def review_high_water(spark, tables_dir):
+    """Latest stored review date per city."""
+    return ST.review_high_water(_t(spark, tables_dir, "stored_reviews"), _t(spark, tables_dir, "stored_cities"))
+
+
+def country_summary(spark, tables_dir):
+    """Per country: cities, ranked cities, best rank and mean overall score."""
+    return ST.country_summary(*_stored(spark, tables_dir))
+
+
+def approx_score_quantiles(spark, tables_dir):
+    """Approximate overall-score quartiles per continent."""
+    return ST.approx_score_quantiles(*_stored(spark, tables_dir))
+
+
+# ---- page analytics ------------------------------------------------------------------
+
+def namesake_cities(spark, tables_dir):
+    """City keys seen with more than one country."""
+    return AN.namesake_cities(M.loaded_pages(parsed_pages(spark, tables_dir)))
+
+
+def crawl_freshness(spark, tables_dir):
+    """Per url: last fetch, last loaded fetch and failures since."""
+    shared_dir(spark)
+    parsed = parsed_pages(spark, tables_dir).select("url", "fetched_at", "outcome").checkpoint(eager=True)
+    return AN.crawl_freshness(parsed)
+
+
+def rank_history(spark, tables_dir):
+    """Each change of a city's rank across its loaded pages."""
+    return AN.rank_history(loaded_pages(spark, tables_dir), _t(spark, tables_dir, "stored_cities"))
+
+
+def city_profile_latest(spark, tables_dir):
+    """The latest loaded page of every city, with item counts."""
+    return AN.city_profile_latest(M.loaded_pages(parsed_pages(spark, tables_dir)))
+
+
+def city_climate_matrix(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Per city and month, the latest value of each known weather measure."""
+    cells = M.merge_weather(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    return AN.city_climate_matrix(cells)
+
+
+def related_city_components(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Clusters of cities connected by related-city links."""
+    edges = M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    return AN.related_city_components(edges)
+
+
+def listing_backlog(spark, tables_dir, base: str = LI.DEFAULT_BASE):
+    """Candidate detail URLs that never produced a loaded page."""
+    urls = LI.discover_city_urls(_tiles(spark, tables_dir), base, None)
+    parsed = parsed_pages(spark, tables_dir).select("url", "outcome")
+    return AN.listing_backlog(urls, parsed)
+
+
+def review_activity_by_month(spark, tables_dir):
+    """Reviews per city and month over stored and newly appended reviews."""
+    appended = M.append_new_reviews(loaded_pages(spark, tables_dir), _current_reviews(spark, tables_dir))
+    return AN.review_activity_by_month(_t(spark, tables_dir, "stored_reviews"),
+                                       _t(spark, tables_dir, "stored_cities"), appended)

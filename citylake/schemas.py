@@ -71,5 +71,7 @@ PARSED_PAGE = struct(
     ("reviews", REVIEWS), ("weather", WEATHER), ("photos", STRINGS),
     ("near", STRINGS), ("next", STRINGS), ("similar", STRINGS))
 
+PARSED_PAGE_WITH_HTML = T.StructType(PARSED_PAGE.fields + [T.StructField("bad_html", S, True)])
+
 LISTING_TILES = struct(("listing_url", S), ("fetched_at", TS), ("pos", I), ("slug", S),
                        ("href", S), ("has_link", T.BooleanType()))

@@ -40,23 +40,28 @@ def build_session(master: str | None = None, app_name: str = "citylake",
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
 def ensure_package_on_executors(spark: SparkSession) -> None:
-    """Ship this package to executors once, so Python tasks can import it.
+    """Make this package importable in Python workers (once per context).
 
-    In local mode the workers share the driver's file system and path, so nothing
-    is shipped there.
+    Jobs with a Python stage call this before they build it. When the package's
+    parent folder is already on the workers' ``PYTHONPATH`` nothing is done;
+    otherwise the package is zipped once and shipped with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.master.startswith("local") or getattr(sc, "_citylake_shipped", False):
+    if id(sc) in _SHIPPED:
         return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="citylake-zip-")
-    archive = shutil.make_archive(os.path.join(staging, "citylake"), "zip",
-                                  os.path.dirname(pkg_dir), "citylake")
-    sc.addPyFile(archive)
-    sc._citylake_shipped = True
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        import shutil
+
+        staging = tempfile.mkdtemp(prefix="citylake-zip-")
+        archive = shutil.make_archive(os.path.join(staging, "citylake"), "zip", parent, "citylake")
+        sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
 
 
 def shared_dir(spark: SparkSession) -> str:
