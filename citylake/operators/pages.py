@@ -96,6 +96,8 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already arrive in many partitions and pass unchanged; a small
     table stored as one file would otherwise be parsed by a single task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

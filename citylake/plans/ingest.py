@@ -73,7 +73,7 @@ def read_run(spark: SparkSession, run_dir: str) -> dict[str, DataFrame | None]:
         return spark.read.parquet(f"{run_dir}/{name}")
 
     attrs = rd("attributes")
-    tabs = rd("tabs")
+    tabs = rd("tabs").select(F.col("name").alias("tab"))
     registry = attrs.select("tab", "label_key", "label").unionByName(
         tabs.join(attrs.select("tab"), "tab", "left_anti").select(
             "tab", F.lit(None).cast("string").alias("label_key"), F.lit(None).cast("string").alias("label")))

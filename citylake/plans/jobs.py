@@ -531,3 +531,50 @@ def review_activity_by_month(spark, tables_dir):
     appended = M.append_new_reviews(loaded_pages(spark, tables_dir), _current_reviews(spark, tables_dir))
     return AN.review_activity_by_month(_t(spark, tables_dir, "stored_reviews"),
                                        _t(spark, tables_dir, "stored_cities"), appended)
+
+
+# ---- streams ---------------------------------------------------------------------------
+
+# The streams read the fetched-pages file(s) of the table folder.
+PAGES_FILE = "city_pages*.parquet"
+
+
+def _stream_dirs(spark, name):
+    base = new_run_dir(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_ingest(spark, tables_dir, run_ts=DEFAULT_RUN_TS, max_files_per_trigger: int | None = None,
+                  state_dir: str | None = None, checkpoint_dir: str | None = None):
+    """Merge city_pages as a stream, batch by batch; the final cities table."""
+    from citylake.streaming import ingest as SI
+
+    if state_dir is None or checkpoint_dir is None:
+        state_dir, checkpoint_dir = _stream_dirs(spark, "stream_ingest")
+    SI.stream_ingest(spark, tables_dir, tables_dir, state_dir, checkpoint_dir, run_ts,
+                     max_files_per_trigger, PAGES_FILE).awaitTermination()
+    return SI.stream_cities(spark, state_dir).select(*CITY_COLUMNS)
+
+
+def stream_new_reviews(spark, tables_dir, max_files_per_trigger: int | None = None,
+                       state_dir: str | None = None, checkpoint_dir: str | None = None):
+    """Newly published reviews appended as pages stream in."""
+    from citylake.streaming import ingest as SI
+
+    if state_dir is None or checkpoint_dir is None:
+        state_dir, checkpoint_dir = _stream_dirs(spark, "stream_new_reviews")
+    SI.stream_new_reviews(spark, tables_dir, tables_dir, state_dir, checkpoint_dir,
+                          max_files_per_trigger, PAGES_FILE).awaitTermination()
+    return SI.appended_reviews(spark, state_dir)
+
+
+def stream_ingest_stats(spark, tables_dir, max_files_per_trigger: int | None = None,
+                        state_dir: str | None = None, checkpoint_dir: str | None = None):
+    """Running page counts per fetch date and outcome, kept by a stream."""
+    from citylake.streaming import ingest as SI
+
+    if state_dir is None or checkpoint_dir is None:
+        state_dir, checkpoint_dir = _stream_dirs(spark, "stream_ingest_stats")
+    SI.stream_outcome_counts(spark, tables_dir, state_dir, checkpoint_dir,
+                             max_files_per_trigger, PAGES_FILE).awaitTermination()
+    return SI.outcome_counts(spark, state_dir)
