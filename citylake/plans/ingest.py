@@ -21,6 +21,7 @@ from that table, not from the raw pages.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from citylake.sources.tables import read_table
 RUN_TABLES = ["continents", "currencies", "countries", "cities", "tabs", "attributes",
               "city_attributes", "pros_and_cons", "weather", "reviews", "photos", "city_edges"]
 MANIFEST = "_manifest"
+# Table writes of one run submitted at the same time.
+PARALLEL_WRITES = 4
 
 
 def initial_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame | None]:
@@ -113,10 +116,13 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     P.parse_pages(P.dedupe_pages(pages), keep_bad_html=True).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
-    (parsed.filter(F.col("outcome").isin("failed", "skipped"))
-     .select("url", "fetched_at", "status", "reason", F.col("bad_html").alias("html"))
-     .write.mode("errorifexists").parquet(f"{run_dir}/quarantine"))
-    P.ingest_stats(P.parse_pages(pages)).write.mode("errorifexists").parquet(f"{run_dir}/stats")
+    quarantine = (parsed.filter(F.col("outcome").isin("failed", "skipped"))
+                  .select("url", "fetched_at", "status", "reason", F.col("bad_html").alias("html")))
+    # Every fetched row counts, repeats included: the number of rows of each
+    # fetch (two key columns read, no html) weights its parsed outcome.
+    fetch_rows = pages.groupBy("url", "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
+    stats = outcome_counts(parsed.select("url", "fetched_at", "outcome").join(
+        fetch_rows, ["url", "fetched_at"]))
 
     records = A.scan_api_pages(api_pages)
     country_lookup = A.build_lookup(records, "countries")
@@ -124,8 +130,14 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     loaded = M.loaded_pages(parsed.drop("bad_html"))
 
     tables = run_tables(loaded, country_lookup, city_lookup, current, run_ts)
-    for name in RUN_TABLES:
-        tables[name].write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+    outputs = {"quarantine": quarantine, "stats": stats, **tables}
+    # The tables are independent jobs over the same small inputs; submitting
+    # them together keeps the cluster busy while each job's last tasks finish.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        done = [pool.submit(df.write.mode("errorifexists").parquet, f"{run_dir}/{name}")
+                for name, df in outputs.items()]
+        for f in done:
+            f.result()
     manifest = spark.createDataFrame(
         [(str(run_ts), _dt.datetime.now(_dt.timezone.utc).isoformat(), ",".join(RUN_TABLES))],
         "run_ts string, finished_at string, tables string")
@@ -133,6 +145,15 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     return {name: spark.read.parquet(f"{run_dir}/{name}") for name in RUN_TABLES}
 
 
+def outcome_counts(weighted: DataFrame) -> DataFrame:
+    """total, ok, partial, skipped, failed from rows with ``outcome`` and ``rows``."""
+    o, n = F.col("outcome"), F.col("rows")
+    return weighted.agg(
+        F.sum(n).cast("bigint").alias("total"),
+        *[F.coalesce(F.sum(F.when(o == k, n)), F.lit(0)).cast("bigint").alias(k)
+          for k in ("ok", "partial", "skipped", "failed")])
+
+
 def ingest_cities(spark: SparkSession, tables_dir: str, run_ts, run_dir: str,
                   previous_run: str | None = None) -> DataFrame:
     """Load all of city_pages as one run into ``run_dir``; returns the cities table.
