@@ -37,8 +37,7 @@ def scan_pages(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFr
         return spark.read.schema(schemas.CITY_PAGES).parquet(source)
     if fmt != "html":
         raise ValueError(f"unknown page format {fmt!r}")
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(source))
+    files = spark.read.option("recursiveFileLookup", "true").text(source, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("url"),
         F.lit(200).cast("int").alias("status"),
