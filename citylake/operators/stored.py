@@ -44,7 +44,7 @@ def approx_score_quantiles(stored_cities: DataFrame, stored_countries: DataFrame
     scores = R.sum_scores(stored_attributes).filter(F.col("overall_value").isNotNull())
     cities = R.cities_with_country(stored_cities, stored_countries).select(
         F.col("id").alias("id_city"), "continent")
-    vals = scores.join(cities, "id_city")
+    vals = scores.join(cities.filter(F.col("continent").isNotNull()), "id_city")
     q = F.percentile_approx("overall_value", [0.25, 0.5, 0.75], accuracy)
     return (vals.groupBy("continent").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("continent", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),

@@ -61,12 +61,11 @@ def parse_city_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failed and skipped fetches with the reason; their rows, html included, are
     written to a quarantine table for inspection and re-parsing."""
-    pages = P.dedupe_pages(_t(spark, tables_dir, "city_pages"))
-    parsed = P.parse_pages(pages)
-    bad = P.quarantine_pages(parsed)
+    parsed = P.parse_pages(P.dedupe_pages(_t(spark, tables_dir, "city_pages")), keep_bad_html=True)
     out = out_dir or new_run_dir(spark, "quarantine_pages")
-    (bad.join(pages.select("url", "fetched_at", "html"), ["url", "fetched_at"], "inner")
-        .write.mode("errorifexists").parquet(out))
+    (parsed.filter(F.col("outcome").isin("failed", "skipped"))
+     .select("url", "fetched_at", "status", "reason", F.col("bad_html").alias("html"))
+     .write.mode("errorifexists").parquet(out))
     return spark.read.parquet(out).select("url", "fetched_at", "status", "reason")
 
 
