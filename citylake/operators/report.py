@@ -158,10 +158,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFr
     A range-partitioned sort puts each slice of the order in its own partition;
     each row's position is its partition's offset (the sizes of the earlier
     partitions, a table with one row per partition) plus its index within the
-    partition.
+    partition. The sorted rows are checkpointed to the shared folder first, so
+    the sizes and the rows come from the same materialised partitions and the
+    input is computed once.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
-        .withColumn("_mid", F.monotonically_increasing_id())
+    from citylake.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    sorted_df = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                 .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
