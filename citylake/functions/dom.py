@@ -92,11 +92,16 @@ class Element:
     @property
     def classes(self) -> list[str]:
         if self._classes is None:
-            if "class" in self._raw.lower():
-                cls = self.attrs.get("class")
-                self._classes = cls.split() if cls else []
+            if self._attrs is not None:
+                cls = self._attrs.get("class")
             else:
-                self._classes = []
+                cls = None
+                raw = self._raw
+                if "lass" in raw or "LASS" in raw:
+                    for name, dq, sq, bare in _ATTR.findall(raw):
+                        if name.lower() == "class":
+                            cls = _decode(dq or sq or bare)
+            self._classes = cls.split() if cls else []
         return self._classes
 
     def get(self, name: str):
@@ -181,6 +186,17 @@ def _add_text(parent: Element, text: str) -> None:
         kids.append(text)
 
 
+_STREAM = re.compile(
+    r"([^<]+)"                                          # 1: text
+    r"|<!--.*?(?:-->|\Z)"                               # comment
+    r"|<[!?][^>]*>"                                     # declaration, processing instruction
+    r"|</([a-zA-Z][^\s/>]*)[^>]*>"                      # 2: end tag
+    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"  # 3, 4: start tag
+    r"|(<)",                                            # 5: a lone '<' is text
+    re.S,
+)
+
+
 def parse_html(html: str) -> Element:
     """Parse a document into its root element (tag ``#document``)."""
     doc: list[Element] = []
@@ -188,38 +204,48 @@ def parse_html(html: str) -> Element:
     doc.append(root)
     stack = [root]
     top = root
-    pos = 0
-    n = len(html)
-    search = _TOKEN.search
-    while pos < n:
-        m = search(html, pos)
-        if m is None:
-            _add_text(top, _decode(html[pos:]))
-            break
-        s = m.start()
-        if s > pos:
-            _add_text(top, _decode(html[pos:s]))
-        pos = m.end()
-        end_name, start_name, raw = m.groups()
-        if start_name is not None:
-            tag = start_name if start_name.islower() else start_name.lower()
+    raw_until = None
+    raw_start = 0
+    void = VOID_ELEMENTS
+    raw_tags = RAW_TEXT
+    for m in _STREAM.finditer(html):
+        kind = m.lastindex
+        if raw_until is not None:
+            if kind == 2 and m.group(2).lower() == raw_until:
+                body = html[raw_start:m.start()]
+                if body:
+                    top.children.append(body)
+                top.end = len(doc)
+                stack.pop()
+                top = stack[-1]
+                raw_until = None
+            continue
+        if kind == 1 or kind == 5:
+            text = m.group(kind)
+            if "&" in text:
+                text = unescape(text)
+            kids = top.children
+            if kids and kids[-1].__class__ is str:
+                kids[-1] += text
+            else:
+                kids.append(text)
+        elif kind == 4:
+            name = m.group(3)
+            tag = name if name.islower() else name.lower()
+            raw = m.group(4)
             el = Element(tag, raw, doc, len(doc))
             doc.append(el)
             top.children.append(el)
-            if tag in VOID_ELEMENTS or raw.endswith("/"):
-                continue
-            if tag in RAW_TEXT:
-                close = re.compile(r"</%s\s*>" % tag, re.I).search(html, pos)
-                body_end = close.start() if close else n
-                if body_end > pos:
-                    el.children.append(html[pos:body_end])
-                pos = close.end() if close else n
-                el.end = len(doc)
+            if tag in void or raw.endswith("/"):
                 continue
             stack.append(el)
             top = el
-        elif end_name is not None:
-            tag = end_name if end_name.islower() else end_name.lower()
+            if tag in raw_tags:
+                raw_until = tag
+                raw_start = m.end()
+        elif kind == 2:
+            name = m.group(2)
+            tag = name if name.islower() else name.lower()
             if top.tag == tag and len(stack) > 1:
                 top.end = len(doc)
                 stack.pop()
@@ -233,6 +259,10 @@ def parse_html(html: str) -> Element:
                     del stack[i:]
                     top = stack[-1]
                     break
+    if raw_until is not None:
+        body = html[raw_start:]
+        if body:
+            top.children.append(body)
     end = len(doc)
     for open_el in stack:
         open_el.end = end

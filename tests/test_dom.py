@@ -22,10 +22,13 @@ def test_same_tree_as_standard_parser(folder, table):
     for html in _pages(folder, table):
         mine, ref = parse_html(html), reference_tree(html)
         assert shape(_as_ref(mine)) == shape(ref)
+        for el in mine.iter():
+            assert el.classes == (el.attrs.get("class") or "").split()
 
 
 class _View:
     def __init__(self, el):
+        el.classes  # read the class list before the full attribute parse
         self.tag, self.attrs, self.children = el.tag, el.attrs, [
             c if isinstance(c, str) else _View(c) for c in el.children]
 
