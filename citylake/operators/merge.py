@@ -63,6 +63,35 @@ def audit(created_old: Column, updated_old: Column, is_new: Column, is_changed:
     return created.alias("created_on"), updated.alias("updated_on")
 
 
+def upsert_by_key(current: DataFrame, incoming: DataFrame, keys: list[str], values: list[str],
+                  run_ts, seq: str = "last_seq") -> DataFrame:
+    """Type-1 upsert of one row per key.
+
+    ``incoming`` holds one row per key with the new ``values`` and the ``seq``
+    of the page they come from; ``current`` holds the table (with its audit
+    columns and ``seq``). A key present in ``incoming`` takes all its values,
+    NULLs included, unless the current row comes from a later page; other keys
+    keep theirs. New keys are inserted. Audit columns follow :func:`audit`.
+    """
+    inc = incoming.select(*keys, *[F.col(v).alias(f"i_{v}") for v in values],
+                          F.col(seq).alias("i_seq"))
+    st = current.withColumn("_stored", F.lit(True))
+    j = st.join(inc, keys, "full")
+    take = F.col("i_seq").isNotNull() & _newer(F.col("i_seq"), F.col(seq))
+    is_new = F.col("_stored").isNull()
+    vals = {v: F.when(take, F.col(f"i_{v}")).otherwise(F.col(v)) for v in values}
+    diff = changed([(vals[v], F.col(v)) for v in values])
+    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
+    new_seq = F.when(take, F.col("i_seq")).otherwise(F.col(seq)).alias(seq)
+    return j.select(*keys, *[vals[v].alias(v) for v in values], created, updated, new_seq)
+
+
+def _newer(inc_seq: Column, cur_seq: Column) -> Column:
+    """Incoming values replace current ones unless the current ones come from a
+    later (or the same) page: a late page never overwrites a later fetch."""
+    return cur_seq.isNull() | (inc_seq > cur_seq)
+
+
 # ---- continents, currencies, countries ---------------------------------------------
 
 def initial_continents(stored_countries: DataFrame) -> DataFrame:
@@ -192,12 +221,6 @@ def initial_cities(stored_cities: DataFrame, stored_countries: DataFrame) -> Dat
             .withColumn("last_seq", F.lit(None).cast(SEQ_TYPE)))
 
 
-def _newer(inc_seq: Column, cur_seq: Column) -> Column:
-    """Incoming values replace current ones unless the current ones come from a
-    later (or the same) page: a late page never overwrites a later fetch."""
-    return cur_seq.isNull() | (inc_seq > cur_seq)
-
-
 def merge_cities(loaded: DataFrame, city_lookup: DataFrame, current: DataFrame,
                  run_ts) -> DataFrame:
     """Cities after the run: the last page of each city wins name, rank and
@@ -206,18 +229,9 @@ def merge_cities(loaded: DataFrame, city_lookup: DataFrame, current: DataFrame,
     seen = last_city_pages(loaded)
     lk = A.city_columns(city_lookup)
     inc = (seen.join(lk, seen["city"] == lk["lk_city"], "left")
-           .select("name_key", F.col("city").alias("i_name"), F.col("rank").alias("i_city_rank"),
-                   F.col("country").alias("i_country"),
-                   *[F.col(c).alias(f"i_{c}") for c in CITY_API], F.col("seq").alias("i_seq")))
-    st = current.withColumn("stored", F.lit(True))
-    j = st.join(inc, "name_key", "full")
-    take = F.col("i_seq").isNotNull() & _newer(F.col("i_seq"), F.col("last_seq"))
-    is_new = F.col("stored").isNull()
-    vals = {c: F.when(take, F.col(f"i_{c}")).otherwise(F.col(c)) for c in CITY_VALUES}
-    diff = changed([(vals[c], F.col(c)) for c in CITY_VALUES])
-    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
-    last_seq = F.when(take, F.col("i_seq")).otherwise(F.col("last_seq")).alias("last_seq")
-    return j.select("name_key", *[vals[c].alias(c) for c in CITY_VALUES], created, updated, last_seq)
+           .select("name_key", F.col("city").alias("name"), F.col("rank").alias("city_rank"),
+                   "country", *CITY_API, F.col("seq").alias("last_seq")))
+    return upsert_by_key(current, inc, ["name_key"], CITY_VALUES, run_ts)
 
 
 def related_rows(loaded: DataFrame) -> DataFrame:
@@ -336,19 +350,10 @@ def merge_city_attributes(loaded: DataFrame, current: DataFrame, run_ts) -> Data
            .groupBy("city_key", "tab", "label_key")
            .agg(F.max_by(F.struct("value", "description", "link", "fetched_at", "url"),
                          _seq("pos")).alias("i"))
-           .select("city_key", "tab", "label_key", F.col("i.value").alias("i_value"),
-                   F.col("i.description").alias("i_description"), F.col("i.link").alias("i_link"),
-                   F.struct("i.fetched_at", "i.url").alias("i_seq")))
-    st = current.withColumn("stored", F.lit(True))
-    j = st.join(inc, ["city_key", "tab", "label_key"], "full")
-    take = F.col("i_seq").isNotNull() & _newer(F.col("i_seq"), F.col("last_seq"))
-    is_new = F.col("stored").isNull()
-    vals = {c: F.when(take, F.col(f"i_{c}")).otherwise(F.col(c)) for c in ("value", "description", "link")}
-    diff = changed([(vals[c], F.col(c)) for c in vals])
-    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
-    last_seq = F.when(take, F.col("i_seq")).otherwise(F.col("last_seq")).alias("last_seq")
-    return j.select("city_key", "tab", "label_key", *[vals[c].alias(c) for c in vals], created, updated,
-                    last_seq)
+           .select("city_key", "tab", "label_key", "i.value", "i.description", "i.link",
+                   F.struct("i.fetched_at", "i.url").alias("last_seq")))
+    return upsert_by_key(current, inc, ["city_key", "tab", "label_key"],
+                         ["value", "description", "link"], run_ts)
 
 
 def attribute_change_log(loaded: DataFrame, current: DataFrame) -> DataFrame:

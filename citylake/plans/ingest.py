@@ -26,6 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake import schemas
 from citylake.operators import api as A
 from citylake.operators import merge as M
 from citylake.operators import pages as P
@@ -73,7 +74,7 @@ def read_run(spark: SparkSession, run_dir: str) -> dict[str, DataFrame | None]:
         raise ValueError(f"{run_dir} is not a finished run")
 
     def rd(name):
-        return spark.read.parquet(f"{run_dir}/{name}")
+        return spark.read.schema(schemas.RUN_SCHEMAS[name]).parquet(f"{run_dir}/{name}")
 
     attrs = rd("attributes")
     tabs = rd("tabs").select(F.col("name").alias("tab"))
@@ -142,7 +143,8 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
         [(str(run_ts), _dt.datetime.now(_dt.timezone.utc).isoformat(), ",".join(RUN_TABLES))],
         "run_ts string, finished_at string, tables string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{MANIFEST}")
-    return {name: spark.read.parquet(f"{run_dir}/{name}") for name in RUN_TABLES}
+    return {name: spark.read.schema(schemas.RUN_SCHEMAS[name]).parquet(f"{run_dir}/{name}")
+            for name in RUN_TABLES}
 
 
 def outcome_counts(weighted: DataFrame) -> DataFrame:
@@ -154,6 +156,21 @@ def outcome_counts(weighted: DataFrame) -> DataFrame:
           for k in ("ok", "partial", "skipped", "failed")])
 
 
+def create_tables(spark: SparkSession, folder: str, force: bool = False) -> None:
+    """Create the twelve tables, empty, as a finished run in ``folder``.
+
+    Existing tables are left as they are, unless ``force`` replaces them with
+    empty ones. A first load can then start from this folder as its previous run.
+    """
+    mode = "overwrite" if force else "ignore"
+    for name, schema in schemas.RUN_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode(mode).parquet(f"{folder}/{name}")
+    manifest = spark.createDataFrame([("", _dt.datetime.now(_dt.timezone.utc).isoformat(),
+                                       ",".join(RUN_TABLES))],
+                                     "run_ts string, finished_at string, tables string")
+    manifest.coalesce(1).write.mode(mode).json(f"{folder}/{MANIFEST}")
+
+
 def ingest_cities(spark: SparkSession, tables_dir: str, run_ts, run_dir: str,
                   previous_run: str | None = None) -> DataFrame:
     """Load all of city_pages as one run into ``run_dir``; returns the cities table.

@@ -75,3 +75,30 @@ PARSED_PAGE_WITH_HTML = T.StructType(PARSED_PAGE.fields + [T.StructField("bad_ht
 
 LISTING_TILES = struct(("listing_url", S), ("fetched_at", TS), ("pos", I), ("slug", S),
                        ("href", S), ("has_link", T.BooleanType()))
+
+# ---- tables written by a load run ---------------------------------------------
+SEQ = struct(("fetched_at", TS), ("url", S))
+SH, TINY, DATE = T.ShortType(), T.ByteType(), T.DateType()
+
+RUN_SCHEMAS = {
+    "continents": struct(("name_key", S), ("name", S)),
+    "currencies": struct(("code", S), ("name", S)),
+    "countries": struct(("name_key", S), ("name", S), ("continent", S), ("iso2", S), ("iso3", S),
+                        ("iso_numeric", SH), ("population", L), ("currency_code", S),
+                        ("fips_code", S), ("phone_prefix", S), ("created_on", TS), ("updated_on", TS)),
+    "cities": struct(("name_key", S), ("name", S), ("city_rank", I), ("country", S), ("iata_code", S),
+                     ("latitude", D), ("longitude", D), ("timezone", S), ("gmt", SH), ("geoname_id", I),
+                     ("created_on", TS), ("updated_on", TS), ("last_seq", SEQ)),
+    "tabs": struct(("name", S)),
+    "attributes": struct(("tab", S), ("label_key", S), ("label", S)),
+    "city_attributes": struct(("city_key", S), ("tab", S), ("label_key", S), ("value", D),
+                              ("description", S), ("link", S), ("created_on", TS), ("updated_on", TS),
+                              ("last_seq", SEQ)),
+    "pros_and_cons": struct(("city_key", S), ("type", S), ("description_key", S), ("description", S),
+                            ("created_on", TS)),
+    "weather": struct(("city_key", S), ("label_key", S), ("month_number", I), ("value", S),
+                      ("description", S), ("created_on", TS), ("last_seq", SEQ)),
+    "reviews": struct(("city_key", S), ("description", S), ("published_date", DATE), ("created_on", TS)),
+    "photos": struct(("city_key", S), ("src_key", S), ("src", S), ("created_on", TS)),
+    "city_edges": struct(("city_key", S), ("related_key", S), ("type", TINY), ("created_on", TS)),
+}

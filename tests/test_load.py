@@ -100,3 +100,15 @@ def test_failed_and_skipped_pages_are_quarantined(spark):
         [("x", "status", "oops"), ("y", "no_header", "<html>error</html>")]
     stats = spark.read.parquet(f"{run_dir}/stats").first()
     assert (stats["total"], stats["ok"], stats["skipped"], stats["failed"]) == (3, 1, 1, 1)
+
+
+def test_first_load_from_created_empty_tables(spark):
+    empty = tempfile.mkdtemp(prefix="citylake-empty-") + "/tables"
+    IN.create_tables(spark, empty)
+    IN.create_tables(spark, empty)
+    assert IN.is_complete(spark, empty)
+    assert all(df.count() == 0 for df in IN.read_run(spark, empty).values())
+    folder = _folder(spark, [("https://atlas.example/alba", 200, ts(2), DETAIL)])
+    _, t = _load(spark, folder, previous=empty)
+    assert {r["name"] for r in t["cities"].collect()} == {"Alba", "Port Cado"}
+    assert t["photos"].count() == 1 and t["reviews"].count() == 1
