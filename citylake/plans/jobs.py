@@ -577,3 +577,20 @@ def stream_ingest_stats(spark, tables_dir, max_files_per_trigger: int | None = N
     SI.stream_outcome_counts(spark, tables_dir, state_dir, checkpoint_dir,
                              max_files_per_trigger, PAGES_FILE).awaitTermination()
     return SI.outcome_counts(spark, state_dir)
+
+
+# ---- further analytics -------------------------------------------------------------------
+
+def cost_of_living_by_continent(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Per continent and cost item: cities with a price and median, min and max."""
+    loaded = loaded_pages(spark, tables_dir)
+    current = M.initial_city_attributes(_t(spark, tables_dir, "stored_attributes"),
+                                        _t(spark, tables_dir, "stored_cities"))
+    attrs = M.merge_city_attributes(loaded, current, run_ts)
+    return AN.cost_of_living_by_continent(attrs, AN.city_profile_latest(loaded))
+
+
+def reciprocal_links(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """Pairs of cities that list each other as related."""
+    edges = M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    return AN.reciprocal_links(edges)

@@ -76,6 +76,8 @@ KEYS = {
     "approx_score_quantiles": ["continent"],
     "listing_backlog": ["url"],
     "review_activity_by_month": ["city_key", "month_start"],
+    "cost_of_living_by_continent": ["continent", "label_key"],
+    "reciprocal_links": ["city_a", "city_b"],
 }
 
 

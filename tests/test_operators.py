@@ -156,3 +156,33 @@ def test_quartile_ranks_are_close(spark):
             exact = max(1, math.ceil(p * len(vals)))
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(k - exact) for k in ranks) <= tol
+
+
+def test_price_values(spark):
+    df = spark.createDataFrame([("$1,376",), ("€2.5k / mo",), ("free",), (None,)], "p string")
+    assert [r[0] for r in df.select(AN.price_value(F.col("p"))).collect()] == [1376.0, 2.5, None, None]
+
+
+def test_reciprocal_links_equal_a_pair_search(spark):
+    rnd = random.Random(5)
+    names = [f"c{i}" for i in range(12)]
+    edges = sorted({(rnd.choice(names), rnd.choice(names), rnd.randrange(3)) for _ in range(80)})
+    df = spark.createDataFrame(edges, "city_key string, related_key string, type int")
+    got = {(r["city_a"], r["city_b"], tuple(r["types_a_to_b"]), tuple(r["types_b_to_a"]))
+           for r in AN.reciprocal_links(df).collect()}
+    types = defaultdict(set)
+    for a, b, t in edges:
+        if a != b:
+            types[(a, b)].add(t)
+    want = {(a, b, tuple(sorted(types[(a, b)])), tuple(sorted(types[(b, a)])))
+            for (a, b) in types if a < b and (b, a) in types}
+    assert got == want
+
+
+def test_cost_of_living_by_continent_counts(spark):
+    from citylake.plans import jobs
+
+    out = jobs.cost_of_living_by_continent(spark, data_dir("sf0.01"))
+    rows = out.collect()
+    assert rows and all(r["min_price"] <= r["median_price"] <= r["max_price"] for r in rows)
+    assert out.groupBy("continent", "label_key").count().filter("count > 1").count() == 0
