@@ -30,9 +30,12 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
                     F.struct(F.col("html").isNotNull(), F.col("status"), F.col("html")))
     # The pages are parsed right after this shuffle, and parsing costs far more
     # per byte than moving the bytes. An explicit partition count keeps the
-    # shuffle from being coalesced into a few large, slow parsing tasks.
+    # shuffle from being coalesced into a few large, slow parsing tasks; it is
+    # never below the number of input splits, so a task parses about one
+    # split's worth of pages however large the crawl grows.
     spark = pages.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism,
+            pages.rdd.getNumPartitions())
     return (pages.repartition(n, "url", "fetched_at").groupBy("url", "fetched_at").agg(best.alias("w"))
             .select("url", F.col("w.status").alias("status"), "fetched_at",
                     F.col("w.html").alias("html")))
