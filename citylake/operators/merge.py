@@ -29,7 +29,6 @@ ATTRIBUTE_TABS = [("scores", "Scores"), ("guide", "Digital Nomad Guide"),
                   ("cost_of_living", "Cost of Living")]
 # Tabs registered in every run, even when no page has rows for them.
 ALWAYS_REGISTERED_TABS = ["Scores", "Digital Nomad Guide", "Cost of Living", "Weather"]
-RELATION_TYPES = {"near": 0, "next": 1, "similar": 2}
 
 
 def _seq(*extra: str) -> Column:

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from citylake import schemas
 from citylake.session import ensure_package_on_executors
 
-SEQ = ["fetched_at", "url"]
-
-
 def dedupe_pages(pages: DataFrame) -> DataFrame:
     """One row per (url, fetched_at); rows equal in both are one fetch.
 

@@ -21,7 +21,6 @@ from citylake.operators import pages as P
 from citylake.operators import report as R
 from citylake.operators import stored as ST
 from citylake.plans import ingest as IN
-from citylake.plans.ingest import initial_tables
 from citylake.session import new_run_dir, shared_dir
 from citylake.sources import lookups as LK
 from citylake.sources.tables import read_table, scan_pages as _scan_pages
@@ -311,10 +310,6 @@ def _lookups(spark, tables_dir):
     return A.build_lookup(records, "countries"), A.build_lookup(records, "cities")
 
 
-def _initial(spark, tables_dir):
-    return initial_tables(spark, tables_dir)
-
-
 def fold_names(spark, tables_dir):
     """Every name spelling seen on pages or stored, with its comparison key."""
     shared_dir(spark)
