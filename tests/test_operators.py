@@ -53,6 +53,8 @@ def test_components_equal_a_graph_search(spark):
     names = [f"c{i:02d}" for i in range(40)]
     edges = [(rnd.choice(names), rnd.choice(names), rnd.randrange(3)) for _ in range(35)]
     edges += [("z1", "z2", 0), ("z2", "z3", 1), ("z3", "z3", 2)]
+    # A long chain, numbered so that the smallest key sits at the far end.
+    edges += [(f"p{i + 1:03d}", f"p{i:03d}", 0) for i in range(120)]
     df = spark.createDataFrame(edges, "city_key string, related_key string, type int")
     got = rows_of(AN.related_city_components(df))
     adj = defaultdict(set)
