@@ -45,7 +45,7 @@ def triage_responses(pages: DataFrame) -> DataFrame:
                         F.when(failed, "failed").otherwise("parse").alias("route"))
 
 
-def _parse_batches(batches, keep_bad_html: bool = False):
+def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -59,7 +59,7 @@ def _parse_batches(batches, keep_bad_html: bool = False):
         htmls = batch.column("html").to_pylist()
         cols = {n: [] for n in names}
         for status, html in zip(statuses, htmls):
-            rec = read_city_page(status, html)
+            rec = read_city_page(status, html, read_tabs)
             if keep_bad_html:
                 rec["bad_html"] = html if rec["outcome"] in ("failed", "skipped") else None
             for n in names:
@@ -69,7 +69,7 @@ def _parse_batches(batches, keep_bad_html: bool = False):
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
-def parse_pages(pages: DataFrame, keep_bad_html: bool = False) -> DataFrame:
+def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool = True) -> DataFrame:
     """Parse fetched pages into :data:`citylake.schemas.PARSED_PAGE` records.
 
     Input columns: url, status, fetched_at, html (other columns are dropped
@@ -78,15 +78,18 @@ def parse_pages(pages: DataFrame, keep_bad_html: bool = False) -> DataFrame:
     skipped page loads nothing; ``errors`` lists unreadable tabs. With
     ``keep_bad_html`` a ``bad_html`` column carries the html of failed and
     skipped pages (NULL otherwise), so they can be set aside without reading
-    the pages again.
+    the pages again. ``read_tabs=False`` reads only the header, rank,
+    continent and menu, for jobs that need nothing else.
     """
     ensure_package_on_executors(pages.sparkSession)
     pages = spread(pages)
     src = pages.select(F.col("url"), F.col("fetched_at").cast("timestamp_ntz"),
                        F.col("status").cast("int"), F.col("html"))
     if keep_bad_html:
-        return src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=True),
+        return src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=True, read_tabs=read_tabs),
                               schemas.PARSED_PAGE_WITH_HTML)
+    if not read_tabs:
+        return src.mapInArrow(functools.partial(_parse_batches, read_tabs=False), schemas.PARSED_PAGE)
     return src.mapInArrow(_parse_batches, schemas.PARSED_PAGE)
 
 

@@ -30,9 +30,9 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def parsed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parsed_pages(spark: SparkSession, tables_dir: str, read_tabs: bool = True) -> DataFrame:
     """Every distinct fetch of city_pages, parsed once."""
-    return P.parse_pages(P.dedupe_pages(_t(spark, tables_dir, "city_pages")))
+    return P.parse_pages(P.dedupe_pages(_t(spark, tables_dir, "city_pages")), read_tabs=read_tabs)
 
 
 # ---- pages --------------------------------------------------------------------
@@ -91,22 +91,22 @@ def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def extract_header(spark, tables_dir):
     """City and country of every page with a header element."""
-    return X.extract_header(parsed_pages(spark, tables_dir))
+    return X.extract_header(parsed_pages(spark, tables_dir, read_tabs=False))
 
 
 def extract_rank(spark, tables_dir):
     """Rank from the (Rank #n) mark of the first Scores value."""
-    return X.extract_rank(parsed_pages(spark, tables_dir))
+    return X.extract_rank(parsed_pages(spark, tables_dir, read_tabs=False))
 
 
 def extract_continent(spark, tables_dir):
     """Continent: first value of the Digital Nomad Guide table."""
-    return X.extract_continent(parsed_pages(spark, tables_dir))
+    return X.extract_continent(parsed_pages(spark, tables_dir, read_tabs=False))
 
 
 def extract_tabs(spark, tables_dir):
     """Known tabs each page lists in its menu, as compact names."""
-    return X.extract_tabs(parsed_pages(spark, tables_dir))
+    return X.extract_tabs(parsed_pages(spark, tables_dir, read_tabs=False))
 
 
 def extract_scores(spark, tables_dir):
