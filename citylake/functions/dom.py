@@ -37,13 +37,6 @@ RAW_TEXT = frozenset(["script", "style"])
 # Elements whose text is not part of the visible text.
 HIDDEN_TEXT = frozenset(["script", "style", "template"])
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"                               # comment
-    r"|<[!?][^>]*>"                                    # declaration, processing instruction
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"                     # end tag
-    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",  # start tag
-    re.S,
-)
 _ATTR = re.compile(
     r"""([^\s/>"'=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
@@ -191,7 +184,7 @@ _STREAM = re.compile(
     r"|<!--.*?(?:-->|\Z)"                               # comment
     r"|<[!?][^>]*>"                                     # declaration, processing instruction
     r"|</([a-zA-Z][^\s/>]*)[^>]*>"                      # 2: end tag
-    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"  # 3, 4: start tag
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>"  # 3, 4: start tag
     r"|(<)",                                            # 5: a lone '<' is text
     re.S,
 )
