@@ -112,3 +112,19 @@ def test_first_load_from_created_empty_tables(spark):
     _, t = _load(spark, folder, previous=empty)
     assert {r["name"] for r in t["cities"].collect()} == {"Alba", "Port Cado"}
     assert t["photos"].count() == 1 and t["reviews"].count() == 1
+
+
+def test_partitioning_does_not_change_merges(spark):
+    from conftest import data_dir
+
+    folder = data_dir("odd")
+    names = ["merge_cities", "merge_city_attributes", "append_new_reviews", "attribute_change_log",
+             "rank_history", "stub_cities", "merge_currencies"]
+    before = {n: rows_of(getattr(jobs, n)(spark, folder)) for n in names}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        for n in names:
+            assert rows_of(getattr(jobs, n)(spark, folder)) == before[n], n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
