@@ -42,7 +42,7 @@ class Builder(HTMLParser):
             kids.append(data)
 
 
-def reference_tree(html: str) -> Node:
+def stdlib_tree(html: str) -> Node:
     b = Builder()
     b.feed(html)
     b.close()

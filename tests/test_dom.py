@@ -7,7 +7,7 @@ import pytest
 
 from citylake.functions.dom import parse_html
 from conftest import data_dir
-from html_reference import reference_tree, shape
+from stdlib_tree import stdlib_tree, shape
 
 
 def _pages(folder: str, table: str):
@@ -20,7 +20,7 @@ def _pages(folder: str, table: str):
                                           ("sf0.001", "city_pages"), ("odd", "pages")])
 def test_same_tree_as_standard_parser(folder, table):
     for html in _pages(folder, table):
-        mine, ref = parse_html(html), reference_tree(html)
+        mine, ref = parse_html(html), stdlib_tree(html)
         assert shape(_as_ref(mine)) == shape(ref)
         for el in mine.iter():
             assert el.classes == (el.attrs.get("class") or "").split()
