@@ -395,26 +395,44 @@ def review_marks(current_reviews: DataFrame) -> DataFrame:
     return current_reviews.groupBy("city_key").agg(F.max("published_date").alias("stored_mark"))
 
 
-def append_new_reviews(loaded: DataFrame, current_reviews: DataFrame) -> DataFrame:
-    """Reviews of the run dated strictly after their city's mark: the latest
-    stored date or date on an earlier page of the run (by seq). Unreadable dates
-    are rejected; repeats within a page are all appended."""
+def page_reviews(loaded: DataFrame) -> DataFrame:
+    """One row per loaded page: city key, url, fetched_at, its reviews with
+    readable dates (``revs``) and the latest such date (``page_max``)."""
     pages = (loaded.filter(_nonempty("city_key"))
              .select("city_key", "url", "fetched_at",
                      F.transform(F.coalesce("reviews", F.array()),
                                  lambda r: F.struct(r["description"].alias("description"),
                                                     tx.review_date(r["published_date"]).alias("d")))
                      .alias("revs")))
-    pages = pages.withColumn("page_max", F.array_max(F.transform("revs", lambda r: r["d"])))
-    marked = running_max_before(pages, ["city_key"], ["fetched_at", "url"], "page_max", "run_mark")
-    marked = marked.join(review_marks(current_reviews), "city_key", "left")
-    marked = marked.withColumn("mark", F.greatest("run_mark", "stored_mark"))
-    rows = marked.select("city_key", "url", "fetched_at", "mark",
-                         F.posexplode("revs").alias("pos", "r"))
-    return (rows.filter(F.col("r.d").isNotNull()
-                        & (F.col("mark").isNull() | (F.col("r.d") > F.col("mark"))))
-            .select("city_key", "url", "fetched_at", "pos", F.col("r.description").alias("description"),
-                    F.col("r.d").alias("published_date")))
+    return pages.withColumn("page_max", F.array_max(F.transform("revs", lambda r: r["d"])))
+
+
+def judged_reviews(pages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Every review of the pages with whether it is appended, given each page's
+    mark (url, fetched_at, mark): a readable date strictly after the mark, or
+    any readable date when there is no mark."""
+    rows = (pages.select("city_key", "url", "fetched_at", F.posexplode("revs").alias("pos", "r"))
+            .join(marks, ["url", "fetched_at"], "left"))
+    appended = F.col("r.d").isNotNull() & (F.col("mark").isNull() | (F.col("r.d") > F.col("mark")))
+    return rows.select("city_key", "url", "fetched_at", "pos", F.col("r.description").alias("description"),
+                       F.col("r.d").alias("published_date"), appended.alias("appended"))
+
+
+def append_new_reviews(loaded: DataFrame, current_reviews: DataFrame) -> DataFrame:
+    """Reviews of the run dated strictly after their city's mark: the latest
+    stored date or date on an earlier page of the run (by seq). Unreadable dates
+    are rejected; repeats within a page are all appended.
+
+    The walk over each city's pages runs on slim rows (key, seq, latest date);
+    only the resulting marks meet the review texts, in one join on
+    (url, fetched_at), which spreads evenly even when one city is very hot.
+    """
+    pages = page_reviews(loaded)
+    slim = pages.select("city_key", "url", "fetched_at", "page_max")
+    walked = running_max_before(slim, ["city_key"], ["fetched_at", "url"], "page_max", "run_mark")
+    marks = (walked.join(review_marks(current_reviews), "city_key", "left")
+             .select("url", "fetched_at", F.greatest("run_mark", "stored_mark").alias("mark")))
+    return (judged_reviews(pages, marks).filter(F.col("appended")).drop("appended"))
 
 
 # ---- weather, photos, pros and cons, edges ----------------------------------------------
