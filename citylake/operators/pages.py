@@ -82,7 +82,6 @@ def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool =
     continent and menu, for jobs that need nothing else.
     """
     ensure_package_on_executors(pages.sparkSession)
-    pages = spread(pages)
     src = pages.select(F.col("url"), F.col("fetched_at").cast("timestamp_ntz"),
                        F.col("status").cast("int"), F.col("html"))
     if keep_bad_html:
@@ -94,10 +93,12 @@ def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool =
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage at least one partition per core.
+    """Give a Python stage over a table scan at least one partition per core.
 
     Large inputs already arrive in many partitions and pass unchanged; a small
-    table stored as one file would otherwise be parsed by a single task.
+    table stored as one file would otherwise be parsed by a single task. Use it
+    on scans only: asking a plan with a shuffle for its partition count makes
+    adaptive execution run that shuffle ahead of the query.
     """
     if df.isStreaming:
         return df

@@ -75,7 +75,7 @@ def tab_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of all fetched rows (repeats included) by outcome."""
-    return P.ingest_stats(P.parse_pages(_t(spark, tables_dir, "city_pages")))
+    return P.ingest_stats(P.parse_pages(P.spread(_t(spark, tables_dir, "city_pages"))))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
