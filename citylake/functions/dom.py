@@ -17,8 +17,9 @@ token of the ``class`` attribute, a class string with spaces must equal the whol
 text below it, leaving out comments and the bodies of ``script``, ``style`` and
 ``template``.
 
-The tokenizer is a handful of regular expressions and every element keeps its
-place in one document-order list, so a lookup inside an element is a scan of a
+The tokenizer is one regular expression with possessive quantifiers (so an
+unterminated tag or quote costs one linear scan, never backtracking) and every
+element keeps its place in one document-order list, so a lookup inside an element is a scan of a
 list slice. It runs inside Spark tasks, one page at a time.
 """
 
@@ -183,8 +184,8 @@ _STREAM = re.compile(
     r"([^<]+)"                                          # 1: text
     r"|<!--.*?(?:-->|\Z)"                               # comment
     r"|<[!?][^>]*>"                                     # declaration, processing instruction
-    r"|</([a-zA-Z][^\s/>]*)[^>]*>"                      # 2: end tag
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*)>"  # 3, 4: start tag
+    r"|</([a-zA-Z][^\s/>]*+)[^>]*+>"                    # 2: end tag
+    r"|<([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"  # 3, 4: start tag
     r"|(<)",                                            # 5: a lone '<' is text
     re.S,
 )
@@ -201,7 +202,10 @@ def parse_html(html: str) -> Element:
     raw_start = 0
     void = VOID_ELEMENTS
     raw_tags = RAW_TEXT
-    for m in _STREAM.finditer(html):
+    # No tag can end after the last '>', so the scan stops there and the rest is
+    # text; a tail of unterminated markup is never rescanned from each '<'.
+    last_gt = html.rfind(">")
+    for m in _STREAM.finditer(html, 0, last_gt + 1):
         kind = m.lastindex
         if raw_until is not None:
             if kind == 2 and m.group(2).lower() == raw_until:
@@ -256,6 +260,8 @@ def parse_html(html: str) -> Element:
         body = html[raw_start:]
         if body:
             top.children.append(body)
+    elif last_gt + 1 < len(html):
+        _add_text(top, _decode(html[last_gt + 1:]))
     end = len(doc)
     for open_el in stack:
         open_el.end = end

@@ -59,7 +59,12 @@ def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True)
         htmls = batch.column("html").to_pylist()
         cols = {n: [] for n in names}
         for status, html in zip(statuses, htmls):
-            rec = read_city_page(status, html, read_tabs)
+            try:
+                rec = read_city_page(status, html, read_tabs)
+            except Exception as e:
+                # One page the reader cannot handle is set aside, never the whole task.
+                rec = {"outcome": "skipped", "reason": "unreadable",
+                       "errors": [{"tab": None, "message": f"{type(e).__name__}: {e}"[:500]}]}
             if keep_bad_html:
                 rec["bad_html"] = html if rec["outcome"] in ("failed", "skipped") else None
             for n in names:

@@ -53,3 +53,16 @@ def test_unclosed_and_stray_end_tags():
     div = doc.find("div")
     assert [p.text() for p in div.find_all("p")] == ["ab", "b"]
     assert doc.find("i").text() == "c"
+
+
+def test_unterminated_markup_is_read_in_linear_time():
+    import time
+
+    # Made-up broken markup: tags and quotes that never close.
+    cases = ["<p>x</p><a " + "b" * 100000, "</" + "a" * 100000, '<a href="' + "x" * 100000,
+             "<a" * 20000, "<p>" + "<a b" * 20000]
+    start = time.time()
+    for html in cases:
+        parse_html(html)
+    assert time.time() - start < 2
+    assert parse_html("x<b>y</b> tail <c").text() == "xy tail <c"
