@@ -80,3 +80,17 @@ def test_stream_counts_equal_the_batch_counts(spark):
     batch = (P.parse_pages(raw).withColumn("fetch_date", F.to_date("fetched_at"))
              .groupBy("fetch_date", "outcome").agg(F.count(F.lit(1)).alias("pages")))
     assert rows_of(SI.outcome_counts(spark, state)) == rows_of(batch)
+
+
+def test_reviews_table_holds_stored_and_appended(spark):
+    tables = data_dir("sf0.01")
+
+    def start(s, source, state, ckpt):
+        return SI.stream_new_reviews(s, source, tables, state, ckpt, max_files_per_trigger=2)
+
+    state = _two_sessions_of(start, spark)
+    table = SI.stream_reviews_table(spark, tables, state)
+    stored = spark.read.parquet(f"{tables}/stored_reviews.parquet")
+    cities = spark.read.parquet(f"{tables}/stored_cities.parquet")
+    kept = stored.join(cities.select(F.col("id").alias("id_city")), "id_city").count()
+    assert table.count() == kept + SI.appended_reviews(spark, state).count()
