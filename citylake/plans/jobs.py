@@ -21,7 +21,7 @@ from citylake.operators import pages as P
 from citylake.operators import report as R
 from citylake.operators import stored as ST
 from citylake.plans import ingest as IN
-from citylake.session import new_run_dir, shared_dir
+from citylake.session import materialize, new_run_dir
 from citylake.sources import lookups as LK
 from citylake.sources.tables import read_table, scan_pages as _scan_pages
 
@@ -298,11 +298,11 @@ DEFAULT_RUN_TS = "2026-07-01 00:00:00"
 
 
 def loaded_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages that load, with city and country keys, parsed once and checkpointed
-    to the shared folder so jobs that read them in several branches never parse
-    twice and never recompute from raw pages after a lost executor."""
-    shared_dir(spark)
-    return M.loaded_pages(parsed_pages(spark, tables_dir)).checkpoint(eager=True)
+    """Pages that load, with city and country keys, parsed once and written to
+    the shared folder, so jobs that read them in several branches never parse
+    twice, read only the columns they use and never recompute from raw pages
+    after a lost executor."""
+    return materialize(M.loaded_pages(parsed_pages(spark, tables_dir)), "loaded_pages")
 
 
 def _lookups(spark, tables_dir):
@@ -312,8 +312,7 @@ def _lookups(spark, tables_dir):
 
 def fold_names(spark, tables_dir):
     """Every name spelling seen on pages or stored, with its comparison key."""
-    shared_dir(spark)
-    parsed = parsed_pages(spark, tables_dir).checkpoint(eager=True)
+    parsed = materialize(parsed_pages(spark, tables_dir), "parsed_pages")
     return AN.fold_names(parsed, _t(spark, tables_dir, "stored_cities"),
                          _t(spark, tables_dir, "stored_countries"))
 
@@ -486,8 +485,7 @@ def namesake_cities(spark, tables_dir):
 
 def crawl_freshness(spark, tables_dir):
     """Per url: last fetch, last loaded fetch and failures since."""
-    shared_dir(spark)
-    parsed = parsed_pages(spark, tables_dir).select("url", "fetched_at", "outcome").checkpoint(eager=True)
+    parsed = materialize(parsed_pages(spark, tables_dir).select("url", "fetched_at", "outcome"), "fetches")
     return AN.crawl_freshness(parsed)
 
 

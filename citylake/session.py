@@ -96,3 +96,13 @@ _LOCAL_SHARED: dict[int, str] = {}
 def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder no earlier run used: ``<shared>/citylake/<job>/<run_id>``."""
     return f"{shared_dir(spark)}/citylake/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in a new folder of the shared folder and
+    read it back: the lineage is cut (a lost executor recomputes from the
+    table), and later reads prune columns and push filters into the scan."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
