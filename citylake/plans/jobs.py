@@ -213,9 +213,9 @@ def validate_api_pages(spark, tables_dir, out_dir: str | None = None):
     api = _t(spark, tables_dir, "api_pages")
     checked = A.validate_api_pages(api)
     out = out_dir or new_run_dir(spark, "api_quarantine")
+    bad = checked.filter(~F.col("valid")).select("resource", "fetched_at", "problem").distinct()
     (api.dropDuplicates(["resource", "fetched_at", "body"])
-        .join(checked.filter(~F.col("valid")).select("resource", "fetched_at", "problem"),
-              ["resource", "fetched_at"], "left_semi")
+        .join(bad, ["resource", "fetched_at"], "inner")
         .write.mode("errorifexists").parquet(out))
     return checked
 
