@@ -480,7 +480,7 @@ def approx_score_quantiles(spark, tables_dir):
 
 def namesake_cities(spark, tables_dir):
     """City keys seen with more than one country."""
-    return AN.namesake_cities(M.loaded_pages(parsed_pages(spark, tables_dir)))
+    return AN.namesake_cities(loaded_pages(spark, tables_dir))
 
 
 def crawl_freshness(spark, tables_dir):
@@ -585,5 +585,5 @@ def cost_of_living_by_continent(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
 
 def reciprocal_links(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Pairs of cities that list each other as related."""
-    edges = M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    edges = M.merge_city_edges(loaded_pages(spark, tables_dir), run_ts)
     return AN.reciprocal_links(edges)
