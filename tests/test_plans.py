@@ -32,3 +32,26 @@ def test_ordered_walks_are_split_by_time_bucket(spark):
     plan = _plan(jobs.rank_history(spark, data_dir("sf0.01")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_bucket" in line for line in windows)
+
+
+# Jobs that write or stream are left out: their work is split over several writes.
+WRITERS = {"ingest_cities", "stream_ingest", "stream_new_reviews", "stream_ingest_stats", "archive_pages",
+           "quarantine_pages", "discover_city_urls", "export_report_json", "export_report_csv",
+           "build_city_lookup", "build_country_lookup", "validate_api_pages", "append_new_reviews"}
+# Listing tiles and city pages are two different Python stages.
+TWO_STAGES = {"listing_backlog"}
+
+
+def test_no_job_parses_pages_twice(spark):
+    import inspect
+
+    from citylake.plans import jobs as J
+
+    names = [n for n, f in inspect.getmembers(J, inspect.isfunction)
+             if f.__module__ == J.__name__ and not n.startswith("_")
+             and list(inspect.signature(f).parameters)[:2] == ["spark", "tables_dir"]
+             and n not in WRITERS and n not in ("parsed_pages", "loaded_pages")]
+    assert len(names) > 50
+    for name in names:
+        plan = _plan(getattr(J, name)(spark, data_dir("sf0.001")))
+        assert plan.count("MapInArrow") <= (2 if name in TWO_STAGES else 1), name
