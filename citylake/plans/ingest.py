@@ -36,6 +36,10 @@ from citylake.sources.tables import read_table
 RUN_TABLES = ["continents", "currencies", "countries", "cities", "tabs", "attributes",
               "city_attributes", "pros_and_cons", "weather", "reviews", "photos", "city_edges"]
 MANIFEST = "_manifest"
+# Keys that rows are sorted by within each written file.
+SORT_KEYS = {"cities": ["name_key"], "countries": ["name_key"], "city_attributes": ["city_key", "tab"],
+             "pros_and_cons": ["city_key"], "weather": ["city_key"], "reviews": ["city_key"],
+             "photos": ["city_key"], "city_edges": ["city_key"]}
 # Table writes of one run submitted at the same time.
 PARALLEL_WRITES = 4
 
@@ -131,6 +135,10 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     loaded = M.loaded_pages(parsed.drop("bad_html"))
 
     tables = run_tables(loaded, country_lookup, city_lookup, current, run_ts)
+    # Rows are sorted by their key inside each file, so Parquet's per-row-group
+    # min/max statistics let a lookup by city skip most of every file.
+    tables = {name: (df.sortWithinPartitions(*SORT_KEYS[name]) if name in SORT_KEYS else df)
+              for name, df in tables.items()}
     outputs = {"quarantine": quarantine, "stats": stats, **tables}
     # The tables are independent jobs over the same small inputs; submitting
     # them together keeps the cluster busy while each job's last tasks finish.
