@@ -193,15 +193,19 @@ _STREAM = re.compile(
 
 def parse_html(html: str) -> Element:
     """Parse a document into its root element (tag ``#document``)."""
-    doc: list[Element] = []
+    doc = []
     root = Element("#document", "", doc, 0)
     doc.append(root)
+    doc_append = doc.append
     stack = [root]
+    push = stack.append
     top = root
+    kids = root.children
     raw_until = None
     raw_start = 0
     void = VOID_ELEMENTS
     raw_tags = RAW_TEXT
+    n = 1
     # No tag can end after the last '>', so the scan stops there and the rest is
     # text; a tail of unterminated markup is never rescanned from each '<'.
     last_gt = html.rfind(">")
@@ -211,32 +215,25 @@ def parse_html(html: str) -> Element:
             if kind == 2 and m.group(2).lower() == raw_until:
                 body = html[raw_start:m.start()]
                 if body:
-                    top.children.append(body)
-                top.end = len(doc)
+                    kids.append(body)
+                top.end = n
                 stack.pop()
                 top = stack[-1]
+                kids = top.children
                 raw_until = None
             continue
-        if kind == 1 or kind == 5:
-            text = m.group(kind)
-            if "&" in text:
-                text = unescape(text)
-            kids = top.children
-            if kids and kids[-1].__class__ is str:
-                kids[-1] += text
-            else:
-                kids.append(text)
-        elif kind == 4:
-            name = m.group(3)
+        if kind == 4:
+            name, raw = m.group(3, 4)
             tag = name if name.islower() else name.lower()
-            raw = m.group(4)
-            el = Element(tag, raw, doc, len(doc))
-            doc.append(el)
-            top.children.append(el)
-            if tag in void or raw.endswith("/"):
+            el = Element(tag, raw, doc, n)
+            n += 1
+            doc_append(el)
+            kids.append(el)
+            if tag in void or (raw and raw[-1] == "/"):
                 continue
-            stack.append(el)
+            push(el)
             top = el
+            kids = el.children
             if tag in raw_tags:
                 raw_until = tag
                 raw_start = m.end()
@@ -244,25 +241,33 @@ def parse_html(html: str) -> Element:
             name = m.group(2)
             tag = name if name.islower() else name.lower()
             if top.tag == tag and len(stack) > 1:
-                top.end = len(doc)
+                top.end = n
                 stack.pop()
                 top = stack[-1]
+                kids = top.children
                 continue
             for i in range(len(stack) - 2, 0, -1):
                 if stack[i].tag == tag:
-                    end = len(doc)
                     for closed in stack[i:]:
-                        closed.end = end
+                        closed.end = n
                     del stack[i:]
                     top = stack[-1]
+                    kids = top.children
                     break
+        elif kind is not None:
+            text = m.group(kind)
+            if "&" in text:
+                text = unescape(text)
+            if kids and kids[-1].__class__ is str:
+                kids[-1] += text
+            else:
+                kids.append(text)
     if raw_until is not None:
         body = html[raw_start:]
         if body:
             top.children.append(body)
     elif last_gt + 1 < len(html):
         _add_text(top, _decode(html[last_gt + 1:]))
-    end = len(doc)
     for open_el in stack:
-        open_el.end = end
+        open_el.end = n
     return root
