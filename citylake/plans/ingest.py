@@ -7,6 +7,7 @@ and writes a complete new set of tables under its own run folder:
     <run_dir>/parsed          parsed pages (each page parsed once, reused below)
     <run_dir>/quarantine      failed and skipped fetches, with reason and html
     <run_dir>/stats           page counts by outcome
+    <run_dir>/lookup_countries, lookup_cities   the API lookups the run matched against
     <run_dir>/continents, currencies, countries, cities, tabs, attributes,
               city_attributes, pros_and_cons, weather, reviews, photos,
               city_edges
@@ -129,9 +130,13 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     stats = outcome_counts(parsed.select("url", "fetched_at", "outcome").join(
         fetch_rows, ["url", "fetched_at"]))
 
+    # The lookups are built once, kept with the run (what its pages were matched
+    # against) and read back by every table that needs them.
     records = A.scan_api_pages(api_pages)
-    country_lookup = A.build_lookup(records, "countries")
-    city_lookup = A.build_lookup(records, "cities")
+    for resource in ("countries", "cities"):
+        A.build_lookup(records, resource).write.mode("errorifexists").parquet(f"{run_dir}/lookup_{resource}")
+    country_lookup = spark.read.parquet(f"{run_dir}/lookup_countries")
+    city_lookup = spark.read.parquet(f"{run_dir}/lookup_cities")
     loaded = M.loaded_pages(parsed.drop("bad_html"))
 
     tables = run_tables(loaded, country_lookup, city_lookup, current, run_ts)
