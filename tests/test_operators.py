@@ -188,3 +188,38 @@ def test_cost_of_living_by_continent_counts(spark):
     rows = out.collect()
     assert rows and all(r["min_price"] <= r["median_price"] <= r["max_price"] for r in rows)
     assert out.groupBy("continent", "label_key").count().filter("count > 1").count() == 0
+
+
+def test_name_key_agrees_with_unicode_decomposition(spark):
+    import unicodedata
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    letters = st.text(alphabet=st.sampled_from(
+        [chr(c) for c in range(0x41, 0x5B)] + [chr(c) for c in range(0xC0, 0x180)] + [" ", "\xa0", "-"]),
+        min_size=0, max_size=12)
+
+    def python_key(s: str) -> str:
+        s = s.replace("\xa0", " ").strip().lower()
+        out = []
+        for ch in s:
+            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
+            out.append(base if len(base) == 1 else ch)
+        return "".join(out)
+
+    samples = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(letters)
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "n string")
+    got = [r[0] for r in df.select(tx.name_key("n")).collect()]
+    # Java lower-cases a few letters differently from Python (dotted I), so only
+    # letters whose lower case is one character are compared.
+    for s, k in zip(samples, got):
+        if all(len(c.lower()) == 1 for c in s):
+            assert k == python_key(s), s
