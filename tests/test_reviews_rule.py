@@ -59,3 +59,48 @@ def test_append_rule_matches_a_python_walk(spark):
             marks[key] = max([m for m in (mark,) if m] + readable)
     got = jobs.append_new_reviews(spark, folder)
     assert rows_of(got) == rows_of(spark.createDataFrame(want, got.schema))
+
+
+def test_rank_and_attribute_histories_match_a_python_walk(spark):
+    rnd = random.Random(7)
+    cities = ["Hot Town", "Cold Bay"]
+    base = dt.datetime(2026, 3, 1)
+    pages, recs = [], []
+    for i in range(80):
+        city = cities[0] if rnd.random() < 0.75 else cities[1]
+        r = _record(i, rnd)
+        r["city"] = city
+        r["tabs"] = list(dict.fromkeys(r["tabs"] + ["Scores", "Cost of Living"]))
+        rank = rnd.choice([3, 3, 4, 9])
+        first = (r["scores"][0][0], f"{rnd.choice([1, 2])} pts (Rank #{rank})", rnd.choice(["width:50%", None]))
+        r["scores"] = [first] + r["scores"][1:]
+        r["costs"] = [("Coffee", rnd.choice(["$2", "$3"]))]
+        at = base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 6))
+        url = f"https://atlas.example/{city.lower().replace(' ', '-')}"
+        pages.append((url, 200, at, _render(r)))
+        recs.append((url, at, r, rank))
+    stored_cities = [(1, "Hot Town", 4, None, None, None, None, None, None, None, base, None)]
+    stored_attrs = [(1, "Cost of Living", "Coffee", None, "$2", None, base, None)]
+    folder = write_tables(spark, {"city_pages": pages, "stored_cities": stored_cities,
+                                  "stored_attributes": stored_attrs})
+
+    ranks = {"hot town": 4}
+    coffee = {"hot town": (None, "$2", None)}
+    want_rank, want_coffee = [], []
+    for url, at, r, rank in sorted(recs, key=lambda x: (x[1], x[0])):
+        key = r["city"].lower()
+        if ranks.get(key, "absent") != rank:
+            want_rank.append((key, url, at, None if ranks.get(key, "absent") == "absent" else ranks[key], rank))
+        ranks[key] = rank
+        new = (None, r["costs"][0][1], None)
+        if coffee.get(key) != new:
+            old = coffee.get(key, (None, None, None))
+            want_coffee.append((key, "Cost of Living", "coffee", url, at, old[0], new[0], old[1], new[1],
+                                old[2], new[2]))
+        coffee[key] = new
+
+    got_rank = jobs.rank_history(spark, folder)
+    assert rows_of(got_rank) == rows_of(spark.createDataFrame(want_rank, got_rank.schema))
+    log = jobs.attribute_change_log(spark, folder)
+    got_coffee = log.filter((log.tab == "Cost of Living") & (log.label_key == "coffee"))
+    assert rows_of(got_coffee) == rows_of(spark.createDataFrame(want_coffee, log.schema))
