@@ -104,3 +104,55 @@ def test_rank_and_attribute_histories_match_a_python_walk(spark):
     log = jobs.attribute_change_log(spark, folder)
     got_coffee = log.filter((log.tab == "Cost of Living") & (log.label_key == "coffee"))
     assert rows_of(got_coffee) == rows_of(spark.createDataFrame(want_coffee, log.schema))
+
+
+def test_city_merge_matches_a_python_walk(spark):
+    import json
+    import unicodedata
+
+    def key(name):
+        s = name.replace("\xa0", " ").strip().lower()
+        return "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.combining(c))
+
+    rnd = random.Random(3)
+    spellings = ["São Vale", "sao vale", " Sao Vale ", "Nord", "Port Alba"]
+    base = dt.datetime(2026, 3, 1)
+    pages, recs = [], []
+    for i in range(40):
+        r = _record(i, rnd)
+        r["city"] = rnd.choice(spellings)
+        r["country"] = rnd.choice(["Land A", "Land B"])
+        r["near"] = [rnd.choice(["Port\xa0Alba", "Far Away", "FAR AWAY"])]
+        r["next"], r["similar"] = [], []
+        r["tabs"] = list(dict.fromkeys(r["tabs"] + ["Near"]))
+        at = base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 3))
+        url = f"https://atlas.example/p{i}"
+        pages.append((url, 200, at, _render(r)))
+        recs.append((url, at, r, i + 1))
+    lookup = [{"city_name": "sao vale", "iata_code": "SAV", "latitude": "1.5", "longitude": "x",
+               "timezone": "Z", "gmt": "-2.5", "geoname_id": "7"},
+              {"city_name": "Nord", "iata_code": "NRD", "latitude": None, "longitude": "3",
+               "timezone": None, "gmt": "1", "geoname_id": None}]
+    api = [("cities", base, json.dumps({"pagination": {"offset": 0, "count": 2, "total": 2}, "data": lookup}))]
+    stored = [(5, "Nord", 50, None, "OLD", 9.0, 9.0, "T", 3, 1, base, None),
+              (6, "Elsewhere", 60, None, None, None, None, None, None, None, base, None)]
+    folder = write_tables(spark, {"city_pages": pages, "api_pages": api, "stored_cities": stored})
+
+    by_name = {rec["city_name"]: rec for rec in lookup}
+    last = {}
+    for url, at, r, rank in sorted(recs, key=lambda x: (x[1], x[0])):
+        last[key(r["city"])] = (r["city"], rank, r["country"])
+    want = {"elsewhere": ("Elsewhere", 60, None, None, None, None, None, None, None)}
+    for k, (name, rank, country) in last.items():
+        rec = by_name.get(name)
+        gmt = None if rec is None else {"-2.5": -3, "1": 1}[rec["gmt"]]
+        lat = None if rec is None or rec["latitude"] is None else float(rec["latitude"])
+        lon = None if rec is None or rec["longitude"] in (None, "x") else float(rec["longitude"])
+        want[k] = (name, rank, country, rec and rec["iata_code"], lat, lon, rec and rec["timezone"], gmt,
+                   None if rec is None or rec["geoname_id"] is None else int(rec["geoname_id"]))
+    if "nord" not in last:
+        want["nord"] = ("Nord", 50, None, "OLD", 9.0, 9.0, "T", 3, 1)
+    got = {r["name_key"]: tuple(r)[1:10] for r in jobs.merge_cities(spark, folder).collect()}
+    assert got == want
+    stubs = {r["name_key"]: r["name"] for r in jobs.stub_cities(spark, folder).collect()}
+    assert set(stubs) == ({"far away"} | ({"port alba"} - set(last)))
