@@ -156,3 +156,59 @@ def test_city_merge_matches_a_python_walk(spark):
     assert got == want
     stubs = {r["name_key"]: r["name"] for r in jobs.stub_cities(spark, folder).collect()}
     assert set(stubs) == ({"far away"} | ({"port alba"} - set(last)))
+
+
+def test_country_and_currency_merges_match_a_python_walk(spark):
+    import json
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 1)
+    pages, recs = [], []
+    for i in range(30):
+        r = _record(i, rnd)
+        r["country"] = rnd.choice(["Land A", "land a", "Land B", "Land C"])
+        r["continent"] = rnd.choice(["Europe", "Asia"])
+        at = base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 3))
+        pages.append((f"https://atlas.example/q{i}", 200, at, _render(r)))
+        recs.append((f"https://atlas.example/q{i}", at, r))
+    countries = [{"country_name": "Land A", "country_iso2": "LA", "country_iso3": "LAA", "country_iso_numeric": "12",
+                  "population": "99", "currency_name": "Crown", "currency_code": "CRW", "fips_code": "LA",
+                  "phone_prefix": "+1"},
+                 {"country_name": "land a", "country_iso2": "la", "country_iso3": "laa", "country_iso_numeric": "x",
+                  "population": None, "currency_name": None, "currency_code": "CRW", "fips_code": None,
+                  "phone_prefix": None},
+                 {"country_name": "Land B", "country_iso2": "LB", "country_iso3": "LBB", "country_iso_numeric": "13",
+                  "population": "5", "currency_name": "Crown", "currency_code": "CRW", "fips_code": None,
+                  "phone_prefix": None}]
+    api = [("countries", base, json.dumps({"pagination": {"offset": 0, "count": 3, "total": 3}, "data": countries}))]
+    stored = [(1, "Land C", "Asia", "LC", "LCC", 14, 7, "OLD", "Old (Land C)", "F", "+9", base, None),
+              (2, "Land D", "Africa", "LD", "LDD", 15, 8, "DDD", "Dee (Land D)", None, None, base, None)]
+    folder = write_tables(spark, {"city_pages": pages, "api_pages": api, "stored_countries": stored})
+
+    lk = {c["country_name"]: c for c in countries}
+    first = {}
+    for url, at, r in sorted(recs, key=lambda x: (x[1], x[0])):
+        first.setdefault(r["country"].lower(), (r["country"], r["continent"], (at, url)))
+    stored_rows = {"land c": ("Land C", "Asia", "LC", "LCC", 14, 7, "OLD", "F", "+9"),
+                   "land d": ("Land D", "Africa", "LD", "LDD", 15, 8, "DDD", None, None)}
+    want = dict(stored_rows)
+    offers = {}
+    for k, (name, continent, seq) in first.items():
+        old = stored_rows.get(k, (None,) * 9)
+        rec = lk.get(name)
+        if rec is None:
+            want[k] = (name, continent, old[2], old[3], old[4], old[5], None, old[7], old[8])
+        else:
+            num = int(rec["country_iso_numeric"]) if rec["country_iso_numeric"].isdigit() else None
+            pop = int(rec["population"]) if rec["population"] else None
+            want[k] = (name, continent, rec["country_iso2"], rec["country_iso3"], num, pop, rec["currency_code"],
+                       rec["fips_code"], rec["phone_prefix"])
+            if rec["currency_code"]:
+                label = f"{rec['currency_name']} ({name})" if rec["currency_name"] else None
+                if rec["currency_code"] not in offers or offers[rec["currency_code"]][0] < seq:
+                    offers[rec["currency_code"]] = (seq, label)
+    got = {r["name_key"]: tuple(r)[1:10] for r in jobs.merge_countries(spark, folder).collect()}
+    assert got == want
+    cur = {r["code"]: r["name"] for r in jobs.merge_currencies(spark, folder).collect()}
+    want_cur = {"OLD": "Old (Land C)", "DDD": "Dee (Land D)", **{c: lab for c, (_, lab) in offers.items()}}
+    assert cur == want_cur
