@@ -212,3 +212,47 @@ def test_country_and_currency_merges_match_a_python_walk(spark):
     cur = {r["code"]: r["name"] for r in jobs.merge_currencies(spark, folder).collect()}
     want_cur = {"OLD": "Old (Land C)", "DDD": "Dee (Land D)", **{c: lab for c, (_, lab) in offers.items()}}
     assert cur == want_cur
+
+
+def test_attribute_merge_and_registry_match_a_python_walk(spark):
+    rnd = random.Random(21)
+    base = dt.datetime(2026, 3, 1)
+    pages, recs = [], []
+    for i in range(30):
+        r = _record(i, rnd)
+        r["city"] = rnd.choice(["Hot Town", "Cold Bay"])
+        r["tabs"] = list(dict.fromkeys(r["tabs"] + ["Cost of Living"]))
+        r["costs"] = [(rnd.choice(["Coffee", "coffee", "Beer"]), rnd.choice(["$1", "$2"]))]
+        at = base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 3))
+        pages.append((f"https://atlas.example/a{i}", 200, at, _render(r)))
+        recs.append((f"https://atlas.example/a{i}", at, r))
+    stored_cities = [(1, "Hot Town", 1, None, None, None, None, None, None, None, base, None),
+                     (2, "Gone", 2, None, None, None, None, None, None, None, base, None)]
+    stored_attrs = [(1, "Cost of Living", "Coffee", None, "$9", "/x", base, None),
+                    (2, "Cost of Living", "Tea", None, "$5", None, base, None),
+                    (2, "Cost of Living", "Tea", None, "$5", None, base, None)]
+    folder = write_tables(spark, {"city_pages": pages, "stored_cities": stored_cities,
+                                  "stored_attributes": stored_attrs})
+
+    state = {("hot town", "coffee"): ("$9", "/x"), ("gone", "tea"): ("$5", None)}
+    spelled = {"coffee": "Coffee", "tea": "Tea"}
+    for url, at, r in sorted(recs, key=lambda x: (x[1], x[0])):
+        if "Cost of Living" not in r["tabs"]:
+            continue
+        for label, (pos, row) in _last_wins_by_key(r["costs"]).items():
+            state[(r["city"].lower(), label)] = (row[1], None)
+            spelled.setdefault(label, row[0])
+    got = {(r["city_key"], r["label_key"]): (r["description"], r["link"])
+           for r in jobs.merge_city_attributes(spark, folder).collect() if r["tab"] == "Cost of Living"}
+    assert got == state
+    reg = {r["label_key"]: r["label"] for r in jobs.register_attributes(spark, folder).collect()
+           if r["tab"] == "Cost of Living"}
+    assert reg == spelled
+
+
+def _last_wins_by_key(rows):
+    """Rows of one page keyed by folded label: the last row of each key wins."""
+    out = {}
+    for pos, row in enumerate(rows):
+        out[row[0].lower()] = (pos, row)
+    return out
