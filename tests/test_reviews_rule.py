@@ -256,3 +256,55 @@ def _last_wins_by_key(rows):
     for pos, row in enumerate(rows):
         out[row[0].lower()] = (pos, row)
     return out
+
+
+def test_insert_and_weather_merges_match_a_python_walk(spark):
+    rnd = random.Random(31)
+    base = dt.datetime(2026, 3, 1)
+    pages, recs = [], []
+    for i in range(30):
+        r = _record(i, rnd)
+        r["city"] = rnd.choice(["Hot Town", "Cold Bay"])
+        r["photos"] = [rnd.choice(["/A.jpg", "/a.jpg ", "/b.jpg"]) for _ in range(rnd.randrange(3))]
+        r["pros"] = [rnd.choice(["Safe", "safe", "Sunny"]) for _ in range(rnd.randrange(3))]
+        at = base + dt.timedelta(minutes=rnd.randrange(60 * 24 * 3))
+        pages.append((f"https://atlas.example/w{i}", 200, at, _render(r)))
+        recs.append((f"https://atlas.example/w{i}", at, r))
+    folder = write_tables(spark, {"city_pages": pages})
+
+    photos, pros, edges, cells = {}, {}, set(), {}
+    for url, at, r in sorted(recs, key=lambda x: (x[1], x[0])):
+        city, listed = r["city"].lower(), set(r["tabs"])
+        if "Photos" in listed and not r["no_src"]:
+            for src in r["photos"]:
+                photos.setdefault((city, src.strip().lower()), src)
+        if "Pros and Cons" in listed and not r["third_div"]:
+            for p in r["pros"]:
+                pros.setdefault((city, "P", p.strip().lower()), p.strip())
+            for c in r["cons"]:
+                pros.setdefault((city, "C", c.strip().lower()), c.strip())
+        for rel, t in (("near", 0), ("next", 1), ("similar", 2)):
+            if rel.title() in listed:
+                edges |= {(city, n.replace("\xa0", " ").lower(), t) for n in r[rel]}
+        if "Weather" in listed:
+            for label, row in r["weather"].items():
+                for m, (v, d) in enumerate(row, start=1):
+                    cells[(city, label.lower(), m)] = (v, d if label != "Remote workers" else None)
+    got_ph = {(x["city_key"], x["src_key"]): x["src"] for x in jobs.merge_photos(spark, folder).collect()}
+    assert got_ph == photos
+    got_pc = {(x["city_key"], x["type"], x["description_key"]): x["description"]
+              for x in jobs.merge_pros_cons(spark, folder).collect()}
+    assert got_pc == pros
+    got_e = {(x["city_key"], x["related_key"], x["type"]) for x in jobs.merge_city_edges(spark, folder).collect()}
+    assert got_e == edges
+    got_w = {(x["city_key"], x["label_key"], x["month_number"]): (x["value"], x["description"])
+             for x in jobs.merge_weather(spark, folder).collect()}
+    assert got_w == cells
+    matrix = {(x["city_key"], x["month_number"]): (x["feels"], x["rain"], x["remote_workers"])
+              for x in jobs.city_climate_matrix(spark, folder).collect()}
+    want_m = {}
+    for (city, label, m), (v, _) in cells.items():
+        cur = list(want_m.get((city, m), (None, None, None)))
+        cur[["feels", "rain", "remote workers"].index(label)] = v
+        want_m[(city, m)] = tuple(cur)
+    assert matrix == want_m
