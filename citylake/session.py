@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -40,28 +42,32 @@ def build_session(master: str | None = None, app_name: str = "citylake",
     return spark
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine, in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def ensure_package_on_executors(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per context).
+    """Make this package importable in Python workers (once per application).
 
-    Jobs with a Python stage call this before they build it. When the package's
-    parent folder is already on the workers' ``PYTHONPATH`` nothing is done;
-    otherwise the package is zipped once and shipped with ``addPyFile``.
+    Jobs with a Python stage call this before they build it. In local mode workers
+    see this process's path. Elsewhere the package is zipped and shipped with
+    ``addPyFile``, as this machine's folders say nothing about other machines.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    paths = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if parent not in paths:
-        import shutil
-
+    if not _is_local(spark):
         staging = tempfile.mkdtemp(prefix="citylake-zip-")
-        archive = shutil.make_archive(os.path.join(staging, "citylake"), "zip", parent, "citylake")
-        sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+        sc.addPyFile(shutil.make_archive(os.path.join(staging, "citylake"), "zip", parent, "citylake"))
+    elif parent not in os.environ.get("PYTHONPATH", "").split(os.pathsep):
+        os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [parent, os.environ.get("PYTHONPATH")]))
+        sc.environment["PYTHONPATH"] = os.environ["PYTHONPATH"]
+    _SHIPPED.add(sc.applicationId)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -78,19 +84,19 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    if id(sc) in _LOCAL_SHARED:
-        return _LOCAL_SHARED[id(sc)]
+    if sc.applicationId in _LOCAL_SHARED:
+        return _LOCAL_SHARED[sc.applicationId]
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="citylake-")
     sc.setCheckpointDir(path + "/checkpoints")
-    _LOCAL_SHARED[id(sc)] = path
+    _LOCAL_SHARED[sc.applicationId] = path
     return path
 
 
-_LOCAL_SHARED: dict[int, str] = {}
+_LOCAL_SHARED: dict[str, str] = {}
 
 
 def new_run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
