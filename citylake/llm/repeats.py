@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from citylake.session import ensure_package_on_executors
 
 ANCHOR_BYTES = 16
 BUCKET_BYTES = 8 << 20
-_SORT_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 17
+_SORT_BYTES = 1 << 20
 _NO_ID = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
 _SHARES = "bucket long, source int, share binary"
@@ -50,6 +52,15 @@ class Excerpts:
     text: np.ndarray
 
 
+@lru_cache(maxsize=4)
+def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number modulo 2^64 and their inverses, from the power 0 on."""
+    base = int(powers(1)[0])
+    tables = (np.full(n + 1, factor, np.uint64) for factor in (base, pow(base, -1, 1 << 64)))
+    up, down = (np.concatenate((np.ones(1, np.uint64), np.multiply.accumulate(t))) for t in tables)
+    return up, down
+
+
 def _spans_hash(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """A hash of each span's bytes, whatever its place, from running sums of byte * p^i."""
     return mix((sums[start + size] - sums[start]) * inverse[start] + size.astype(np.uint64))
@@ -61,11 +72,16 @@ def find_excerpts(data: np.ndarray, ends: np.ndarray, length: int) -> Excerpts:
     windows = n - length + 1
     if windows <= 0:
         return Excerpts(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, np.int64)))
-    grams = data.astype(np.uint64) + np.uint64(1)
-    for shift in (1, 2, 4, 8):
-        grams = grams[:-shift] * powers(shift)[-1] + grams[shift:]
-    grams = mix(grams)
-    low = grams & ~_LOW | np.arange(len(grams), dtype=np.uint64)  # ties: the leftmost
+    # The eight bytes from each position as a number; an anchor is two of them.
+    padded = np.concatenate((data, np.zeros(16, np.uint8)))
+    words = np.empty(n + 8 & ~7, np.uint64)
+    for k in range(8):
+        words[k::8] = np.frombuffer(padded, np.uint64, len(words) // 8, k)
+    grams = words[:n - 15] * powers(2)[1]
+    grams += words[8:n - 7]
+    grams *= powers(1)[0]
+    low = grams & ~_LOW
+    low |= np.arange(len(grams), dtype=np.uint64)  # ties: the leftmost
     span, size = length - ANCHOR_BYTES + 1, 1
     while size * 2 <= span:
         low = np.minimum(low[:-size], low[size:])
@@ -77,13 +93,11 @@ def find_excerpts(data: np.ndarray, ends: np.ndarray, length: int) -> Excerpts:
     first = np.flatnonzero(inside & np.concatenate(([True], (anchor[1:] != anchor[:-1]) | ~inside[:-1])))
     after = np.concatenate(([0], np.cumsum(inside)))
     count = np.diff(np.append(after[first], after[-1]))
-    # The inverse powers of an odd number modulo 2^64 make span hashes independent of their place.
-    base = int(powers(1)[0])
-    up = np.concatenate((np.ones(1, np.uint64), powers(n)))
-    down = np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64),
-                                                  np.full(n, pow(base, -1, 1 << 64), np.uint64))))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n])))
-    return Excerpts(first, count, grams[anchor[first]], _spans_hash(sums, down, first, count + length - 1), text[first])
+    up, down = _power_tables(1 << n.bit_length())
+    values = data + np.uint64(1)
+    values *= up[:n]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
+    return Excerpts(first, count, mix(grams[anchor[first]]), _spans_hash(sums, down, first, count + length - 1), text[first])
 
 
 class _Bucket:
@@ -98,7 +112,7 @@ class _Bucket:
         first = 0
         while first < len(self.texts):
             last, size = first, 0
-            while last < len(self.texts) and (last == first or size + len(self.texts[last]) <= 1 << 20):
+            while last < len(self.texts) and (last == first or size + len(self.texts[last]) <= _BLOCK_BYTES):
                 size += len(self.texts[last])
                 last += 1
             data = np.frombuffer(b"".join(self.texts[first:last]), np.uint8)
@@ -175,8 +189,9 @@ def _is_shared(anchor: np.ndarray, replies: pa.Table, shares: int) -> np.ndarray
     """Which anchors a bucket was told to be shared."""
     known = [np.frombuffer(s, np.uint32).astype(np.uint64) | np.uint64(k << 32)
              for k, s in zip(replies.column("source").to_pylist(), replies.column("share").to_pylist())]
-    return np.isin(anchor >> np.uint64(32) | _share(anchor, shares).astype(np.uint64) << np.uint64(32),
-                   np.concatenate(known or [np.zeros(0, np.uint64)]))
+    known = np.sort(np.concatenate([*known, np.full(1, np.iinfo(np.uint64).max)]))
+    own = anchor >> np.uint64(32) | _share(anchor, shares).astype(np.uint64) << np.uint64(32)
+    return known[np.searchsorted(known, own)] == own
 
 
 def _first_of_each(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -192,7 +207,8 @@ def _excerpts(length: int, shares: int):
         if not table.num_rows or not replies.num_rows:
             return _rows([])
         bucket, out = _Bucket(table.combine_chunks(), length), []
-        chosen = [np.flatnonzero(_is_shared(e.anchor, replies, shares)) for *_, e in bucket.parts]
+        shared, ends = _is_shared(bucket.all("anchor"), replies, shares), np.cumsum([len(e.anchor) for *_, e in bucket.parts])
+        chosen = [np.flatnonzero(s) for s in np.split(shared, ends[:-1])]
         part = np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])
         place = np.concatenate(chosen)
         pick = lambda name: np.concatenate([getattr(e, name)[c] for (*_, e), c in zip(bucket.parts, chosen)])
@@ -281,26 +297,26 @@ def _kept(length: int, shares: int):
         owned = [np.frombuffer(s, np.uint64).reshape(2, -1) for s in replies.filter(pa.array(source < 0)).column("share").to_pylist()]
         owned = np.concatenate(owned or [np.zeros((2, 0), np.uint64)], axis=1)
         owned = owned[:, np.argsort(owned[0])]
-        content, ids = bucket.all("content"), bucket.ids[bucket.all("text")]
+        shared = _is_shared(bucket.all("anchor"), told, shares)
+        rows = np.flatnonzero(shared)
+        content, ids = bucket.all("content")[rows], bucket.ids[bucket.all("text")[rows]]
         least = _first_of_each(content, ids)
-        mine = ids == ids[least][np.searchsorted(content[least], content)] if len(ids) else ids
+        strings = np.zeros(len(shared), np.uint64)  # each excerpt's own strings, as bits
+        if owned.shape[1] and len(rows):
+            at = np.minimum(np.searchsorted(owned[0], content[least]), owned.shape[1] - 1)
+            found = np.where(owned[0][at] == content[least], owned[1][at], np.uint64(0))
+            first = np.searchsorted(content[least], content)
+            strings[rows] = np.where(ids == ids[least][first], found[first], np.uint64(0))
         out, before = [], 0
         for first, last, data, e in bucket.parts:
-            repeated = _is_shared(e.anchor, told, shares)
-            own = mine[before:before + len(e.start)]
+            repeated, mask = shared[before:before + len(e.start)], strings[before:before + len(e.start)]
             before += len(e.start)
-            mask = np.zeros(len(e.start), np.uint64)
-            if owned.shape[1]:
-                at = np.minimum(np.searchsorted(owned[0], e.content), owned.shape[1] - 1)
-                mask = np.where(own & (owned[0][at] == e.content), owned[1][at], mask)
             rows = np.flatnonzero(repeated)
             which = np.repeat(rows, e.count[rows])
             within = np.arange(len(which)) - np.repeat(np.cumsum(e.count[rows]) - e.count[rows], e.count[rows])
             gone = (mask[which] >> within.astype(np.uint64)) & np.uint64(1) == 0
             at = e.start[which][gone] + within[gone]
-            cover = np.zeros(len(data) + 1, np.int32)
-            np.add.at(cover, at, 1)
-            np.subtract.at(cover, at + length, 1)
+            cover = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + length, minlength=len(data) + 1)
             keep = np.cumsum(cover[:-1]) == 0
             a = 0
             for text in bucket.texts[first:last]:
@@ -339,7 +355,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     ensure_package_on_executors(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = shares = -(-size // BUCKET_BYTES) or 1
+    buckets = -(-size // BUCKET_BYTES) or 1
+    shares = 4 * buckets  # excerpts overlap, so together they can be longer than the texts
     new = ("n_bytes", "n_removed", "n_spans", "kept")
     rest = [c for c in docs.columns if c != "text" and c not in new]
     rows = docs.select(F.struct(*rest).alias("rest"), F.col("doc_id").cast("long").alias("doc_id"), "text",

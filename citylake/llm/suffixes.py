@@ -104,10 +104,10 @@ def common_prefixes(order: np.ndarray, words: np.ndarray, depth: int) -> np.ndar
     going = np.arange(1, len(order))
     for offset in range(0, depth, 8):
         differ = words[order[going] + offset] ^ words[order[going - 1] + offset]
-        # Leading bytes without a difference.
-        same = np.full(len(going), 8)
-        for k in range(8):
-            same[differ >> np.uint64(8 * k) != 0] = 7 - k
-        shared[going] += same
-        going = going[same == 8]
+        same = differ == 0
+        shared[going[same]] += 8
+        differ, rest = differ[~same], going[~same]
+        for k in range(1, 8):  # leading bytes without a difference
+            shared[rest[differ < np.uint64(1) << np.uint64(64 - 8 * k)]] += 1
+        going = going[same]
     return np.minimum(shared, depth)
