@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -113,14 +114,24 @@ def _alike(s1: np.ndarray, s2: np.ndarray, a: np.ndarray, b: np.ndarray, least:
     return SKETCH - differ >= least
 
 
-def _bucket_links(threshold: float):
-    """Compare the documents of each bucket (rows sorted by path); link each one with
-    the first that it is connected with."""
+_KEYS = [f"k{k}" for k in range(LEVELS)]
+
+
+def _bucket_links(threshold: float, level: int):
+    """Compare the documents of each bucket (rows sorted by the level's path, then node);
+    link each one with the first that it is connected with, which is the smallest node.
+    Rows of buckets with too many for that come back as they are, for the next level. After
+    the last level, such a bucket becomes one candidate group."""
     agree = threshold + (1 - threshold) / 16
     least = math.floor(SKETCH * agree - 4 * math.sqrt(SKETCH * agree * (1 - agree)))
+    key, last = f"k{level}", level == LEVELS - 1
+
+    def packed(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)] + [none] * (2 + LEVELS), ["node", "b", "s1", "s2", *_KEYS])
 
     def links(table: pa.Table) -> pa.RecordBatch:
-        path, node, s1, s2 = (table.column(c).to_numpy() for c in ("path", "node", "s1", "s2"))
+        path, node, s1, s2 = (table.column(c).to_numpy() for c in (key, "node", "s1", "s2"))
         s1, s2 = s1.view(np.uint64), s2.view(np.uint64)
         left, right, k = [], [], 1
         while len(a := np.flatnonzero(path[k:] == path[:-k])):
@@ -130,19 +141,39 @@ def _bucket_links(threshold: float):
             k += 1
         root = _joined(len(path), np.concatenate(left), np.concatenate(right)) if left else np.arange(len(path))
         rows = np.flatnonzero(root != np.arange(len(path)))
-        return pa.RecordBatch.from_arrays([pa.array(node[rows]), pa.array(node[root[rows]])], ["a", "b"])
+        return packed(node[rows], node[root[rows]])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        large, first = None, None  # the path of a bucket that is too large, and its first node
+
+        def deal(rows: pa.RecordBatch) -> pa.RecordBatch:
+            return packed(rows.column("node").to_numpy(), np.full(rows.num_rows, first)) if last else rows
+
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            path = batch.column("path").to_numpy()
-            cut = int(np.searchsorted(path, path[-1]))  # the last bucket may go on
-            if cut or held and held[-1].column("path")[-1].as_py() != path[0]:
-                yield links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            path = batch.column(key).to_numpy()
+            cuts = [0, *(np.flatnonzero(path[1:] != path[:-1]) + 1).tolist(), len(path)]
+            if held and held[-1].column(key)[0].as_py() != path[0]:
+                yield links(pa.Table.from_batches(held))
                 held = []
-            held.append(batch.slice(cut))
+            start = 0  # whole small buckets from here on are compared together
+            for a, b in zip(cuts, cuts[1:]):
+                before = sum(h.num_rows for h in held) if not a else 0
+                if path[a] == large or before + b - a > BUCKET_ROWS:
+                    if a > start:
+                        yield links(pa.Table.from_batches([*held, batch.slice(start, a - start)]))
+                        held = []
+                    if path[a] != large:
+                        large, first = path[a], (held[0] if held else batch.slice(a)).column("node")[0].as_py()
+                    yield from map(deal, [*held, batch.slice(a, b - a)])
+                    held, start = [], b
+            if start < cuts[-2]:
+                yield links(pa.Table.from_batches([*held, batch.slice(start, cuts[-2] - start)]))
+                held, start = [], cuts[-2]
+            if start < len(path):  # the last bucket may go on
+                held.append(batch.slice(start))
         if held:
             yield links(pa.Table.from_batches(held))
 
@@ -214,23 +245,17 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
         F.max("size").alias("size"), F.first("s1").alias("s1"), F.first("s2").alias("s2"), F.first("paths").alias("paths")), "nodes")
 
     steps = ", ".join(f"paths[r * {LEVELS} + {k}] as k{k}" for k in range(LEVELS))
-    paths = nodes.select("node", "s1", "s2", F.expr(f"inline(transform(sequence(0, {runs - 1}), r -> struct({steps})))"))
-    paths = paths.withColumnRenamed("k0", "path")
-    links = None
-    for level in range(1, LEVELS + 1):
-        large = materialize(paths.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("b"))
-                            .filter(F.col("n") > BUCKET_ROWS), "large")
-        if large.isEmpty():
+    paths = nodes.select("node", F.lit(None).cast("long").alias("b"), "s1", "s2",
+                         F.expr(f"inline(transform(sequence(0, {runs - 1}), r -> struct({steps})))"))
+    links = []
+    for level, key in enumerate(_KEYS):
+        dealt = materialize(paths.repartition(key).sortWithinPartitions(key, "node")
+                            .mapInArrow(_bucket_links(threshold, level), paths.schema), "buckets")
+        links.append(dealt.filter("b is not null").select(F.col("node").alias("a"), "b"))
+        paths = dealt.filter("b is null")
+        if paths.isEmpty():
             break
-        marked = paths.join(large, "path", "left")
-        if level < LEVELS:
-            paths = marked.withColumn("path", F.when(F.col("n").isNotNull(), F.col(f"k{level}")).otherwise(F.col("path"))).drop("n", "b")
-        else:  # still many after all splits: one candidate group, compared exactly below
-            links = marked.filter("n is not null").select(F.col("node").alias("a"), "b")
-            paths = marked.filter("n is null")
-    found = (paths.select("path", "node", "s1", "s2").repartition("path").sortWithinPartitions("path")
-             .mapInArrow(_bucket_links(threshold), "a long, b long"))
-    candidates = connected(found if links is None else found.union(links))
+    candidates = connected(reduce(DataFrame.union, links))
 
     joined = candidates.join(nodes.select("node", "pick", "copies", "size"), "node")
     parts = joined.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS),
@@ -241,7 +266,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.8, size: int = 5, recall:
     compared = (wanted.withColumn("ij", blocks_of)
                 .select("node", "copies", "part", "row_key", F.xxhash64("root", "ij").alias("block"),
                         F.expr("ij.i != ij.j").alias("cross"))
-                .join(rows.select("row_key", "text"), "row_key")
+                # Broadcasting would only do for small corpora; texts move in the same way at every size.
+                .hint("merge").join(rows.select("row_key", "text"), "row_key")
                 .select("block", "node", "copies", "part", "cross", "text")
                 .repartition("block").sortWithinPartitions("block")
                 .mapInArrow(_exact_links(size, threshold), "a long, b long, links long"))
