@@ -18,12 +18,13 @@ def scan_api_pages(api_pages: DataFrame) -> DataFrame:
     ``fields`` is the record as a map from field name to string (JSON null kept
     as NULL). Bodies that are not valid JSON give no rows. Identical repeated
     responses count once; if one offset was served twice with different bodies,
-    the later fetch wins, so (resource, page_offset, pos) is a key.
+    the later fetch wins, so (resource, page_offset, pos) is a key. Responses that
+    state no offset can't be copies of each other unless fetched at the same time:
+    their records stay, with a NULL ``page_offset``.
     """
     body = F.from_json("body", schemas.API_BODY)
     pages = (api_pages.dropDuplicates(["resource", "fetched_at", "body"])
-             .select("resource", "fetched_at", body.alias("b"))
-             .filter(F.col("b.pagination.offset").isNotNull()))
+             .select("resource", "fetched_at", body.alias("b")))
     records = pages.select("resource", "fetched_at",
                            F.col("b.pagination.offset").alias("page_offset"),
                            F.posexplode("b.data").alias("pos", "fields"))
@@ -32,7 +33,8 @@ def scan_api_pages(api_pages: DataFrame) -> DataFrame:
     records = records.select("resource", "fetched_at", "page_offset",
                              F.col("pos").cast("int").alias("pos"), name.alias("name"), "fields")
     latest = F.max_by(F.struct("name", "fields"), "fetched_at")
-    return (records.groupBy("resource", "page_offset", "pos").agg(latest.alias("r"))
+    unplaced = F.when(F.col("page_offset").isNull(), F.col("fetched_at"))
+    return (records.groupBy("resource", "page_offset", "pos", unplaced.alias("unplaced")).agg(latest.alias("r"))
             .select("resource", "page_offset", "pos", F.col("r.name").alias("name"),
                     F.col("r.fields").alias("fields")))
 
@@ -66,7 +68,7 @@ def lookup_duplicates(records: DataFrame) -> DataFrame:
                     F.col("last.pos").alias("last_pos")))
 
 
-def validate_api_pages(api_pages: DataFrame) -> DataFrame:
+def validate_api_pages(api_pages: DataFrame, keep_body: bool = False) -> DataFrame:
     """Check every stored response against the expected shape.
 
     Valid when the resource is known, the body is a JSON object whose
@@ -75,6 +77,7 @@ def validate_api_pages(api_pages: DataFrame) -> DataFrame:
     """
     pages = api_pages.dropDuplicates(["resource", "fetched_at", "body"])
     offset_text = F.get_json_object("body", "$.pagination.offset")
+    offset_is_text = F.expr("schema_of_variant(try_variant_get(try_parse_json(body), '$.pagination.offset', 'variant')) = 'STRING'")
     as_object = F.from_json("body", "map<string,string>")
     data = F.from_json(F.get_json_object("body", "$.data"), "array<string>")
     elems = F.from_json(F.get_json_object("body", "$.data"), "array<map<string,string>>")
@@ -82,9 +85,9 @@ def validate_api_pages(api_pages: DataFrame) -> DataFrame:
     checked = pages.select(
         "resource", "fetched_at",
         as_object.isNotNull().alias("is_object"),
-        offset_text.alias("offset_text"),
+        "body", offset_text.alias("offset_text"), F.coalesce(offset_is_text, F.lit(False)).alias("offset_is_text"),
         data.alias("data"), elems.alias("elems"), name_field.alias("name_field"))
-    is_int = F.col("offset_text").rlike(r"^-?[0-9]+$")
+    is_int = F.col("offset_text").rlike(r"^-?[0-9]+$") & ~F.col("offset_is_text")
     objects_ok = (F.size("data") == F.size("elems")) & F.forall(
         "data", lambda x: F.ltrim(x).startswith("{"))
     names_ok = F.forall("elems", lambda m: m[F.col("name_field")].isNotNull())
@@ -99,7 +102,7 @@ def validate_api_pages(api_pages: DataFrame) -> DataFrame:
         F.when(is_int, F.col("offset_text").try_cast("bigint")).alias("page_offset"),
         problem.isNull().alias("valid"),
         F.when(F.col("data").isNotNull(), F.size("data")).alias("records"),
-        problem.alias("problem"))
+        problem.alias("problem"), *(["body"] if keep_body else []))
 
 
 # ---- enrichment -------------------------------------------------------------

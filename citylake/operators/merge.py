@@ -251,7 +251,8 @@ def stub_cities(loaded: DataFrame, current: DataFrame, run_ts) -> DataFrame:
              .withColumnRenamed("related_key", "name_key"))
     stored_keys = current.select("name_key")
     page_keys = loaded.select(F.col("city_key").alias("name_key"))
-    known = stored_keys.unionByName(page_keys)
+    # Once per key: a popular city has a page in every tenth row.
+    known = stored_keys.unionByName(page_keys).distinct()
     return (first.join(known, "name_key", "left_anti")
             .select("name_key", "name", F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake import schemas
-from citylake.session import ensure_package_on_executors
+from citylake.session import ensure_package_on_executors, materialize
+
 
 def dedupe_pages(pages: DataFrame) -> DataFrame:
     """One row per (url, fetched_at); rows equal in both are one fetch.
@@ -39,9 +40,15 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
 
 
 def triage_responses(pages: DataFrame) -> DataFrame:
-    """Route each fetch: 'failed' for a NULL or 4xx/5xx status, else 'parse'."""
+    """Route each distinct fetch: 'failed' for a NULL or 4xx/5xx status, else 'parse'.
+
+    Which copy of a fetch wins is settled by whether it has html and by its status,
+    so no html is moved.
+    """
+    best = F.max(F.struct(F.col("html").isNotNull().alias("has_html"), F.col("status")))
+    fetches = pages.groupBy("url", "fetched_at").agg(best.alias("w")).select("url", "fetched_at", "w.status")
     failed = F.col("status").isNull() | F.col("status").between(400, 599)
-    return pages.select("url", "fetched_at", "status",
+    return fetches.select("url", "fetched_at", "status",
                         F.when(failed, "failed").otherwise("parse").alias("route"))
 
 
@@ -64,7 +71,7 @@ def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True)
             except Exception as e:
                 # One page the reader cannot handle is set aside, never the whole task.
                 rec = {"outcome": "skipped", "reason": "unreadable",
-                       "errors": [{"tab": None, "message": f"{type(e).__name__}: {e}"[:500]}]}
+                       "errors": [{"tab": None, "message": f"{type(e).__name__}: {e}"}]}
             if keep_bad_html:
                 rec["bad_html"] = html if rec["outcome"] in ("failed", "skipped") else None
             for n in names:
@@ -97,6 +104,26 @@ def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool =
     return src.mapInArrow(_parse_batches, schemas.PARSED_PAGE)
 
 
+def parse_distinct(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool = True) -> DataFrame:
+    """:func:`parse_pages` of :func:`dedupe_pages`, without moving the pages' html.
+
+    Pages are parsed where they are read, and the parsed records of repeated rows are
+    reduced to one. Only fetches that were stored with differing copies, found by their
+    hashes, need a comparison of html; just those rows are moved and parsed again.
+    """
+    keys = ["url", "fetched_at"]
+    content = F.struct("status", F.xxhash64("html").alias("html"), F.col("html").isNull().alias("empty"))
+    differing = materialize(pages.select(*keys, content.alias("c")).groupBy(*keys)
+                            .agg(F.min("c").alias("low"), F.max("c").alias("high"))
+                            .filter("low != high").select(*keys), "differing_copies")
+    parsed = parse_pages(spread(pages), keep_bad_html, read_tabs)
+    if differing.isEmpty():
+        return parsed.dropDuplicates(keys)
+    same = lambda df: df["url"].eqNullSafe(differing["url"]) & df["fetched_at"].eqNullSafe(differing["fetched_at"])
+    compared = parse_pages(dedupe_pages(pages.join(differing, same(pages), "left_semi")), keep_bad_html, read_tabs)
+    return parsed.join(differing, same(parsed), "left_anti").dropDuplicates(keys).unionByName(compared)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a Python stage over a table scan at least one partition per core.
 

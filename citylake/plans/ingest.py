@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake import schemas
+from citylake.functions import text as tx
 from citylake.operators import api as A
 from citylake.operators import merge as M
 from citylake.operators import pages as P
@@ -91,6 +92,16 @@ def read_run(spark: SparkSession, run_dir: str) -> dict[str, DataFrame | None]:
     return out
 
 
+def report_tables(run: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cities, countries and attributes of a run as the city report reads them, with name
+    keys as ids. Countries without a continent are left out."""
+    cities = run["cities"].select(F.col("name_key").alias("id"), "name", "city_rank", tx.name_key("country").alias("id_country"))
+    countries = run["countries"].filter("continent != ''").select(F.col("name_key").alias("id"), "name", "continent")
+    attributes = run["city_attributes"].select(F.col("city_key").alias("id_city"), "tab", F.col("label_key").alias("attribute"),
+                                               F.col("value").alias("attribute_value"), "description")
+    return cities, countries, attributes
+
+
 def run_tables(loaded: DataFrame, country_lookup: DataFrame, city_lookup: DataFrame,
                current: dict[str, DataFrame | None], run_ts) -> dict[str, DataFrame]:
     """The twelve tables after merging one run of loaded pages."""
@@ -119,7 +130,7 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     Returns the written tables, read back from ``run_dir``.
     """
     parsed_path = f"{run_dir}/parsed"
-    P.parse_pages(P.dedupe_pages(pages), keep_bad_html=True).write.mode("errorifexists").parquet(parsed_path)
+    P.parse_distinct(pages, keep_bad_html=True).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     quarantine = (parsed.filter(F.col("outcome").isin("failed", "skipped"))

@@ -32,7 +32,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def parsed_pages(spark: SparkSession, tables_dir: str, read_tabs: bool = True) -> DataFrame:
     """Every distinct fetch of city_pages, parsed once."""
-    return P.parse_pages(P.dedupe_pages(_t(spark, tables_dir, "city_pages")), read_tabs=read_tabs)
+    return P.parse_distinct(_t(spark, tables_dir, "city_pages"), read_tabs=read_tabs)
 
 
 # ---- pages --------------------------------------------------------------------
@@ -49,7 +49,7 @@ def dedupe_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triage_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route each distinct fetch to 'failed' or 'parse' by its status."""
-    return P.triage_responses(P.dedupe_pages(_t(spark, tables_dir, "city_pages")))
+    return P.triage_responses(_t(spark, tables_dir, "city_pages"))
 
 
 def parse_city_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def parse_city_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failed and skipped fetches with the reason; their rows, html included, are
     written to a quarantine table for inspection and re-parsing."""
-    parsed = P.parse_pages(P.dedupe_pages(_t(spark, tables_dir, "city_pages")), keep_bad_html=True)
+    parsed = P.parse_distinct(_t(spark, tables_dir, "city_pages"), keep_bad_html=True)
     out = out_dir or new_run_dir(spark, "quarantine_pages")
     (parsed.filter(F.col("outcome").isin("failed", "skipped"))
      .select("url", "fetched_at", "status", "reason", F.col("bad_html").alias("html"))
@@ -211,13 +211,11 @@ def lookup_duplicates(spark, tables_dir):
 def validate_api_pages(spark, tables_dir, out_dir: str | None = None):
     """Shape check of every stored API response; invalid ones are quarantined."""
     api = _t(spark, tables_dir, "api_pages")
-    checked = A.validate_api_pages(api)
+    checked = A.validate_api_pages(api, keep_body=True)
     out = out_dir or new_run_dir(spark, "api_quarantine")
-    bad = checked.filter(~F.col("valid")).select("resource", "fetched_at", "problem").distinct()
-    (api.dropDuplicates(["resource", "fetched_at", "body"])
-        .join(bad, ["resource", "fetched_at"], "inner")
-        .write.mode("errorifexists").parquet(out))
-    return checked
+    (checked.filter(~F.col("valid")).select("resource", "fetched_at", "body", "problem")
+     .write.mode("errorifexists").parquet(out))
+    return checked.drop("body")
 
 
 # ---- report -----------------------------------------------------------------------
@@ -276,6 +274,11 @@ def city_report(spark, tables_dir, country: str | None = None, continent: str |
                          rank_from=rank_from, rank_to=rank_to, sorted_by=sorted_by, order=order, n=n)
 
 
+def top_european_cities(spark, tables_dir):
+    """The ten best-ranked cities of Europe."""
+    return city_report(spark, tables_dir, continent="Europe", n=10)
+
+
 def export_report_json(spark, tables_dir, out_dir: str | None = None, **report_args):
     """Write the report as JSON Lines and return (pos, line)."""
     lines = R.report_json_lines(city_report(spark, tables_dir, **report_args))
@@ -336,39 +339,39 @@ def unpivot_attributes(spark, tables_dir):
 def enrich_country(spark, tables_dir):
     """Country codes, population and currency for each loaded page."""
     countries, _ = _lookups(spark, tables_dir)
-    return A.enrich_country(M.loaded_pages(parsed_pages(spark, tables_dir)), countries)
+    return A.enrich_country(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries)
 
 
 def enrich_city(spark, tables_dir):
     """Airport code, coordinates, time zone and offset for each loaded page."""
     _, cities = _lookups(spark, tables_dir)
-    return A.enrich_city(M.loaded_pages(parsed_pages(spark, tables_dir)), cities)
+    return A.enrich_city(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), cities)
 
 
 def unmatched_lookups(spark, tables_dir):
     """Page city and country names the API lookups do not know."""
     countries, cities = _lookups(spark, tables_dir)
-    return A.unmatched_lookups(M.loaded_pages(parsed_pages(spark, tables_dir)), countries, cities)
+    return A.unmatched_lookups(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries, cities)
 
 
 def merge_continents(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Continents after merging the run."""
     cur = M.initial_continents(_t(spark, tables_dir, "stored_countries"))
-    return M.merge_continents(M.loaded_pages(parsed_pages(spark, tables_dir)), cur)
+    return M.merge_continents(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), cur)
 
 
 def merge_currencies(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Currencies after merging the run."""
     countries, _ = _lookups(spark, tables_dir)
     cur = M.initial_currencies(_t(spark, tables_dir, "stored_countries"))
-    return M.merge_currencies(M.loaded_pages(parsed_pages(spark, tables_dir)), countries, cur)
+    return M.merge_currencies(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries, cur)
 
 
 def merge_countries(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Countries after merging the run; the first sighting wins."""
     countries, _ = _lookups(spark, tables_dir)
     cur = M.initial_countries(_t(spark, tables_dir, "stored_countries"))
-    return M.merge_countries(M.loaded_pages(parsed_pages(spark, tables_dir)), countries, cur, run_ts)
+    return M.merge_countries(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries, cur, run_ts)
 
 
 CITY_COLUMNS = ["name_key", "name", "city_rank", "country", "iata_code", "latitude", "longitude",
@@ -379,7 +382,7 @@ def merge_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Cities after merging the run (stubs for related names not added)."""
     _, cities = _lookups(spark, tables_dir)
     cur = M.initial_cities(_t(spark, tables_dir, "stored_cities"), _t(spark, tables_dir, "stored_countries"))
-    return M.merge_cities(M.loaded_pages(parsed_pages(spark, tables_dir)), cities, cur, run_ts) \
+    return M.merge_cities(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), cities, cur, run_ts) \
         .select(*CITY_COLUMNS)
 
 
@@ -453,6 +456,15 @@ def ingest_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None
     return IN.ingest_cities(spark, tables_dir, run_ts, run_dir, previous_run).select(*CITY_COLUMNS)
 
 
+def load_and_report(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None = None,
+                    previous_run: str | None = None, **report_args):
+    """Load every fetched page, then rank the cities from the tables just loaded; takes
+    the filters and sort orders of ``city_report``."""
+    run_dir = run_dir or new_run_dir(spark, "load_and_report")
+    IN.ingest_cities(spark, tables_dir, run_ts, run_dir, previous_run)
+    return R.city_report(*IN.report_tables(IN.read_run(spark, run_dir)), **report_args)
+
+
 # ---- stored-table reports and checks -----------------------------------------------
 
 def check_constraints(spark, tables_dir):
@@ -485,7 +497,7 @@ def namesake_cities(spark, tables_dir):
 
 def crawl_freshness(spark, tables_dir):
     """Per url: last fetch, last loaded fetch and failures since."""
-    parsed = materialize(parsed_pages(spark, tables_dir).select("url", "fetched_at", "outcome"), "fetches")
+    parsed = materialize(parsed_pages(spark, tables_dir, read_tabs=False).select("url", "fetched_at", "outcome"), "fetches")
     return AN.crawl_freshness(parsed)
 
 
@@ -514,7 +526,7 @@ def related_city_components(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
 def listing_backlog(spark, tables_dir, base: str = LI.DEFAULT_BASE):
     """Candidate detail URLs that never produced a loaded page."""
     urls = LI.discover_city_urls(_tiles(spark, tables_dir), base, None)
-    parsed = parsed_pages(spark, tables_dir).select("url", "outcome")
+    parsed = parsed_pages(spark, tables_dir, read_tabs=False).select("url", "outcome")
     return AN.listing_backlog(urls, parsed)
 
 

@@ -13,9 +13,11 @@ ARCHIVE = T.StructType(schemas.CITY_PAGES.fields + [T.StructField("fetch_date",
 
 def append_archive(pages: DataFrame, path: str) -> None:
     """Append pages unchanged, partitioned by ``fetch_date`` (the date of
-    fetched_at). Appending the same rows again stores them twice."""
+    fetched_at). Appending the same rows again stores them twice. Rows are dealt by
+    date first, a date to a few tasks, so that a day has few files."""
     (pages.select("url", "status", "fetched_at", "html",
                   F.to_date("fetched_at").alias("fetch_date"))
+     .repartition("fetch_date", F.expr("pmod(xxhash64(url), 8)"))
      .write.mode("append").partitionBy("fetch_date").parquet(path))
 
 
