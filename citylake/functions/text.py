@@ -62,28 +62,33 @@ def name_key(c) -> Column:
     return fold_accents(F.lower(strip_outer(clean_spaces(c))))
 
 
-def text_key(c) -> Column:
-    """Folded text for sorting and comparing shown values: lower case, no accents."""
-    return fold_accents(F.lower(col(c)))
-
-
 def strip_label(c) -> Column:
     """Drop everything up to and including the first space (normally an emoji);
     a single word stays whole."""
     return F.element_at(F.split(clean_spaces(c), " ", 2), -1)
 
 
-def tab_name(c) -> Column:
-    """Menu text to the compact tab name: 'Pros and Cons' -> 'ProsAndCons'."""
-    return F.regexp_replace(F.initcap(strip_outer(col(c))), " ", "")
-
-
 def bar_fraction(c) -> Column:
     """'width:85%' -> 0.85; a missing style, empty width or other form -> NULL."""
-    n = F.regexp_extract(col(c), r"^width:([0-9]+(\.[0-9]+)?)%$", 1)
+    n = F.regexp_extract(col(c), r"^width:([0-9]+(\.[0-9]+)?)%\z", 1)
     return F.when(n != "", n.try_cast("double") / 100)
 
 
+def last_per_label(rows) -> Column:
+    """An array of structs without those whose ``label`` a later one repeats."""
+    rows = col(rows)
+    labels = F.transform(rows, lambda r: r["label"])
+    unrepeated = F.filter(rows, lambda r, i: ~F.array_contains(F.slice(labels, i + 2, F.size(labels)), r["label"]))
+    return F.when(F.size(F.array_distinct(labels)) < F.size(labels), unrepeated).otherwise(rows)
+
+
+def labelled_values(rows) -> Column:
+    """Label, shown text, bar fraction and link of each raw table row; the last of a repeated label stays."""
+    return last_per_label(F.transform(col(rows), lambda r: F.struct(
+        r["pos"].alias("pos"), strip_label(r["label"]).alias("label"), r["description"].alias("description"),
+        bar_fraction(r["style"]).alias("value"), r["url"].alias("url"))))
+
+
 def city_url(base: str, href) -> Column:
     """Base URL followed by the link with outer white space removed; NULL without a link."""
     return F.concat(F.lit(base), strip_outer(href))

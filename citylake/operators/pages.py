@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake import schemas
+from citylake.functions import climate
+from citylake.functions import text as tx
 from citylake.session import ensure_package_on_executors, materialize
 
 
@@ -59,7 +61,7 @@ def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True)
     from citylake import schemas as sch
     from citylake.functions.city_page import read_city_page
 
-    out_schema = to_arrow_schema(sch.PARSED_PAGE_WITH_HTML if keep_bad_html else sch.PARSED_PAGE)
+    out_schema = to_arrow_schema(sch.RAW_PAGE_WITH_HTML if keep_bad_html else sch.RAW_PAGE)
     names = out_schema.names[3:]
     for batch in batches:
         statuses = batch.column("status").to_pylist()
@@ -96,12 +98,10 @@ def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool =
     ensure_package_on_executors(pages.sparkSession)
     src = pages.select(F.col("url"), F.col("fetched_at").cast("timestamp_ntz"),
                        F.col("status").cast("int"), F.col("html"))
-    if keep_bad_html:
-        return src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=True, read_tabs=read_tabs),
-                              schemas.PARSED_PAGE_WITH_HTML)
-    if not read_tabs:
-        return src.mapInArrow(functools.partial(_parse_batches, read_tabs=False), schemas.PARSED_PAGE)
-    return src.mapInArrow(_parse_batches, schemas.PARSED_PAGE)
+    raw = src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=keep_bad_html, read_tabs=read_tabs),
+                         schemas.RAW_PAGE_WITH_HTML if keep_bad_html else schemas.RAW_PAGE)
+    return raw.withColumns({"weather": climate.readings("weather"),
+                            **{c: tx.labelled_values(c) for c in ("scores", "guide", "cost_of_living")}})
 
 
 def parse_distinct(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool = True) -> DataFrame:
