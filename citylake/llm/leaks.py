@@ -2,7 +2,7 @@
 
 Every stretch of a document that is as long as an item gets a SimHash fingerprint of
 its word shingles, from running sums, and is looked up among the fingerprints of items
-of that length. The fingerprints are cut into one block more than the allowed number of
+of that length; a document with fewer words than an item is one stretch. The fingerprints are cut into one block more than the allowed number of
 differing bits, so any two within that radius agree in a whole block: looking up each
 block finds them all. What is found is compared exactly, by weighted Jaccard similarity
 of the shingles. Stretches without any shingle of the benchmark cannot be similar to an
@@ -105,6 +105,14 @@ class Benchmark:
             at = np.flatnonzero(table[runs[size] & np.uint64((1 << 22) - 1)])
             hits[size] = at[np.isin(runs[size][at], values)]
         best: dict[tuple, tuple] = {}
+
+        def compare(t: int, p: int, n: int, items: Items, i: int) -> None:
+            """Keep the stretch of ``n`` shingles from word ``p`` on if none before it is as similar to the item."""
+            common = sum((Counter(runs[items.size][p:p + n].tolist()) & items.counts[i]).values())
+            similarity = common / (n + items.length - items.size + 1 - common)
+            if similarity >= threshold and similarity > best.get((t, items.ids[i]), (0,))[0]:
+                best[t, items.ids[i]] = (similarity, p - int(words.offsets[t]), n + items.size - 1)
+
         for items in self.items:
             at = hits[items.size]
             if not len(at):
@@ -124,12 +132,17 @@ class Benchmark:
                 near = near.reshape(-1, span)
                 which, item = items.near(_fingerprints(sums[near[:, -1] + 1] - sums[near[:, 0]]))
                 for w, i in zip(which.tolist(), item.tolist()):
-                    p = int(first[w])
-                    common = sum((Counter(runs[items.size][p:p + span].tolist()) & items.counts[i]).values())
-                    similarity = common / (2 * span - common)
-                    t = int(text[a + w])
-                    if similarity >= threshold and similarity > best.get((t, items.ids[i]), (0,))[0]:
-                        best[t, items.ids[i]] = (similarity, p - int(words.offsets[t]), items.length)
+                    compare(int(text[a + w]), int(first[w]), span, items, i)
+            # Texts with fewer words than the item count as a whole.
+            start, count = words.offsets[:-1], np.diff(words.offsets) - items.size + 1
+            enough = np.searchsorted(at, start + count) - np.searchsorted(at, start) >= threshold * span - 1e-9
+            short = np.flatnonzero(enough & (count > 0) & (count < span))
+            for a in range(0, len(short), 4096):
+                whole = short[a:a + 4096]
+                votes = [_bits(runs[items.size][p:p + n]).sum(0) for p, n in zip(start[whole], count[whole])]
+                which, item = items.near(_fingerprints(np.array(votes)))
+                for t, i in zip(whole[which].tolist(), item.tolist()):
+                    compare(t, int(start[t]), int(count[t]), items, i)
         for (t, item), found in best.items():
             yield t, item, *found
 
@@ -146,7 +159,8 @@ def _indexes(benchmark: DataFrame, size: int) -> Iterator[Benchmark]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """``doc_id``, ``item_id``, ``similarity``, ``first_word`` and ``n_words`` for every
     document and item of which it has a stretch at least ``threshold`` similar; the most
-    similar stretch counts, the first of equals.
+    similar stretch counts, the first of equals. Stretches are as long as the item, or the
+    whole document if that has fewer words.
 
     Words are runs of letters and digits in lower case. Items with fewer than ``size``
     words must occur word for word; null texts and texts without words match nothing.
