@@ -517,3 +517,18 @@ def merge_reviews(current: DataFrame, appended: DataFrame, run_ts) -> DataFrame:
     """The reviews table after the run: current rows plus the appended ones."""
     new = appended.select("city_key", "description", "published_date", _ts(run_ts).alias("created_on"))
     return current.select("city_key", "description", "published_date", "created_on").unionByName(new)
+
+
+def merge_reviews_of_runs(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """The reviews table after several runs, as if one run had brought all their pages.
+
+    ``stored``: the reviews from before the first run; ``pages``: the loaded pages of
+    all runs (city_key, url, fetched_at, reviews) with the number of their run
+    (``batch``) and its time (``created_on``). Of a fetch in several runs the first counts.
+    """
+    keys = ["url", "fetched_at"]
+    first = pages.groupBy(*keys).agg(F.min("batch").alias("batch"), F.min_by("created_on", "batch").alias("created_on"))
+    once = pages.drop("created_on").join(first.select(*keys, "batch"), [*keys, "batch"], "left_semi")
+    new = append_new_reviews(once, stored).join(first.drop("batch"), keys)
+    columns = ["city_key", "description", "published_date", "created_on"]
+    return stored.select(*columns).unionByName(new.select(*columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,9 +10,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from citylake.operators import pages as P
+from citylake.plans import ingest as IN
 from citylake.plans import jobs
 from citylake.streaming import ingest as SI
 from conftest import data_dir, rows_of
+from pages_fixture import variant
+from tables_fixture import ts, write_tables
 
 RUN_TS = "2026-07-01 00:00:00"
 PARTS = 4
@@ -59,6 +63,33 @@ def test_stream_ingest_equals_the_batch_load(spark):
     assert rows_of(streamed) == rows_of(batch)
 
 
+def test_stream_ingest_keeps_reviews_of_late_pages(spark):
+    """Pages of one city (made up) arrive newest first, one of them twice."""
+    page = lambda day, *dates: ("https://atlas.example/alba", 200, ts(day), variant(
+        '<meta itemprop="datePublished" content="2021-03-04"><div class="review-text">Quiet &amp; calm</div>',
+        '</div><div class="review" itemprop="review">'.join(
+            f'<meta itemprop="datePublished" content="{d}"><div class="review-text">{day}: {d}</div>' for d in dates)))
+    pages = [page(9, "2021-05-01", "2021-03-01"), page(3, "2021-02-01", "2021-04-01"), page(5, "2021-04-01", "2021-04-15"),
+             page(3, "2021-02-01", "2021-04-01")]
+    tables = write_tables(spark, {"city_pages": pages, "stored_reviews": [(1, "old", dt.date(2021, 2, 1), ts(1))],
+                                  "stored_cities": [(1, "Alba", 1, *[None] * 7, ts(1), None)]})
+    base = tempfile.mkdtemp(prefix="citylake-late-")
+    os.mkdir(f"{base}/source")
+    for i, row in enumerate(pages):
+        part = write_tables(spark, {"city_pages": [row]})
+        spark.read.parquet(f"{part}/city_pages.parquet").coalesce(1).write.mode("append").parquet(f"{base}/source")
+        SI.stream_ingest(spark, f"{base}/source", tables, f"{base}/state", f"{base}/checkpoint",
+                         f"2026-07-0{i + 1} 00:00:00").awaitTermination()
+    assert SI.committed(spark, f"{base}/state").count() == len(pages)
+    streamed = SI.latest_tables(spark, f"{base}/state")["reviews"]
+    IN.ingest_cities(spark, tables, RUN_TS, f"{base}/run")
+    batch = IN.read_run(spark, f"{base}/run")["reviews"]
+    columns = ["city_key", "description", "published_date"]
+    assert rows_of(streamed.select(*columns)) == rows_of(batch.select(*columns))
+    assert {r.description: r.created_on.day for r in streamed.collect()} == {
+        "old": 1, "9: 2021-05-01": 1, "3: 2021-04-01": 2, "5: 2021-04-15": 3}
+
+
 def test_stream_new_reviews_equals_the_batch_rule(spark):
     tables = data_dir("sf0.01")
 
