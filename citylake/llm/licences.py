@@ -37,8 +37,31 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("all rights reserved", "All rights reserved"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    # Licences and versions that differ in a word or two each have their own notice, so that none is taken for another.
+    *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} {rest}")
+      for name, kind, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+                                  ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+      for rest in (f"Public License as published by the Free Software Foundation, either version {version} of the License, "
+                   "or (at your option) any later version",
+                   f"Public License as published by the Free Software Foundation, version {version} of the License",
+                   f"Public License version {version} as published by the Free Software Foundation")),
+    *((f"EPL-{version}.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                           f"License {v}{version}.0") for version in "12" for v in ("", "v", "v. ")),
+    *((f"CC-{short}-{version}", f"Licensed under a Creative Commons {terms} {version} {scope} License")
+      for short, terms in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                           ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))),
 )
 
+# Words that are frequent in any text say little about where a notice is.
+FREQUENT = ("a above all and any are as at by can for free in is it made may of on or public that the this to under use which with work "
+            "you your")
+
 
 def rising(values: list[int]) -> list[int]:
     """The places of a longest increasing subsequence, by piles of patience sorting."""
@@ -86,19 +109,38 @@ class Notices:
         self.templates = [(name, Words([text]).hashes) for name, text in notices]
         self.templates = [(name, words) for name, words in self.templates if len(words)]
         self.known = np.unique(np.concatenate([w for _, w in self.templates] or [np.zeros(0, np.uint64)]))
+        self.frequent = Words([FREQUENT]).hashes
+
+    def _starts(self, words: np.ndarray, template: np.ndarray, coverage: float) -> np.ndarray:
+        """Where a notice can begin: ``words`` are places in ``known``, or its length for others."""
+        reach, need = 2 * len(template), int(np.ceil(coverage * len(template) - 1e-9))
+        # Only so many words may lack, so most of the telling ones must lie close together.
+        telling = template[~np.isin(template, self.frequent)]
+        least = len(telling) - (len(template) - need)
+        if least <= 0:
+            telling, least = template, max(1, need)
+        at = np.flatnonzero(np.append(np.isin(self.known, telling), False)[words])
+        first = at[:max(0, len(at) - least + 1)]
+        dense = first[at[least - 1:] - first < reach]
+        if not len(dense):
+            return dense
+        own = np.append(np.isin(self.known, template), False)[words]
+        start = np.unique(np.maximum(dense[:, None] - np.arange(reach), 0))
+        sums = np.concatenate(([0], np.cumsum(own)))
+        telling_before = np.searchsorted(at, start)
+        last = np.append(at, np.full(least, len(words) + reach))[telling_before + least - 1]
+        return start[own[start] & (last < start + reach) & (sums[np.minimum(start + reach, len(words))] - sums[start] >= need)]
 
     def find(self, texts: list[str], coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
         """(text, name, coverage, first word, words) of every notice; where several templates
         fit the same words, only the one that explains most of them."""
         words = Words(texts)
-        known = np.flatnonzero(np.isin(words.hashes, self.known))
+        known = np.searchsorted(self.known, words.hashes)
+        known[np.append(self.known, np.uint64(0))[known] != words.hashes] = len(self.known)
         found = []
         for name, template in self.templates:
-            at = known[np.isin(words.hashes[known], template)]
             reach = 2 * len(template)
-            # Enough of the template's words must lie close together.
-            enough = np.searchsorted(at, at + reach) - np.arange(len(at)) >= coverage * len(template)
-            for start in at[enough].tolist():
+            for start in self._starts(known, template, coverage).tolist():
                 text = int(np.searchsorted(words.offsets, start, side="right")) - 1
                 stop = min(start + reach + len(template), int(words.offsets[text + 1]))
                 pairs = align(words.hashes[start:stop].tolist(), template.tolist())

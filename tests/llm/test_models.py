@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from citylake.llm import queries
 from citylake.llm.language import fit_languages, predict_languages
-from citylake.llm.licences import align, find_licences, rising
+from citylake.llm.licences import NOTICES, Notices, align, find_licences, rising
 from citylake.llm.quality import fit_quality, score_quality
 from citylake.llm.repeats import whole_characters
 from citylake.llm.toxicity import ToxicGrammar, fit_toxicity, score_toxicity
@@ -73,6 +73,37 @@ def test_licence_notices(spark):
     assert rising([3, 1, 4, 1, 5, 2, 6]) in ([1, 2, 4, 6], [0, 2, 4, 6]) and align([1, 9, 2, 3, 3], [1, 2, 3, 8, 3]) == [(0, 0), (2, 1), (3, 2), (4, 4)]
 
 
+FSF = ("This {what} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as "
+       "published by the Free Software Foundation{comma} either version {version} of the License, or (at your option) any later version.")
+CC = "This work is licensed under a Creative Commons {} License. To view a copy of this license, visit the address below."
+
+
+@pytest.mark.parametrize("name, text", [
+    ("GPL-3.0", FSF.format(what="program", mark=":", kind="General", comma=",", version=3)),
+    ("GPL-2.0", FSF.format(what="program", mark=";", kind="General", comma=";", version=2)),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.1", FSF.format(what="library", mark=";", kind="Lesser General", comma=";", version="2.1")),
+    ("LGPL-3.0", FSF.format(what="program", mark=":", kind="Lesser General", comma=",", version=3)),
+    ("AGPL-3.0", FSF.format(what="program", mark=":", kind="Affero General", comma=",", version=3)),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+            "that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("EPL-2.0", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+                "which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("EPL-1.0", "All the best. This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+                "which accompanies this distribution"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use it"),
+    ("CC-BY-4.0", CC.format("Attribution 4.0 International")),
+    ("CC-BY-SA-4.0", CC.format("Attribution-ShareAlike 4.0 International")),
+    ("CC-BY-NC-ND-4.0", CC.format("Attribution-NonCommercial-NoDerivatives 4.0 International")),
+    ("CC-BY-SA-3.0", CC.format("Attribution-ShareAlike 3.0 Unported")),
+    ("CC0-1.0", "To the extent possible under law, Ada has waived all copyright and related or neighboring rights to Alba."),
+])
+def test_standard_notices(name, text):
+    found = list(Notices(NOTICES).find(["before it", f"Some words first. {text} And more of them."], 0.8))
+    assert [(t, licence) for t, licence, *_ in found] == [(1, name)]
+
+
 def test_cut_characters(spark):
     row = spark.createDataFrame([(bytearray(b"a\xc3\xa9\xa9b\xe2\x82 \xf0\x9f\x99\x82\xc3"),)], "b binary").select(whole_characters("b")).first()
     assert row[0] == "aéb 🙂"
