@@ -13,13 +13,17 @@ never bring all text or one group of copies together:
 3. The excerpts that share anchors are put in suffix order; equal strings are then
    neighbours with a long enough common prefix, and the smallest ``doc_id`` among
    them owns the string. All other documents lose it.
+
+Where a passage stands in very many documents, the strings across its edges share an
+anchor but differ. Strings of such a crowded anchor are sent one by one and meet by
+their own hash instead, so they spread over all groups.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +39,8 @@ ANCHOR_BYTES = 16
 BUCKET_BYTES = 8 << 20
 _BLOCK_BYTES = 1 << 17
 _SORT_BYTES = 1 << 20
+CROWD = 1 << 15  # excerpts of one anchor that are still sorted together
+_CROWDED = 1 << 30
 _NO_ID = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
 _SHARES = "bucket long, source int, share binary"
@@ -66,6 +72,14 @@ def _spans_hash(sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, size:
     return mix((sums[start + size] - sums[start]) * inverse[start] + size.astype(np.uint64))
 
 
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_spans_hash` needs of the bytes."""
+    up, down = _power_tables(1 << len(data).bit_length())
+    values = data + np.uint64(1)
+    values *= up[:len(data)]
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(values))), down
+
+
 def find_excerpts(data: np.ndarray, ends: np.ndarray, length: int) -> Excerpts:
     """The excerpts of texts that lie one after the other in ``data``; ``ends``: where each ends."""
     n = len(data)
@@ -93,11 +107,7 @@ def find_excerpts(data: np.ndarray, ends: np.ndarray, length: int) -> Excerpts:
     first = np.flatnonzero(inside & np.concatenate(([True], (anchor[1:] != anchor[:-1]) | ~inside[:-1])))
     after = np.concatenate(([0], np.cumsum(inside)))
     count = np.diff(np.append(after[first], after[-1]))
-    up, down = _power_tables(1 << n.bit_length())
-    values = data + np.uint64(1)
-    values *= up[:n]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
-    return Excerpts(first, count, mix(grams[anchor[first]]), _spans_hash(sums, down, first, count + length - 1), text[first])
+    return Excerpts(first, count, mix(grams[anchor[first]]), _spans_hash(*_running_sums(data), first, count + length - 1), text[first])
 
 
 class _Bucket:
@@ -125,6 +135,29 @@ class _Bucket:
     def all(self, name: str) -> np.ndarray:
         return np.concatenate([getattr(e, name) for *_, e in self.parts] or [np.zeros(0, np.int64)])
 
+    def shared(self, replies: pa.Table, shares: int) -> tuple[np.ndarray, Excerpts]:
+        """The excerpts with shared anchors, and the block of each. Strings of crowded
+        anchors are excerpts of their own, with their hash as anchor."""
+        source, anchor = replies.column("source").to_numpy(), self.all("anchor")
+        shared = _is_shared(anchor, replies.filter(pa.array(source < _CROWDED)), shares)
+        crowded = np.zeros(len(anchor), bool)
+        if (source >= _CROWDED).any():
+            crowded = _is_shared(anchor, replies.filter(pa.array(source >= _CROWDED)), shares)
+        found, before = [], 0
+        for _, _, data, e in self.parts:
+            rows = np.flatnonzero(shared[before:before + len(e.start)])
+            alone = crowded[before:before + len(e.start)][rows]
+            before += len(e.start)
+            times = np.where(alone, e.count[rows], 1)
+            which, alone = np.repeat(rows, times), np.repeat(alone, times)
+            start = e.start[which] + np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times)
+            own = Excerpts(start, np.where(alone, 1, e.count[which]), e.anchor[which], e.content[which], e.text[which])
+            if alone.any():
+                own.content[alone] = own.anchor[alone] = _spans_hash(*_running_sums(data), start[alone], np.full(alone.sum(), self.length))
+            found.append(own)
+        return (np.repeat(np.arange(len(found)), [len(e.start) for e in found]),
+                Excerpts(*(np.concatenate([getattr(e, f.name) for e in found]) for f in fields(Excerpts))))
+
 
 def _share(anchor: np.ndarray, shares: int) -> np.ndarray:
     return ((anchor & _LOW) % np.uint64(shares)).astype(np.int64)
@@ -154,40 +187,52 @@ def _rows(rows, names=("bucket", "source", "share")) -> pa.Table:
 
 
 def _anchors(length: int, shares: int):
-    """Each bucket's different anchors, packed by share, with a mark on those of several documents."""
+    """Each bucket's different anchors, packed by share. A byte tells about how many different
+    excerpts each has, as a power of two; its highest bit marks those of several documents."""
 
     def run(table: pa.Table) -> pa.Table:
         bucket = _Bucket(table.combine_chunks(), length)
-        anchor, ids = bucket.all("anchor"), bucket.ids[bucket.all("text")]
-        order = np.lexsort((ids, anchor))
-        anchor, ids = anchor[order], ids[order]
-        first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1]))) if len(anchor) else order[:0]
-        last = np.append(first[1:], len(anchor)) - 1
-        several = (ids[first] != ids[last]).astype(np.uint8) if len(anchor) else ids
+        anchor, content, ids = bucket.all("anchor"), bucket.all("content"), bucket.ids[bucket.all("text")]
+        if not len(anchor):
+            return _rows([])
+        order = np.lexsort((content, anchor))
+        anchor, content, ids = anchor[order], content[order], ids[order]
+        new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+        first = np.flatnonzero(new)
+        different = np.add.reduceat((new | np.concatenate(([True], content[1:] != content[:-1]))).astype(np.int64), first)
+        several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+        about = np.log2(different).astype(np.uint8) | several.astype(np.uint8) << np.uint8(7)
         anchor = anchor[first]
         return _rows(_dealt(table.column("bucket")[0].as_py(), _share(anchor, shares),
-                            anchor=(anchor >> np.uint64(32)).astype(np.uint32), several=several))
+                            anchor=(anchor >> np.uint64(32)).astype(np.uint32), about=about))
 
     return run
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Tell every bucket which of its anchors occur in several documents."""
-    share = table.column("bucket")[0].as_py()
-    sources = table.column("source").to_pylist()
-    parts = [_unpacked(s, np.uint32, np.uint8)[0] for s in table.column("share").to_pylist()]
-    anchor = np.concatenate([p[0] for p in parts])
-    values, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
-    shared = times > 1
-    shared[which[np.concatenate([p[1] for p in parts]) > 0]] = True
-    cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
-    return _rows((source, share, p[0][shared[which[a:b]]].tobytes())
-                 for source, p, a, b in zip(sources, parts, cuts, cuts[1:]) if shared[which[a:b]].any())
+def _shared_anchors(crowd: int):
+    """Tell every bucket which of its anchors occur in several documents, and which of
+    those have more than about ``crowd`` excerpts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        share = table.column("bucket")[0].as_py()
+        sources = table.column("source").to_pylist()
+        parts = [_unpacked(s, np.uint32, np.uint8)[0] for s in table.column("share").to_pylist()]
+        anchor, about = (np.concatenate([p[k] for p in parts]) for k in range(2))
+        values, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
+        shared = times > 1
+        shared[which[about >= 128]] = True
+        crowded = shared & (np.bincount(which, np.exp2(about & 127)) > crowd)
+        cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
+        return _rows((source, share + mark, p[0][chosen[which[a:b]]].tobytes())
+                     for mark, chosen in ((0, shared), (_CROWDED, crowded)) if chosen.any()
+                     for source, p, a, b in zip(sources, parts, cuts, cuts[1:]) if chosen[which[a:b]].any())
+
+    return run
 
 
 def _is_shared(anchor: np.ndarray, replies: pa.Table, shares: int) -> np.ndarray:
     """Which anchors a bucket was told to be shared."""
-    known = [np.frombuffer(s, np.uint32).astype(np.uint64) | np.uint64(k << 32)
+    known = [np.frombuffer(s, np.uint32).astype(np.uint64) | np.uint64(k % _CROWDED << 32)
              for k, s in zip(replies.column("source").to_pylist(), replies.column("share").to_pylist())]
     known = np.sort(np.concatenate([*known, np.full(1, np.iinfo(np.uint64).max)]))
     own = anchor >> np.uint64(32) | _share(anchor, shares).astype(np.uint64) << np.uint64(32)
@@ -207,17 +252,13 @@ def _excerpts(length: int, shares: int):
         if not table.num_rows or not replies.num_rows:
             return _rows([])
         bucket, out = _Bucket(table.combine_chunks(), length), []
-        shared, ends = _is_shared(bucket.all("anchor"), replies, shares), np.cumsum([len(e.anchor) for *_, e in bucket.parts])
-        chosen = [np.flatnonzero(s) for s in np.split(shared, ends[:-1])]
-        part = np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])
-        place = np.concatenate(chosen)
-        pick = lambda name: np.concatenate([getattr(e, name)[c] for (*_, e), c in zip(bucket.parts, chosen)])
-        ids, content, anchor, start, count = bucket.ids[pick("text")], pick("content"), pick("anchor"), pick("start"), pick("count")
+        part, e = bucket.shared(replies, shares)
+        ids, content, anchor, start, count = bucket.ids[e.text], e.content, e.anchor, e.start, e.count
         keep = _first_of_each(content, ids)
         share = _share(anchor[keep], shares)
         keep = keep[np.argsort(share, kind="stable")]
         share = _share(anchor[keep], shares)
-        cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1)) if len(place) else []
+        cuts = np.flatnonzero(np.diff(share, prepend=-1, append=-1)) if len(keep) else []
         key = table.column("bucket")[0].as_py()
         for a, b in zip(cuts, cuts[1:]):
             rows = keep[a:b]
@@ -267,16 +308,20 @@ def _owned_strings(length: int):
         data = np.frombuffer(b"".join(p[1] for p in parts), np.uint8)
         sizes = count + length - 1
         starts = np.cumsum(sizes) - sizes
-        # Anchors are independent of each other, so a share is sorted in bounded parts.
-        pieces = -(-len(data) // _SORT_BYTES)
-        piece = ((anchor >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)).astype(np.int64)
+        # Of equal excerpts only the first document's can own strings. Anchors are independent
+        # of each other, so a share is sorted in bounded parts.
+        least = _first_of_each(content, ids)
+        pieces = -(-int(sizes[least].sum()) // _SORT_BYTES)
+        piece = ((anchor[least] >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)).astype(np.int64)
         mask = np.zeros(len(ids), np.uint64)
         for k in range(pieces):
-            rows = np.flatnonzero(piece == k)
+            rows = least[piece == k]
             if len(rows):
                 size = sizes[rows]
                 at = np.repeat(starts[rows] - (np.cumsum(size) - size), size) + np.arange(size.sum())
                 mask[rows] = owners(data[at], count[rows], ids[rows], length)
+        first = least[np.searchsorted(content[least], content)]
+        mask = np.where(ids == ids[first], mask[first], np.uint64(0))
         out = []
         for k, key in enumerate(table.column("source").to_pylist()):
             rows = np.flatnonzero((source == k) & (mask > 0))
@@ -297,32 +342,29 @@ def _kept(length: int, shares: int):
         owned = [np.frombuffer(s, np.uint64).reshape(2, -1) for s in replies.filter(pa.array(source < 0)).column("share").to_pylist()]
         owned = np.concatenate(owned or [np.zeros((2, 0), np.uint64)], axis=1)
         owned = owned[:, np.argsort(owned[0])]
-        shared = _is_shared(bucket.all("anchor"), told, shares)
-        rows = np.flatnonzero(shared)
-        content, ids = bucket.all("content")[rows], bucket.ids[bucket.all("text")[rows]]
+        part, e = bucket.shared(told, shares)
+        content, ids = e.content, bucket.ids[e.text]
         least = _first_of_each(content, ids)
-        strings = np.zeros(len(shared), np.uint64)  # each excerpt's own strings, as bits
-        if owned.shape[1] and len(rows):
+        strings = np.zeros(len(ids), np.uint64)  # each excerpt's own strings, as bits
+        if owned.shape[1] and len(ids):
             at = np.minimum(np.searchsorted(owned[0], content[least]), owned.shape[1] - 1)
             found = np.where(owned[0][at] == content[least], owned[1][at], np.uint64(0))
             first = np.searchsorted(content[least], content)
-            strings[rows] = np.where(ids == ids[least][first], found[first], np.uint64(0))
-        out, before = [], 0
-        for first, last, data, e in bucket.parts:
-            repeated, mask = shared[before:before + len(e.start)], strings[before:before + len(e.start)]
-            before += len(e.start)
-            rows = np.flatnonzero(repeated)
+            strings = np.where(ids == ids[least][first], found[first], np.uint64(0))
+        out = []
+        for k, (first, last, data, _) in enumerate(bucket.parts):
+            rows = np.arange(*np.searchsorted(part, (k, k + 1)))
             which = np.repeat(rows, e.count[rows])
             within = np.arange(len(which)) - np.repeat(np.cumsum(e.count[rows]) - e.count[rows], e.count[rows])
-            gone = (mask[which] >> within.astype(np.uint64)) & np.uint64(1) == 0
+            gone = (strings[which] >> within.astype(np.uint64)) & np.uint64(1) == 0
             at = e.start[which][gone] + within[gone]
             cover = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + length, minlength=len(data) + 1)
-            keep = np.cumsum(cover[:-1]) == 0
+            uncovered = np.cumsum(cover[:-1]) == 0
             a = 0
             for text in bucket.texts[first:last]:
-                part = keep[a:a + len(text)]
-                out.append((len(text), int(len(part) - part.sum()),
-                            int((~part[1:] & part[:-1]).sum() + (len(part) > 0 and not part[0])), data[a:a + len(text)][part].tobytes()))
+                keep = uncovered[a:a + len(text)]
+                out.append((len(text), int(len(keep) - keep.sum()),
+                            int((~keep[1:] & keep[:-1]).sum() + (len(keep) > 0 and not keep[0])), data[a:a + len(text)][keep].tobytes()))
                 a += len(text)
         columns = list(zip(*out))
         return pa.table([table.column("rest"), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
@@ -363,7 +405,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                        F.expr(f"pmod(xxhash64(doc_id, text), {buckets}L)").alias("bucket"))
     by_bucket = lambda: rows.groupBy("bucket")
     anchors = by_bucket().applyInArrow(_anchors(length, shares), _SHARES)
-    told = anchors.groupBy("bucket").applyInArrow(_shared_anchors, _SHARES)
+    told = anchors.groupBy("bucket").applyInArrow(_shared_anchors(CROWD), _SHARES)
     excerpts = by_bucket().cogroup(told.groupBy("bucket")).applyInArrow(_excerpts(length, shares), _SHARES)
     owned = excerpts.groupBy("bucket").applyInArrow(_owned_strings(length), _SHARES)
     schema = f"rest {rows.schema['rest'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from citylake.llm import repeats
 from citylake.llm.repeats import remove_repeats
 from citylake.llm.suffixes import common_prefixes, leading_words, suffix_order
 
@@ -39,9 +42,10 @@ def made_up_rows(seed, n=150):
     return rows + rows[:20] + [(900 + i, rows[30][1]) for i in range(40)]
 
 
-@pytest.mark.parametrize("length", [50, 33])
-def test_same_bytes_as_the_rule(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, crowd", [(50, 1 << 15), (33, 1 << 15), (50, 8), (33, 1)])
+def test_same_bytes_as_the_rule(spark, monkeypatch, length, crowd):
     monkeypatch.setattr("citylake.llm.repeats.BUCKET_BYTES", 9000)
+    monkeypatch.setattr("citylake.llm.repeats.CROWD", crowd)
     rows = made_up_rows(length)
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, n_spans int")
     got = sorted((10**18 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
@@ -49,6 +53,18 @@ def test_same_bytes_as_the_rule(spark, monkeypatch, length):
     assert got == sorted(expected(rows, length))
 
 
+def test_a_passage_in_many_documents_spreads_over_the_shares():
+    """Made-up documents: one passage with different text around it."""
+    rng, shares = random.Random(3), 16
+    other = lambda: "".join(rng.choices("abcdefghij ", k=60))
+    texts = [other() + "the same short passage stands in all of these documents" + other() for _ in range(2000)]
+    bucket = pa.table({"bucket": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
+    by_share = lambda t: [t.filter(pc.equal(t["bucket"], k)) for k in pc.unique(t["bucket"]).to_pylist()]
+    told = pa.concat_tables([repeats._shared_anchors(100)(t) for t in by_share(repeats._anchors(50, shares)(bucket))])
+    sizes = [sum(map(len, t["share"].to_pylist())) for t in by_share(repeats._excerpts(50, shares)(bucket, told))]
+    assert len(sizes) == shares and max(sizes) < 2 * sum(sizes) / shares
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
