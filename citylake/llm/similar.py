@@ -34,7 +34,7 @@ BLOCK_DOCS = 1000
 BLOCK_BYTES = 16 << 20
 
 
-def runs_for(recall: float, threshold: float, depth: int = 3) -> int:
+def runs_for(recall: float, threshold: float, depth: int = LEVELS) -> int:
     """How many runs find a pair at the threshold with probability ``recall`` where
     buckets had to be split down to ``depth`` sampled shingles."""
     return math.ceil(math.log(1 - recall) / math.log(1 - threshold ** depth))

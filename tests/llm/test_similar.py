@@ -6,7 +6,7 @@ import re
 import pytest
 
 from citylake.llm.components import connected
-from citylake.llm.similar import join_similar, keep_one_of_each
+from citylake.llm.similar import LEVELS, join_similar, keep_one_of_each, runs_for
 
 
 def sets_of(rows, size=5):
@@ -69,3 +69,8 @@ def test_one_document_of_each_class_stays(spark):
 def test_long_chains_are_one_component(spark):
     edges = spark.range(200).selectExpr("id * 7 % 201 a", "(id + 1) * 7 % 201 b")
     assert {r.root for r in connected(edges).collect()} == {0}
+
+
+def test_runs_reach_the_recall_in_buckets_split_at_every_level():
+    missed = (1 - 0.8 ** LEVELS) ** runs_for(0.999, 0.8)
+    assert missed <= 0.001
