@@ -130,8 +130,8 @@ def fit_languages(docs: DataFrame, sample_rows: int = 20_000) -> LanguageModel |
     # Rare languages are sampled as densely as leaves every language an equal part.
     part = sample_rows / len(names)
     share = F.create_map(*(F.lit(x) for k, n in languages.items() for x in (k, min(1.0, part / n) * 1e6)))
-    chosen = (docs.select("lang", "text").filter("lang is not null")
-              .filter(F.expr("pmod(xxhash64(text, 5), 1000000)") < share[F.col("lang")]))
+    chosen = (docs.filter("lang is not null")
+              .filter(F.expr("pmod(xxhash64(doc_id, text, 5), 1000000)") < share[F.col("lang")]).select("lang", "text"))
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}

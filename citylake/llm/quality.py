@@ -183,7 +183,7 @@ def fit_quality(docs: DataFrame, sample_rows: int = 20_000) -> np.ndarray:
                     [pa.array([r[0].astype(np.int16).tobytes() for r in rows]), pa.array([r[1].astype(np.float32).tobytes() for r in rows]),
                      pa.array(good[pattern])], ["at", "value", "good"])
 
-    chosen = docs.select("text").filter(F.expr(f"pmod(xxhash64(text, 7), 1000000) < {share * 1e6}"))
+    chosen = docs.filter(F.expr(f"pmod(xxhash64(doc_id, text, 7), 1000000) < {share * 1e6}")).select("text")
     rows = chosen.mapInArrow(sampled, "at binary, value binary, good double").toPandas()
     if not len(rows):
         return np.zeros(BUCKETS + 1)

@@ -53,6 +53,16 @@ def test_quality(spark, tables):
     assert share(found.filter("label = 0"), "not kept") > 0.9
 
 
+def test_copies_are_sampled_one_by_one(spark, monkeypatch):
+    text = "The river runs past the old town, and people walk along it in the evening. " * 5
+    docs = spark.range(4000).selectExpr("id doc_id", f"'{text}' text", "'en' lang")
+    sizes = []
+    monkeypatch.setattr("citylake.llm.quality.fit_scorer", lambda rows, good: sizes.append(len(rows)))
+    fit_quality(docs, sample_rows=400)
+    assert len(sizes) == 1 and 300 < sizes[0] < 500
+    assert predict_languages(docs.limit(1), fit_languages(docs, sample_rows=400)).first().lang_pred == "en"
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string").selectExpr("*", "'en' lang", "1 score", "2 quality")
     none, labels = docs.limit(0), spark.createDataFrame([(1, 1), (1, 0), (2, None)], "doc_id long, toxic int")
