@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import bpe, chat, language, leaks, licences, neighbours, quality, repeats, similar, toxicity
+from citylake.llm import (bpe, chat, divergence, language, leaks, licences, neighbours, quality, repeats, simhash,
+                          similar, toxicity)
 from citylake.session import materialize
 
 
@@ -90,3 +91,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = quality.score_quality(docs, quality.fit_quality(docs))
     return scored.select(F.col("doc_id").cast("long").alias("doc_id"), "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their use of terms."""
+    return divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near-duplicates it is in."""
+    return simhash.group_by_fingerprint(table(spark, tables_dir, "documents"))
