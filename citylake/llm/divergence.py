@@ -27,33 +27,32 @@ from citylake.session import ensure_package_on_executors, materialize
 # Terms are runs of ASCII letters and of characters beyond ASCII.
 TERM_BYTES = byte_table(lambda c: 97 <= c <= 122 or c >= 128)
 BLOCK_TERMS = 1_000_000
-# Cells of the table of terms and sources, or of sources and sources, that a task holds.
-CELLS = 4_000_000
+# Cells of a table of terms and sources, or of sources and sources, that are compared together.
+CELLS = 100_000
 # Shares are in parts of a billion, taken in two steps so that no product leaves 64 bits.
 STEPS = (31_250, 32_000)
+RUN = pa.struct([("lang", pa.string()), ("source", pa.string()), ("terms", pa.binary()), ("counts", pa.list_(pa.int64()))])
 
 
 def _runs(shards: int, limit: int):
     """Count the terms of each (lang, source), and in how many documents of each lang they
-    are (source null); a full block leaves as runs sorted by term, one for each shard."""
+    are (source null). A full block leaves as runs sorted by term, in one row for each shard."""
 
-    def spill(block: dict) -> Iterator[pa.RecordBatch]:
+    def spill(block: dict) -> pa.RecordBatch:
+        parts = []
         for (lang, source), counted in block.items():
-            if not counted:
-                continue
             terms = sorted(counted)
             shard = np.fromiter(map(crc32, terms), np.int64, len(terms)) % shards
             order = np.argsort(shard, kind="stable")
-            terms = [terms[i] for i in order]
+            terms, shard = [terms[i] for i in order], shard[order]
             counts = np.fromiter(map(counted.__getitem__, terms), np.int64, len(terms))
-            shard = shard[order]
-            cuts = np.concatenate(([0], np.flatnonzero(np.diff(shard)) + 1, [len(terms)]))
-            n = len(cuts) - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shard[cuts[:-1]]), pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()),
-                 pa.array([b" ".join(terms[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                 pa.ListArray.from_arrays(cuts.astype(np.int32), counts)],
-                ["shard", "lang", "source", "terms", "counts"])
+            cuts = np.concatenate((np.flatnonzero(np.diff(shard, prepend=-1)), [len(terms)]))
+            parts += [(shard[a], lang, source, b" ".join(terms[a:b]), counts[a:b]) for a, b in zip(cuts, cuts[1:])]
+        parts.sort(key=itemgetter(0))
+        shard, *fields = zip(*parts) if parts else [()] * (1 + RUN.num_fields)
+        cuts = np.concatenate((np.flatnonzero(np.diff(shard, prepend=-1)), [len(parts)])).astype(np.int32)
+        runs = pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in zip(fields, RUN)], fields=list(RUN))
+        return pa.RecordBatch.from_arrays([pa.array(np.array(shard, np.int64)[cuts[:-1]]), pa.ListArray.from_arrays(cuts, runs)], ["shard", "runs"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = defaultdict(Counter), 0
@@ -67,34 +66,33 @@ def _runs(shards: int, limit: int):
                 documents.update(seen)
                 held += len(counted) + len(documents)
                 if held >= limit:
-                    yield from spill(block)
+                    yield spill(block)
                     block, held = defaultdict(Counter), 0
-        yield from spill(block)
+        yield spill(block)
 
     return run
 
 
 def _merge(least_docs: int):
-    """Merge the runs of one shard and language; terms in fewer documents are left out."""
-
-    def merge(key, runs):
-        sources = runs.column("source").to_pylist()
-        entries = heapq.merge(*(zip(terms.as_py().split(), repeat(k), counts.values.to_pylist())
-                                for k, (terms, counts) in enumerate(zip(runs.column("terms"), runs.column("counts")))))
-        kept, names, counts, ends = [], [], [], [0]
-        for term, uses in groupby(entries, itemgetter(0)):
-            total: dict = {}
-            for _, k, n in uses:
-                total[sources[k]] = total.get(sources[k], 0) + n
-            if total.pop(None) >= least_docs:
-                kept.append(term.decode())
-                names += total.keys()
-                counts += total.values()
-                ends.append(len(names))
-        ends = np.array(ends, np.int32)
-        return pa.table({"lang": pa.array([key[0].as_py()] * len(kept), pa.string()), "term": pa.array(kept, pa.string()),
-                         "sources": pa.ListArray.from_arrays(ends, pa.array(names, pa.string())),
-                         "counts": pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))})
+    """Merge the runs of one shard; terms in fewer documents of their language are left out."""
+
+    def merge(rows):
+        by_lang = defaultdict(list)
+        for run in pa.chunked_array(c.flatten() for c in rows.column("runs").chunks).to_pylist():
+            by_lang[run["lang"]].append(run)
+        found = []
+        for lang, runs in by_lang.items():
+            entries = heapq.merge(*(zip(run["terms"].split(), repeat(k), run["counts"]) for k, run in enumerate(runs)))
+            for term, uses in groupby(entries, itemgetter(0)):
+                total: dict = {}
+                for _, k, n in uses:
+                    source = runs[k]["source"]
+                    total[source] = total.get(source, 0) + n
+                if total.pop(None) >= least_docs:
+                    found.append((lang, term.decode(), list(total), list(total.values())))
+        lang, term, sources, counts = zip(*found) if found else [()] * 4
+        return pa.table({"lang": pa.array(lang, pa.string()), "term": pa.array(term, pa.string()),
+                         "sources": pa.array(sources, pa.list_(pa.string())), "counts": pa.array(counts, pa.list_(pa.int64()))})
 
     return merge
 
@@ -106,8 +104,8 @@ def term_frequencies(docs: DataFrame, least_docs: int = 30, block_terms: int = B
     ensure_package_on_executors(spark)
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
     runs = docs.select("lang", "source", "text").mapInArrow(
-        _runs(shards, block_terms), "shard long, lang string, source string, terms binary, counts array<long>")
-    return runs.groupBy("lang", "shard").applyInArrow(
+        _runs(shards, block_terms), "shard long, runs array<struct<lang: string, source: string, terms: binary, counts: array<long>>>")
+    return runs.groupBy("shard").applyInArrow(
         _merge(least_docs), "lang string, term string, sources array<string>, counts array<long>")
 
 
