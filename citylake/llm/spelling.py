@@ -27,7 +27,7 @@ from citylake.session import ensure_package_on_executors, materialize
 
 # In Latin-1, where each letter is one byte: a-z and the letters from C0 on.
 LETTER_BYTES = byte_table(lambda c: 97 <= c <= 122 or c >= 0xC0)
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 200_000
 # How a pair of nodes comes from a word. Of equal letters in a row, skipping the first one
 # stands for all when words of different lengths are compared.
 WHOLE, SKIPPED, SKIPPED_AGAIN = 0, 1, 2
