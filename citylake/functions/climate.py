@@ -20,20 +20,11 @@ INDEXES = ("Humidity", "Rain", "Cloud", "Air quality", "Sun")
 ENDS = r"(?U)^\s+|\s+\z"
 
 
-def _trimmed(spans: Column) -> Column:
-    """Trimmed text of the first of some spans; NULL when there is none."""
-    return F.regexp_replace(F.array_join(F.get(spans, F.lit(0))["texts"], ""), ENDS, "")
-
-
 def _reading(label: Column, cell: Column) -> Column:
-    spans = cell["spans"]
-    metric = F.filter(spans, lambda s: F.array_contains(F.split(s["classes"], " "), "metric"))
-    unmarked = F.filter(spans, lambda s: s["classes"] == "")
-    texts = F.get(spans, F.lit(0))["texts"]
     temperature, index = label.isin(*TEMPERATURES), label.isin(*INDEXES)
-    value = (F.when(temperature, _trimmed(metric)).when(index, F.get(texts, F.lit(2)))
-             .otherwise(F.array_join(texts, "")))
-    word = F.when(temperature, _trimmed(unmarked)).when(index, F.get(texts, F.lit(0)))
+    value = (F.when(temperature, F.regexp_replace(cell["metric"], ENDS, "")).when(index, F.get(cell["parts"], F.lit(2)))
+             .otherwise(F.array_join(cell["parts"], "")))
+    word = F.when(temperature, F.regexp_replace(cell["plain"], ENDS, "")).when(index, F.get(cell["parts"], F.lit(0)))
     return F.struct(cell["month"].alias("month"), value.alias("value"), word.alias("description"))
 
 

@@ -156,6 +156,8 @@ class Element:
         return out
 
     def text(self) -> str:
+        if len(self.children) == 1 and self.children[0].__class__ is str:
+            return self.children[0]
         return "".join(self.strings())
 
     def text_stripped(self) -> str:
@@ -191,6 +193,32 @@ _STREAM = re.compile(
 )
 
 
+_TAGS = re.compile(
+    r"</([a-zA-Z][^\s/>]*+)[^>]*+>"
+    r"|<([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+
+
+def is_one_element(markup: str) -> bool:
+    """Whether the markup is a single element with all tags inside it cleanly nested, so that
+    a document without it has the same other elements. May say no where a full reading
+    would say yes (comments, scripts, lone angle brackets), never the other way round."""
+    tags = _TAGS.findall(markup)
+    if len(tags) != markup.count("<") or not markup.rstrip().endswith(">"):
+        return False
+    stack = []
+    for i, (end, start, raw) in enumerate(tags):
+        if i and not stack:
+            return False
+        if end:
+            if not stack or stack.pop() != end:
+                return False
+        elif start in RAW_TEXT or not start.islower():
+            return False
+        elif start not in VOID_ELEMENTS and raw[-1:] != "/":
+            stack.append(start)
+    return bool(tags) and not stack
+
+
 def parse_html(html: str) -> Element:
     """Parse a document into its root element (tag ``#document``)."""
     doc = []

@@ -83,10 +83,10 @@ def last_per_label(rows) -> Column:
 
 
 def labelled_values(rows) -> Column:
-    """Label, shown text, bar fraction and link of each raw table row; the last of a repeated label stays."""
-    return last_per_label(F.transform(col(rows), lambda r: F.struct(
+    """Label, shown text, bar fraction and link of each raw table row."""
+    return F.transform(col(rows), lambda r: F.struct(
         r["pos"].alias("pos"), strip_label(r["label"]).alias("label"), r["description"].alias("description"),
-        bar_fraction(r["style"]).alias("value"), r["url"].alias("url"))))
+        bar_fraction(r["style"]).alias("value"), r["url"].alias("url")))
 
 
 def city_url(base: str, href) -> Column:

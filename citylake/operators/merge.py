@@ -54,11 +54,20 @@ def changed(pairs: list[tuple[Column, Column]]) -> Column:
     return cond
 
 
+# When the first and the winning page of a key were merged; only rows gathered over several
+# runs have these columns. Without them, the time of the run counts for all.
+TIMES = ("seen_on", "brought_on")
+
+
+def times_of(df: DataFrame) -> list[str]:
+    return [c for c in TIMES if c in df.columns]
+
+
 def audit(created_old: Column, updated_old: Column, is_new: Column, is_changed: Column,
-          run_ts) -> tuple[Column, Column]:
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-    created = F.when(is_new, ts).otherwise(created_old)
-    updated = F.when(~is_new & is_changed, ts).otherwise(updated_old)
+          run_ts, times: list[str] | None = None) -> tuple[Column, Column]:
+    seen, brought = (F.col(c) for c in times) if times else [_ts(run_ts)] * 2
+    created = F.when(is_new, seen).otherwise(created_old)
+    updated = F.when(~is_new & is_changed, brought).otherwise(updated_old)
     return created.alias("created_on"), updated.alias("updated_on")
 
 
@@ -72,15 +81,16 @@ def upsert_by_key(current: DataFrame, incoming: DataFrame, keys: list[str], valu
     NULLs included, unless the current row comes from a later page; other keys
     keep theirs. New keys are inserted. Audit columns follow :func:`audit`.
     """
+    times = times_of(incoming)
     inc = incoming.select(*keys, *[F.col(v).alias(f"i_{v}") for v in values],
-                          F.col(seq).alias("i_seq"))
+                          F.col(seq).alias("i_seq"), *times)
     st = current.withColumn("_stored", F.lit(True))
     j = st.join(inc, keys, "full")
     take = F.col("i_seq").isNotNull() & _newer(F.col("i_seq"), F.col(seq))
     is_new = F.col("_stored").isNull()
     vals = {v: F.when(take, F.col(f"i_{v}")).otherwise(F.col(v)) for v in values}
     diff = changed([(vals[v], F.col(v)) for v in values])
-    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
+    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts, times)
     new_seq = F.when(take, F.col("i_seq")).otherwise(F.col(seq)).alias(seq)
     return j.select(*keys, *[vals[v].alias(v) for v in values], created, updated, new_seq)
 
@@ -114,11 +124,12 @@ def merge_continents(loaded: DataFrame, current: DataFrame) -> DataFrame:
 
 def first_country_pages(loaded: DataFrame) -> DataFrame:
     """Per country key: its first page in the run (name, continent, seq)."""
-    first = F.min_by(F.struct("country", "continent", "fetched_at", "url"), _seq())
+    times = times_of(loaded)
+    first = F.min_by(F.struct("country", "continent", "fetched_at", "url", *times), _seq())
     return (loaded.filter(_nonempty("country_key")).groupBy("country_key").agg(first.alias("f"))
             .select(F.col("country_key").alias("name_key"), F.col("f.country").alias("country"),
                     F.col("f.continent").alias("continent"),
-                    F.struct("f.fetched_at", "f.url").alias("first_seq")))
+                    F.struct("f.fetched_at", "f.url").alias("first_seq"), *[f"f.{c}" for c in times]))
 
 
 def initial_currencies(stored_countries: DataFrame) -> DataFrame:
@@ -170,7 +181,7 @@ def merge_countries(loaded: DataFrame, country_lookup: DataFrame, current: DataF
            .select("name_key", F.col("country").alias("i_name"), F.col("continent").alias("i_continent"),
                    F.col("lk_country").isNotNull().alias("matched"),
                    *[F.col(c).alias(f"i_{c}") for c in COUNTRY_API + ["currency_code"]],
-                   F.lit(True).alias("seen")))
+                   F.lit(True).alias("seen"), *times_of(seen)))
     st = current.withColumn("stored", F.lit(True))
     j = st.join(inc, "name_key", "full")
     seen_c = F.coalesce(F.col("seen"), F.lit(False))
@@ -185,7 +196,7 @@ def merge_countries(loaded: DataFrame, country_lookup: DataFrame, current: DataF
     for c in COUNTRY_API:
         vals[c] = F.when(matched, F.col(f"i_{c}")).otherwise(F.col(c))
     diff = changed([(vals[c], F.col(c)) for c in COUNTRY_VALUES])
-    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts)
+    created, updated = audit(F.col("created_on"), F.col("updated_on"), is_new, diff, run_ts, times_of(seen))
     return j.select("name_key", *[vals[c].alias(c) for c in COUNTRY_VALUES], created, updated)
 
 
@@ -199,10 +210,11 @@ CITY_API = ["iata_code", "latitude", "longitude", "timezone", "gmt", "geoname_id
 def last_city_pages(loaded: DataFrame) -> DataFrame:
     """Per city key: name, rank and country of its last page in the run, and
     that page's seq."""
-    last = F.max_by(F.struct("city", "rank", "country", "fetched_at", "url"), _seq())
+    times = times_of(loaded)
+    last = F.max_by(F.struct("city", "rank", "country", "fetched_at", "url", *times), _seq())
     return (loaded.filter(_nonempty("city_key")).groupBy("city_key").agg(last.alias("l"))
             .select(F.col("city_key").alias("name_key"), "l.city", "l.rank", "l.country",
-                    F.struct("l.fetched_at", "l.url").alias("seq")))
+                    F.struct("l.fetched_at", "l.url").alias("seq"), *[f"l.{c}" for c in times]))
 
 
 SEQ_TYPE = "struct<fetched_at:timestamp_ntz,url:string>"
@@ -229,7 +241,7 @@ def merge_cities(loaded: DataFrame, city_lookup: DataFrame, current: DataFrame,
     lk = A.city_columns(city_lookup)
     inc = (seen.join(lk, seen["city"] == lk["lk_city"], "left")
            .select("name_key", F.col("city").alias("name"), F.col("rank").alias("city_rank"),
-                   "country", *CITY_API, F.col("seq").alias("last_seq")))
+                   "country", *CITY_API, F.col("seq").alias("last_seq"), *times_of(seen)))
     return upsert_by_key(current, inc, ["name_key"], CITY_VALUES, run_ts)
 
 
@@ -249,12 +261,16 @@ def stub_cities(loaded: DataFrame, current: DataFrame, run_ts) -> DataFrame:
     first = (rel.groupBy("related_key")
              .agg(F.min_by("name", F.struct("fetched_at", "url", "type", "pos")).alias("name"))
              .withColumnRenamed("related_key", "name_key"))
+    return unknown_cities(first, loaded, current).select("name_key", "name", _ts(run_ts).alias("created_on"))
+
+
+def unknown_cities(names: DataFrame, loaded: DataFrame, current: DataFrame) -> DataFrame:
+    """The names whose ``name_key`` is neither a current city nor that of a loaded page."""
     stored_keys = current.select("name_key")
     page_keys = loaded.select(F.col("city_key").alias("name_key"))
     # Once per key: a popular city has a page in every tenth row.
     known = stored_keys.unionByName(page_keys).distinct()
-    return (first.join(known, "name_key", "left_anti")
-            .select("name_key", "name", F.lit(run_ts).cast("timestamp_ntz").alias("created_on")))
+    return names.join(known, "name_key", "left_anti")
 
 
 def ingest_city_table(loaded: DataFrame, city_lookup: DataFrame, current: DataFrame,
@@ -280,6 +296,12 @@ def attribute_rows(loaded: DataFrame) -> DataFrame:
                        F.when(F.col("tab") != "Scores", F.col("r.url")).alias("link"))
 
 
+def keyed_attributes(loaded: DataFrame) -> DataFrame:
+    """:func:`attribute_rows` with the key of each label; rows without a city or label key are left out."""
+    return (attribute_rows(loaded).withColumn("label_key", tx.name_key("label"))
+            .filter(_nonempty("label_key") & _nonempty("city_key")))
+
+
 def unpivot_attributes(loaded: DataFrame) -> DataFrame:
     return attribute_rows(loaded).select("url", "fetched_at", "tab", "label", "description",
                                          "value", "link")
@@ -308,17 +330,26 @@ def register_attributes(loaded: DataFrame, current: DataFrame) -> DataFrame:
     """Registry of (tab, label key) with the stored spelling, else the first
     spelling of the run; every registered tab without attributes keeps one row
     with NULL label."""
+    inc = (label_rows(loaded).groupBy("tab", "label_key")
+           .agg(F.min_by("label", _seq("pos")).alias("inc_label")))
+    return add_labels(inc, current)
+
+
+def label_rows(loaded: DataFrame) -> DataFrame:
+    """Every attribute and weather label of each page: tab, label_key, label, fetched_at, url, pos."""
     inc_kv = attribute_rows(loaded).select("tab", "label", "fetched_at", "url", "pos")
     inc_w = weather_rows(loaded).select(F.lit("Weather").alias("tab"), "label", "fetched_at", "url",
                                         F.col("label_pos").alias("pos")).distinct()
-    inc = (inc_kv.unionByName(inc_w).withColumn("label_key", tx.name_key("label"))
-           .filter(_nonempty("label_key"))
-           .groupBy("tab", "label_key").agg(F.min_by("label", _seq("pos")).alias("inc_label")))
+    return inc_kv.unionByName(inc_w).withColumn("label_key", tx.name_key("label")).filter(_nonempty("label_key"))
+
+
+def add_labels(inc: DataFrame, current: DataFrame) -> DataFrame:
+    """The registry with the labels (tab, label_key, inc_label) that it lacks."""
     st = current.filter(F.col("label_key").isNotNull()).select(
         "tab", "label_key", F.col("label").alias("st_label"))
     attrs = (st.join(inc, ["tab", "label_key"], "full")
              .select("tab", "label_key", F.coalesce("st_label", "inc_label").alias("label")))
-    spark = loaded.sparkSession
+    spark = inc.sparkSession
     always = spark.createDataFrame([(t,) for t in ALWAYS_REGISTERED_TABS], "tab string")
     tabs = always.unionByName(current.select("tab").filter(F.col("tab").isNotNull())).distinct()
     empty_tabs = (tabs.join(attrs.select("tab"), "tab", "left_anti")
@@ -345,9 +376,7 @@ def merge_city_attributes(loaded: DataFrame, current: DataFrame, run_ts) -> Data
     """(city key, tab, label key) rows after the run: a key seen in the run takes
     value, description and link of its last page (NULLs included), unless the
     current row comes from a later page."""
-    inc = (attribute_rows(loaded).withColumn("label_key", tx.name_key("label"))
-           .filter(_nonempty("label_key") & _nonempty("city_key"))
-           .groupBy("city_key", "tab", "label_key")
+    inc = (keyed_attributes(loaded).groupBy("city_key", "tab", "label_key")
            .agg(F.max_by(F.struct("value", "description", "link", "fetched_at", "url"),
                          _seq("pos")).alias("i"))
            .select("city_key", "tab", "label_key", "i.value", "i.description", "i.link",
@@ -359,8 +388,7 @@ def merge_city_attributes(loaded: DataFrame, current: DataFrame, run_ts) -> Data
 def attribute_change_log(loaded: DataFrame, current: DataFrame) -> DataFrame:
     """Every change of a (city key, tab, label key) across the run's pages, in
     page order, starting from the stored row (or nothing)."""
-    per_page = (attribute_rows(loaded).withColumn("label_key", tx.name_key("label"))
-                .filter(_nonempty("label_key") & _nonempty("city_key"))
+    per_page = (keyed_attributes(loaded)
                 .groupBy("city_key", "tab", "label_key", "fetched_at", "url")
                 .agg(F.max_by(F.struct("value", "description", "link"), F.col("pos")).alias("v"))
                 .select("city_key", "tab", "label_key", "fetched_at", "url", "v.*"))
@@ -450,12 +478,17 @@ def insert_if_absent(current: DataFrame | None, incoming: DataFrame, keys: list[
     return current.select(*incoming.columns).unionByName(new)
 
 
+def keyed_weather(loaded: DataFrame) -> DataFrame:
+    """:func:`weather_rows` with the key of each label; rows without a city key are left out."""
+    return (weather_rows(loaded).withColumn("label_key", F.lower(tx.strip_outer("label")))
+            .filter(_nonempty("city_key")))
+
+
 def merge_weather(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
     """(city key, label key, month) cells; the last page holding a cell wins and
     overwrites the current cell (NULLs included) unless that comes from a later
     page."""
-    cells = weather_rows(loaded).withColumn("label_key", F.lower(tx.strip_outer("label")))
-    inc = (cells.filter(_nonempty("city_key"))
+    inc = (keyed_weather(loaded)
            .groupBy("city_key", "label_key", "month_number")
            .agg(F.max_by(F.struct("value", "description", "fetched_at", "url"), _seq("label_pos")).alias("c"))
            .select("city_key", "label_key", "month_number", F.col("c.value").alias("value"),
@@ -476,28 +509,37 @@ def merge_weather(loaded: DataFrame, run_ts, current: DataFrame | None = None) -
                     F.when(take, F.col("last_seq")).otherwise(F.col("o_seq")).alias("last_seq"))
 
 
+def photo_rows(loaded: DataFrame) -> DataFrame:
+    """Every photo of each page: city_key, src_key, src, fetched_at, url, pos."""
+    ph = loaded.filter(_nonempty("city_key")).select(
+        "city_key", "url", "fetched_at", F.posexplode("photos").alias("pos", "src"))
+    return ph.withColumn("src_key", F.lower(tx.strip_outer("src")))
+
+
 def merge_photos(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
     """One row per (city key, source key); src is the first spelling in the run;
     photos already stored are never changed."""
-    ph = loaded.filter(_nonempty("city_key")).select(
-        "city_key", "url", "fetched_at", F.posexplode("photos").alias("pos", "src"))
-    inc = (ph.withColumn("src_key", F.lower(tx.strip_outer("src")))
+    inc = (photo_rows(loaded)
            .groupBy("city_key", "src_key").agg(F.min_by("src", _seq("pos")).alias("src"))
            .select("city_key", "src_key", "src", _ts(run_ts).alias("created_on")))
     return insert_if_absent(current, inc, ["city_key", "src_key"])
 
 
-def merge_pros_cons(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
-    """One row per (city key, type, description key); empty texts are dropped;
-    stored items are never changed."""
+def pros_cons_rows(loaded: DataFrame) -> DataFrame:
+    """Every pro and con of each page that has text: city_key, type, description_key, description,
+    fetched_at, url, pos."""
     lists = F.array(F.struct(F.lit("P").alias("type"), F.col("pros").alias("items")),
                     F.struct(F.lit("C").alias("type"), F.col("cons").alias("items")))
     items = (loaded.filter(_nonempty("city_key"))
              .select("url", "fetched_at", "city_key", F.inline(lists))
-             .select("url", "fetched_at", "city_key", "type",
-                     F.posexplode("items").alias("pos", "description")))
-    inc = (items.withColumn("description_key", tx.name_key("description"))
-           .filter(_nonempty("description_key"))
+             .select("url", "fetched_at", "city_key", "type", F.posexplode("items").alias("pos", "description")))
+    return items.withColumn("description_key", tx.name_key("description")).filter(_nonempty("description_key"))
+
+
+def merge_pros_cons(loaded: DataFrame, run_ts, current: DataFrame | None = None) -> DataFrame:
+    """One row per (city key, type, description key); empty texts are dropped;
+    stored items are never changed."""
+    inc = (pros_cons_rows(loaded)
            .groupBy("city_key", "type", "description_key")
            .agg(F.min_by("description", _seq("pos")).alias("description"))
            .select("city_key", "type", "description_key", "description", _ts(run_ts).alias("created_on")))
@@ -518,17 +560,3 @@ def merge_reviews(current: DataFrame, appended: DataFrame, run_ts) -> DataFrame:
     new = appended.select("city_key", "description", "published_date", _ts(run_ts).alias("created_on"))
     return current.select("city_key", "description", "published_date", "created_on").unionByName(new)
 
-
-def merge_reviews_of_runs(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    """The reviews table after several runs, as if one run had brought all their pages.
-
-    ``stored``: the reviews from before the first run; ``pages``: the loaded pages of
-    all runs (city_key, url, fetched_at, reviews) with the number of their run
-    (``batch``) and its time (``created_on``). Of a fetch in several runs the first counts.
-    """
-    keys = ["url", "fetched_at"]
-    first = pages.groupBy(*keys).agg(F.min("batch").alias("batch"), F.min_by("created_on", "batch").alias("created_on"))
-    once = pages.drop("created_on").join(first.select(*keys, "batch"), [*keys, "batch"], "left_semi")
-    new = append_new_reviews(once, stored).join(first.drop("batch"), keys)
-    columns = ["city_key", "description", "published_date", "created_on"]
-    return stored.select(*columns).unionByName(new.select(*columns))

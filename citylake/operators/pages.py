@@ -9,6 +9,7 @@ a run folder and reads it back, so pages are never parsed twice.
 from __future__ import annotations
 
 import functools
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,10 @@ def triage_responses(pages: DataFrame) -> DataFrame:
                         F.when(failed, "failed").otherwise("parse").alias("route"))
 
 
-def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True):
+LABELLED_TABS = ("scores", "guide", "cost_of_living")
+
+
+def _parse_batches(batches, keep_bad_html: bool = False, tabs: Collection[str] | None = None):
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -69,7 +73,7 @@ def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True)
         cols = {n: [] for n in names}
         for status, html in zip(statuses, htmls):
             try:
-                rec = read_city_page(status, html, read_tabs)
+                rec = read_city_page(status, html, tabs)
             except Exception as e:
                 # One page the reader cannot handle is set aside, never the whole task.
                 rec = {"outcome": "skipped", "reason": "unreadable",
@@ -83,7 +87,7 @@ def _parse_batches(batches, keep_bad_html: bool = False, read_tabs: bool = True)
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
-def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool = True) -> DataFrame:
+def parse_pages(pages: DataFrame, keep_bad_html: bool = False, tabs: Collection[str] | None = None) -> DataFrame:
     """Parse fetched pages into :data:`citylake.schemas.PARSED_PAGE` records.
 
     Input columns: url, status, fetched_at, html (other columns are dropped
@@ -92,36 +96,35 @@ def parse_pages(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool =
     skipped page loads nothing; ``errors`` lists unreadable tabs. With
     ``keep_bad_html`` a ``bad_html`` column carries the html of failed and
     skipped pages (NULL otherwise), so they can be set aside without reading
-    the pages again. ``read_tabs=False`` reads only the header, rank,
-    continent and menu, for jobs that need nothing else.
+    the pages again. ``tabs`` names the tabs to read, by their compact menu names
+    (default all); the others stay NULL, and most of their markup is never read.
     """
     ensure_package_on_executors(pages.sparkSession)
     src = pages.select(F.col("url"), F.col("fetched_at").cast("timestamp_ntz"),
                        F.col("status").cast("int"), F.col("html"))
-    raw = src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=keep_bad_html, read_tabs=read_tabs),
+    raw = src.mapInArrow(functools.partial(_parse_batches, keep_bad_html=keep_bad_html, tabs=tabs),
                          schemas.RAW_PAGE_WITH_HTML if keep_bad_html else schemas.RAW_PAGE)
-    return raw.withColumns({"weather": climate.readings("weather"),
-                            **{c: tx.labelled_values(c) for c in ("scores", "guide", "cost_of_living")}})
+    # Labels are cleaned in a step of their own, as looking for repeated ones reads them several times.
+    cleaned = raw.withColumns({c: tx.labelled_values(c) for c in LABELLED_TABS})
+    return cleaned.withColumns({"weather": climate.readings("weather"), **{c: tx.last_per_label(c) for c in LABELLED_TABS}})
 
 
-def parse_distinct(pages: DataFrame, keep_bad_html: bool = False, read_tabs: bool = True) -> DataFrame:
-    """:func:`parse_pages` of :func:`dedupe_pages`, without moving the pages' html.
+def parse_distinct(pages: DataFrame, keep_bad_html: bool = False, tabs: Collection[str] | None = None) -> DataFrame:
+    """:func:`parse_pages` of :func:`dedupe_pages`, moving only fetches stored more than once.
 
-    Pages are parsed where they are read, and the parsed records of repeated rows are
-    reduced to one. Only fetches that were stored with differing copies, found by their
-    hashes, need a comparison of html; just those rows are moved and parsed again.
+    Counting the rows of each fetch reads no html. The keys of repeated fetches are written
+    first, so their size is known before pages are joined with them: while they are small
+    they are broadcast, and all other pages are parsed where they are read.
     """
     keys = ["url", "fetched_at"]
-    content = F.struct("status", F.xxhash64("html").alias("html"), F.col("html").isNull().alias("empty"))
-    differing = materialize(pages.select(*keys, content.alias("c")).groupBy(*keys)
-                            .agg(F.min("c").alias("low"), F.max("c").alias("high"))
-                            .filter("low != high").select(*keys), "differing_copies")
-    parsed = parse_pages(spread(pages), keep_bad_html, read_tabs)
-    if differing.isEmpty():
-        return parsed.dropDuplicates(keys)
-    same = lambda df: df["url"].eqNullSafe(differing["url"]) & df["fetched_at"].eqNullSafe(differing["fetched_at"])
-    compared = parse_pages(dedupe_pages(pages.join(differing, same(pages), "left_semi")), keep_bad_html, read_tabs)
-    return parsed.join(differing, same(parsed), "left_anti").dropDuplicates(keys).unionByName(compared)
+    repeated = materialize(pages.groupBy(*keys).count().filter("count > 1").select(*keys), "repeated_fetches")
+    pages = spread(pages)
+    if not repeated.isEmpty():
+        same = pages["url"].eqNullSafe(repeated["url"]) & pages["fetched_at"].eqNullSafe(repeated["fetched_at"])
+        columns = ["url", "status", "fetched_at", "html"]
+        pages = pages.join(repeated, same, "left_anti").select(*columns).unionByName(
+            dedupe_pages(pages.join(repeated, same, "left_semi")).select(*columns))
+    return parse_pages(pages, keep_bad_html, tabs)
 
 
 def spread(df: DataFrame) -> DataFrame:

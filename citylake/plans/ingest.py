@@ -22,7 +22,6 @@ from that table, not from the raw pages.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,15 +103,9 @@ def report_tables(run: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, Data
 
 
 def run_tables(loaded: DataFrame, country_lookup: DataFrame, city_lookup: DataFrame,
-               current: dict[str, DataFrame | None], run_ts,
-               merge_reviews: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The twelve tables after merging one run of loaded pages. ``merge_reviews`` makes
-    the reviews table from the loaded pages where the current one is not enough for it."""
+               current: dict[str, DataFrame | None], run_ts) -> dict[str, DataFrame]:
+    """The twelve tables after merging one run of loaded pages."""
     registry = M.register_attributes(loaded, current["registry"])
-    if merge_reviews:
-        reviews = merge_reviews(loaded)
-    else:
-        reviews = M.merge_reviews(current["reviews"], M.append_new_reviews(loaded, current["reviews"]), run_ts)
     return {
         "continents": M.merge_continents(loaded, current["continents"]),
         "currencies": M.merge_currencies(loaded, country_lookup, current["currencies"]),
@@ -123,19 +116,17 @@ def run_tables(loaded: DataFrame, country_lookup: DataFrame, city_lookup: DataFr
         "city_attributes": M.merge_city_attributes(loaded, current["city_attributes"], run_ts),
         "pros_and_cons": M.merge_pros_cons(loaded, run_ts, current["pros_and_cons"]),
         "weather": M.merge_weather(loaded, run_ts, current["weather"]),
-        "reviews": reviews,
+        "reviews": M.merge_reviews(current["reviews"], M.append_new_reviews(loaded, current["reviews"]), run_ts),
         "photos": M.merge_photos(loaded, run_ts, current["photos"]),
         "city_edges": M.merge_city_edges(loaded, run_ts, current["city_edges"]),
     }
 
 
 def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
-             current: dict[str, DataFrame | None], run_ts, run_dir: str,
-             merge_reviews: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+             current: dict[str, DataFrame | None], run_ts, run_dir: str) -> dict[str, DataFrame]:
     """Merge one run of fetched pages and write every table under ``run_dir``.
 
-    Returns the written tables, read back from ``run_dir``. ``merge_reviews``: see
-    :func:`run_tables`.
+    Returns the written tables, read back from ``run_dir``.
     """
     parsed_path = f"{run_dir}/parsed"
     P.parse_distinct(pages, keep_bad_html=True).write.mode("errorifexists").parquet(parsed_path)
@@ -158,7 +149,7 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     city_lookup = spark.read.parquet(f"{run_dir}/lookup_cities")
     loaded = M.loaded_pages(parsed.drop("bad_html"))
 
-    tables = run_tables(loaded, country_lookup, city_lookup, current, run_ts, merge_reviews)
+    tables = run_tables(loaded, country_lookup, city_lookup, current, run_ts)
     # Rows are sorted by their key inside each file, so Parquet's per-row-group
     # min/max statistics let a lookup by city skip most of every file.
     tables = {name: (df.sortWithinPartitions(*SORT_KEYS[name]) if name in SORT_KEYS else df)

@@ -9,6 +9,8 @@ DataFrame; jobs that also write (archives, exports, lookups, loads) write under
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,15 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def parsed_pages(spark: SparkSession, tables_dir: str, read_tabs: bool = True) -> DataFrame:
-    """Every distinct fetch of city_pages, parsed once."""
-    return P.parse_distinct(_t(spark, tables_dir, "city_pages"), read_tabs=read_tabs)
+# Tabs that jobs read, by their compact menu names.
+NO_TABS = ()
+RELATED_TABS = ("Near", "Next", "Similar")
+ATTRIBUTE_TABS = ("Scores", "DigitalNomadGuide", "CostOfLiving")
+
+
+def parsed_pages(spark: SparkSession, tables_dir: str, tabs: Collection[str] | None = None) -> DataFrame:
+    """Every distinct fetch of city_pages, parsed once; of its tabs only those named (default all)."""
+    return P.parse_distinct(_t(spark, tables_dir, "city_pages"), tabs=tabs)
 
 
 # ---- pages --------------------------------------------------------------------
@@ -91,62 +99,62 @@ def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def extract_header(spark, tables_dir):
     """City and country of every page with a header element."""
-    return X.extract_header(parsed_pages(spark, tables_dir, read_tabs=False))
+    return X.extract_header(parsed_pages(spark, tables_dir, NO_TABS))
 
 
 def extract_rank(spark, tables_dir):
     """Rank from the (Rank #n) mark of the first Scores value."""
-    return X.extract_rank(parsed_pages(spark, tables_dir, read_tabs=False))
+    return X.extract_rank(parsed_pages(spark, tables_dir, NO_TABS))
 
 
 def extract_continent(spark, tables_dir):
     """Continent: first value of the Digital Nomad Guide table."""
-    return X.extract_continent(parsed_pages(spark, tables_dir, read_tabs=False))
+    return X.extract_continent(parsed_pages(spark, tables_dir, NO_TABS))
 
 
 def extract_tabs(spark, tables_dir):
     """Known tabs each page lists in its menu, as compact names."""
-    return X.extract_tabs(parsed_pages(spark, tables_dir, read_tabs=False))
+    return X.extract_tabs(parsed_pages(spark, tables_dir, NO_TABS))
 
 
 def extract_scores(spark, tables_dir):
     """Score rows: label, shown text and bar fraction; last repeated label wins."""
-    return X.extract_scores(parsed_pages(spark, tables_dir))
+    return X.extract_scores(parsed_pages(spark, tables_dir, ("Scores",)))
 
 
 def extract_guide(spark, tables_dir):
     """Digital Nomad Guide rows: label, text and first link."""
-    return X.extract_guide(parsed_pages(spark, tables_dir))
+    return X.extract_guide(parsed_pages(spark, tables_dir, ("DigitalNomadGuide",)))
 
 
 def extract_cost_of_living(spark, tables_dir):
     """Cost of Living rows: label, price text and first link."""
-    return X.extract_cost_of_living(parsed_pages(spark, tables_dir))
+    return X.extract_cost_of_living(parsed_pages(spark, tables_dir, ("CostOfLiving",)))
 
 
 def extract_pros_cons(spark, tables_dir):
     """Pros (P) and cons (C) in page order."""
-    return X.extract_pros_cons(parsed_pages(spark, tables_dir))
+    return X.extract_pros_cons(parsed_pages(spark, tables_dir, ("ProsAndCons",)))
 
 
 def extract_reviews(spark, tables_dir):
     """Reviews with their text and published date, repeats kept."""
-    return X.extract_reviews(parsed_pages(spark, tables_dir))
+    return X.extract_reviews(parsed_pages(spark, tables_dir, ("Reviews",)))
 
 
 def extract_weather(spark, tables_dir):
     """Monthly weather cells as (label, month_number, value, description)."""
-    return X.extract_weather(parsed_pages(spark, tables_dir))
+    return X.extract_weather(parsed_pages(spark, tables_dir, ("Weather",)))
 
 
 def extract_photos(spark, tables_dir):
     """Photo sources in order."""
-    return X.extract_photos(parsed_pages(spark, tables_dir))
+    return X.extract_photos(parsed_pages(spark, tables_dir, ("Photos",)))
 
 
 def extract_related(spark, tables_dir):
     """Near, Next and Similar city names in order."""
-    return X.extract_related(parsed_pages(spark, tables_dir))
+    return X.extract_related(parsed_pages(spark, tables_dir, RELATED_TABS))
 
 
 # ---- listings -----------------------------------------------------------------
@@ -300,12 +308,12 @@ def export_report_csv(spark, tables_dir, out_dir: str | None = None, **report_ar
 DEFAULT_RUN_TS = "2026-07-01 00:00:00"
 
 
-def loaded_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loaded_pages(spark: SparkSession, tables_dir: str, tabs: Collection[str] | None = None) -> DataFrame:
     """Pages that load, with city and country keys, parsed once and written to
     the shared folder, so jobs that read them in several branches never parse
     twice, read only the columns they use and never recompute from raw pages
     after a lost executor."""
-    return materialize(M.loaded_pages(parsed_pages(spark, tables_dir)), "loaded_pages")
+    return materialize(M.loaded_pages(parsed_pages(spark, tables_dir, tabs)), "loaded_pages")
 
 
 def _lookups(spark, tables_dir):
@@ -315,63 +323,63 @@ def _lookups(spark, tables_dir):
 
 def fold_names(spark, tables_dir):
     """Every name spelling seen on pages or stored, with its comparison key."""
-    parsed = materialize(parsed_pages(spark, tables_dir), "parsed_pages")
+    parsed = materialize(parsed_pages(spark, tables_dir, RELATED_TABS), "parsed_pages")
     return AN.fold_names(parsed, _t(spark, tables_dir, "stored_cities"),
                          _t(spark, tables_dir, "stored_countries"))
 
 
 def resolve_keys(spark, tables_dir):
     """A stable 64-bit id per (entity, name key) of cities and countries."""
-    return AN.resolve_keys(loaded_pages(spark, tables_dir), _t(spark, tables_dir, "stored_cities"),
+    return AN.resolve_keys(loaded_pages(spark, tables_dir, RELATED_TABS), _t(spark, tables_dir, "stored_cities"),
                            _t(spark, tables_dir, "stored_countries"))
 
 
 def related_names(spark, tables_dir):
     """Distinct related names of each loaded page."""
-    return AN.related_names(M.loaded_pages(parsed_pages(spark, tables_dir)))
+    return AN.related_names(M.loaded_pages(parsed_pages(spark, tables_dir, RELATED_TABS)))
 
 
 def unpivot_attributes(spark, tables_dir):
     """Scores, guide and cost-of-living rows of loaded pages as one long table."""
-    return M.unpivot_attributes(M.loaded_pages(parsed_pages(spark, tables_dir)))
+    return M.unpivot_attributes(M.loaded_pages(parsed_pages(spark, tables_dir, ATTRIBUTE_TABS)))
 
 
 def enrich_country(spark, tables_dir):
     """Country codes, population and currency for each loaded page."""
     countries, _ = _lookups(spark, tables_dir)
-    return A.enrich_country(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries)
+    return A.enrich_country(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), countries)
 
 
 def enrich_city(spark, tables_dir):
     """Airport code, coordinates, time zone and offset for each loaded page."""
     _, cities = _lookups(spark, tables_dir)
-    return A.enrich_city(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), cities)
+    return A.enrich_city(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), cities)
 
 
 def unmatched_lookups(spark, tables_dir):
     """Page city and country names the API lookups do not know."""
     countries, cities = _lookups(spark, tables_dir)
-    return A.unmatched_lookups(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries, cities)
+    return A.unmatched_lookups(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), countries, cities)
 
 
 def merge_continents(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Continents after merging the run."""
     cur = M.initial_continents(_t(spark, tables_dir, "stored_countries"))
-    return M.merge_continents(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), cur)
+    return M.merge_continents(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), cur)
 
 
 def merge_currencies(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Currencies after merging the run."""
     countries, _ = _lookups(spark, tables_dir)
     cur = M.initial_currencies(_t(spark, tables_dir, "stored_countries"))
-    return M.merge_currencies(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries, cur)
+    return M.merge_currencies(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), countries, cur)
 
 
 def merge_countries(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Countries after merging the run; the first sighting wins."""
     countries, _ = _lookups(spark, tables_dir)
     cur = M.initial_countries(_t(spark, tables_dir, "stored_countries"))
-    return M.merge_countries(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), countries, cur, run_ts)
+    return M.merge_countries(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), countries, cur, run_ts)
 
 
 CITY_COLUMNS = ["name_key", "name", "city_rank", "country", "iata_code", "latitude", "longitude",
@@ -382,27 +390,27 @@ def merge_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Cities after merging the run (stubs for related names not added)."""
     _, cities = _lookups(spark, tables_dir)
     cur = M.initial_cities(_t(spark, tables_dir, "stored_cities"), _t(spark, tables_dir, "stored_countries"))
-    return M.merge_cities(M.loaded_pages(parsed_pages(spark, tables_dir, read_tabs=False)), cities, cur, run_ts) \
+    return M.merge_cities(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), cities, cur, run_ts) \
         .select(*CITY_COLUMNS)
 
 
 def stub_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Name-only cities for related names that are not cities yet."""
     cur = M.initial_cities(_t(spark, tables_dir, "stored_cities"), _t(spark, tables_dir, "stored_countries"))
-    return M.stub_cities(loaded_pages(spark, tables_dir), cur, run_ts)
+    return M.stub_cities(loaded_pages(spark, tables_dir, RELATED_TABS), cur, run_ts)
 
 
 def register_attributes(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """The tab and attribute registry after the run."""
     cur = M.initial_registry(_t(spark, tables_dir, "stored_attributes"))
-    return M.register_attributes(loaded_pages(spark, tables_dir), cur)
+    return M.register_attributes(loaded_pages(spark, tables_dir, (*ATTRIBUTE_TABS, "Weather")), cur)
 
 
 def merge_city_attributes(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """City attributes after the run; the latest page overwrites."""
     cur = M.initial_city_attributes(_t(spark, tables_dir, "stored_attributes"),
                                     _t(spark, tables_dir, "stored_cities"))
-    return M.merge_city_attributes(M.loaded_pages(parsed_pages(spark, tables_dir)), cur, run_ts) \
+    return M.merge_city_attributes(M.loaded_pages(parsed_pages(spark, tables_dir, ATTRIBUTE_TABS)), cur, run_ts) \
         .drop("last_seq")
 
 
@@ -410,7 +418,7 @@ def attribute_change_log(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Every change of a city attribute across the run's pages."""
     cur = M.initial_city_attributes(_t(spark, tables_dir, "stored_attributes"),
                                     _t(spark, tables_dir, "stored_cities"))
-    return M.attribute_change_log(loaded_pages(spark, tables_dir), cur)
+    return M.attribute_change_log(loaded_pages(spark, tables_dir, ATTRIBUTE_TABS), cur)
 
 
 def _current_reviews(spark, tables_dir):
@@ -420,7 +428,7 @@ def _current_reviews(spark, tables_dir):
 def append_new_reviews(spark, tables_dir, run_ts=DEFAULT_RUN_TS, out_dir: str | None = None):
     """Reviews newer than everything stored for their city; appended to a copy
     of the stored reviews written under ``out_dir``."""
-    appended = M.append_new_reviews(loaded_pages(spark, tables_dir), _current_reviews(spark, tables_dir))
+    appended = M.append_new_reviews(loaded_pages(spark, tables_dir, ("Reviews",)), _current_reviews(spark, tables_dir))
     out = out_dir or new_run_dir(spark, "reviews")
     appended.write.mode("errorifexists").parquet(f"{out}/appended")
     appended = spark.read.parquet(f"{out}/appended")
@@ -431,22 +439,22 @@ def append_new_reviews(spark, tables_dir, run_ts=DEFAULT_RUN_TS, out_dir: str |
 
 def merge_weather(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Monthly weather cells after the run; the latest page wins."""
-    return M.merge_weather(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts).drop("last_seq")
+    return M.merge_weather(M.loaded_pages(parsed_pages(spark, tables_dir, ("Weather",))), run_ts).drop("last_seq")
 
 
 def merge_photos(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Photos per city, inserted when new."""
-    return M.merge_photos(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    return M.merge_photos(M.loaded_pages(parsed_pages(spark, tables_dir, ("Photos",))), run_ts)
 
 
 def merge_pros_cons(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Pros and cons per city, inserted when new."""
-    return M.merge_pros_cons(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    return M.merge_pros_cons(M.loaded_pages(parsed_pages(spark, tables_dir, ("ProsAndCons",))), run_ts)
 
 
 def merge_city_edges(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Typed related-city edges, inserted when new."""
-    return M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    return M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir, RELATED_TABS)), run_ts)
 
 
 def ingest_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None = None,
@@ -492,47 +500,47 @@ def approx_score_quantiles(spark, tables_dir):
 
 def namesake_cities(spark, tables_dir):
     """City keys seen with more than one country."""
-    return AN.namesake_cities(loaded_pages(spark, tables_dir))
+    return AN.namesake_cities(loaded_pages(spark, tables_dir, NO_TABS))
 
 
 def crawl_freshness(spark, tables_dir):
     """Per url: last fetch, last loaded fetch and failures since."""
-    parsed = materialize(parsed_pages(spark, tables_dir, read_tabs=False).select("url", "fetched_at", "outcome"), "fetches")
+    parsed = materialize(parsed_pages(spark, tables_dir, NO_TABS).select("url", "fetched_at", "outcome"), "fetches")
     return AN.crawl_freshness(parsed)
 
 
 def rank_history(spark, tables_dir):
     """Each change of a city's rank across its loaded pages."""
-    return AN.rank_history(loaded_pages(spark, tables_dir), _t(spark, tables_dir, "stored_cities"))
+    return AN.rank_history(loaded_pages(spark, tables_dir, NO_TABS), _t(spark, tables_dir, "stored_cities"))
 
 
 def city_profile_latest(spark, tables_dir):
     """The latest loaded page of every city, with item counts."""
-    return AN.city_profile_latest(M.loaded_pages(parsed_pages(spark, tables_dir)))
+    return AN.city_profile_latest(M.loaded_pages(parsed_pages(spark, tables_dir, ("Scores", "Reviews", "Photos", *RELATED_TABS))))
 
 
 def city_climate_matrix(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Per city and month, the latest value of each known weather measure."""
-    cells = M.merge_weather(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    cells = M.merge_weather(M.loaded_pages(parsed_pages(spark, tables_dir, ("Weather",))), run_ts)
     return AN.city_climate_matrix(cells)
 
 
 def related_city_components(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Clusters of cities connected by related-city links."""
-    edges = M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir)), run_ts)
+    edges = M.merge_city_edges(M.loaded_pages(parsed_pages(spark, tables_dir, RELATED_TABS)), run_ts)
     return AN.related_city_components(edges)
 
 
 def listing_backlog(spark, tables_dir, base: str = LI.DEFAULT_BASE):
     """Candidate detail URLs that never produced a loaded page."""
     urls = LI.discover_city_urls(_tiles(spark, tables_dir), base, None)
-    parsed = parsed_pages(spark, tables_dir, read_tabs=False).select("url", "outcome")
+    parsed = parsed_pages(spark, tables_dir, NO_TABS).select("url", "outcome")
     return AN.listing_backlog(urls, parsed)
 
 
 def review_activity_by_month(spark, tables_dir):
     """Reviews per city and month over stored and newly appended reviews."""
-    appended = M.append_new_reviews(loaded_pages(spark, tables_dir), _current_reviews(spark, tables_dir))
+    appended = M.append_new_reviews(loaded_pages(spark, tables_dir, ("Reviews",)), _current_reviews(spark, tables_dir))
     return AN.review_activity_by_month(_t(spark, tables_dir, "stored_reviews"),
                                        _t(spark, tables_dir, "stored_cities"), appended)
 
@@ -557,7 +565,7 @@ def stream_ingest(spark, tables_dir, run_ts=DEFAULT_RUN_TS, max_files_per_trigge
         state_dir, checkpoint_dir = _stream_dirs(spark, "stream_ingest")
     SI.stream_ingest(spark, tables_dir, tables_dir, state_dir, checkpoint_dir, run_ts,
                      max_files_per_trigger, PAGES_FILE).awaitTermination()
-    return SI.stream_cities(spark, state_dir).select(*CITY_COLUMNS)
+    return SI.stream_cities(spark, state_dir, tables_dir).select(*CITY_COLUMNS)
 
 
 def stream_new_reviews(spark, tables_dir, max_files_per_trigger: int | None = None,
@@ -588,7 +596,7 @@ def stream_ingest_stats(spark, tables_dir, max_files_per_trigger: int | None = N
 
 def cost_of_living_by_continent(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Per continent and cost item: cities with a price and median, min and max."""
-    loaded = loaded_pages(spark, tables_dir)
+    loaded = loaded_pages(spark, tables_dir, ATTRIBUTE_TABS)
     current = M.initial_city_attributes(_t(spark, tables_dir, "stored_attributes"),
                                         _t(spark, tables_dir, "stored_cities"))
     attrs = M.merge_city_attributes(loaded, current, run_ts)
@@ -597,5 +605,5 @@ def cost_of_living_by_continent(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
 
 def reciprocal_links(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Pairs of cities that list each other as related."""
-    edges = M.merge_city_edges(loaded_pages(spark, tables_dir), run_ts)
+    edges = M.merge_city_edges(loaded_pages(spark, tables_dir, RELATED_TABS), run_ts)
     return AN.reciprocal_links(edges)

@@ -74,7 +74,7 @@ PARSED_PAGE = struct(
 # The same record as the page reader returns it: labels, bars and weather cells as they stand.
 RAW_ROWS = T.ArrayType(struct(("pos", I), ("label", S), ("description", S), ("style", S), ("url", S)))
 RAW_WEATHER = T.ArrayType(struct(("pos", I), ("label", S), ("cells", T.ArrayType(struct(
-    ("month", S), ("spans", T.ArrayType(struct(("classes", S), ("texts", STRINGS)))))))))
+    ("month", S), ("metric", S), ("plain", S), ("parts", STRINGS))))))
 RAW_TYPES = {"scores": RAW_ROWS, "guide": RAW_ROWS, "cost_of_living": RAW_ROWS, "weather": RAW_WEATHER}
 RAW_PAGE = T.StructType([T.StructField(f.name, RAW_TYPES.get(f.name, f.dataType)) for f in PARSED_PAGE])
 RAW_PAGE_WITH_HTML = T.StructType(RAW_PAGE.fields + [T.StructField("bad_html", S, True)])

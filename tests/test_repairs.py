@@ -7,6 +7,7 @@ from citylake.functions.city_page import read_city_page
 from citylake.operators import api as A
 from citylake.operators import pages as P
 from citylake.plans import jobs
+from citylake.session import materialize
 from citylake.sources.lookups import lookup_snapshot
 from conftest import data_dir
 
@@ -51,10 +52,14 @@ def test_repeated_fetches_parse_to_the_winning_copy(spark):
     assert {(r.url, r.route) for r in P.triage_responses(pages).collect()} == {("u", "parse"), ("v", "parse"), ("w", "failed"), (None, "parse")}
 
 
-def test_html_is_moved_only_for_differing_copies(spark):
-    pages = jobs._t(spark, data_dir("sf0.001"), "city_pages").repartition(64).dropDuplicates(["url", "fetched_at"])
-    plan = P.parse_distinct(pages, read_tabs=False)._jdf.queryExecution().optimizedPlan().toString()
-    assert "max_by" not in plan
+def test_only_repeated_fetches_are_moved(spark):
+    """The one shuffle lies above the join that picks repeated fetches; without any there is none."""
+    plan = lambda pages: P.parse_distinct(pages, tabs=())._jdf.queryExecution().executedPlan().toString()
+    pages = materialize(jobs._t(spark, data_dir("sf0.001"), "city_pages").repartition(32), "pages")
+    moved = plan(pages)
+    assert moved.count("Exchange hashpartitioning") == 1 and moved.count("BroadcastHashJoin") == 2
+    assert "LeftAnti" in moved[:moved.index("Exchange hashpartitioning")] and "LeftSemi" in moved[moved.index("Exchange hashpartitioning"):]
+    assert "Exchange" not in plan(materialize(pages.dropDuplicates(["url", "fetched_at"]).repartition(32), "single"))
 
 
 def test_only_error_statuses_fail():

@@ -9,10 +9,11 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from citylake import schemas
 from citylake.operators import pages as P
 from citylake.plans import ingest as IN
 from citylake.plans import jobs
-from citylake.streaming import ingest as SI
+from citylake.streaming import ingest as SI, kept
 from conftest import data_dir, rows_of
 from pages_fixture import variant
 from tables_fixture import ts, write_tables
@@ -58,7 +59,7 @@ def test_stream_ingest_equals_the_batch_load(spark):
     state = _two_sessions_of(start, spark)
     assert SI.committed(spark, state).count() == PARTS
     cols = [c for c in jobs.CITY_COLUMNS if c not in ("created_on", "updated_on")]
-    streamed = SI.stream_cities(spark, state).select(*cols)
+    streamed = SI.stream_cities(spark, state, tables).select(*cols)
     batch = jobs.ingest_cities(spark, tables, RUN_TS).select(*cols)
     assert rows_of(streamed) == rows_of(batch)
 
@@ -81,7 +82,7 @@ def test_stream_ingest_keeps_reviews_of_late_pages(spark):
         SI.stream_ingest(spark, f"{base}/source", tables, f"{base}/state", f"{base}/checkpoint",
                          f"2026-07-0{i + 1} 00:00:00").awaitTermination()
     assert SI.committed(spark, f"{base}/state").count() == len(pages)
-    streamed = SI.latest_tables(spark, f"{base}/state")["reviews"]
+    streamed = SI.latest_tables(spark, f"{base}/state", tables)["reviews"]
     IN.ingest_cities(spark, tables, RUN_TS, f"{base}/run")
     batch = IN.read_run(spark, f"{base}/run")["reviews"]
     columns = ["city_key", "description", "published_date"]
@@ -125,3 +126,50 @@ def test_reviews_table_holds_stored_and_appended(spark):
     cities = spark.read.parquet(f"{tables}/stored_cities.parquet")
     kept = stored.join(cities.select(F.col("id").alias("id_city")), "id_city").count()
     assert table.count() == kept + SI.appended_reviews(spark, state).count()
+
+
+def _made_up_arrivals() -> list[tuple]:
+    """Pages of two cities (made up) whose order matters: late ones, spellings of a related city that is
+    never fetched, a fetch delivered twice, and fetches delivered again with another content."""
+    def page(city, day, rank, related="Port Cado", *dates, html=None, status=200):
+        reviews = '</div><div class="review" itemprop="review">'.join(
+            f'<meta itemprop="datePublished" content="{d}"><div class="review-text">{city} {day} {d}</div>' for d in dates or ["2021-01-01"])
+        text = variant('<meta itemprop="datePublished" content="2021-03-04"><div class="review-text">Quiet &amp; calm</div>', reviews)
+        text = text.replace("<h1>Alba</h1>", f"<h1>{city}</h1>").replace("(Rank #12)", f"(Rank #{rank})").replace("Port Cado", related)
+        text = text.replace('data-src="/a.jpg"', f'data-src="/{rank}.jpg"').replace("⭐ Overall Score", f"⭐ {'OVERALL' if day % 2 else 'Overall'} Score")
+        return f"https://atlas.example/{city.lower()}", status, ts(day), html or text
+
+    return [page("Alba", 9, 3, "port cado", "2021-05-01", "2021-03-01"), page("Alba", 3, 7, "PORT CADO", "2021-02-01", "2021-04-01"),
+            page("Brio", 4, 1, "Port CADO"), page("ALBA", 5, 5, "Velm", "2021-04-01", "2021-04-15"), page("Alba", 3, 7, "PORT CADO", "2021-02-01", "2021-04-01"),
+            page("Alba", 9, 2, "Zzyx", "2021-06-01"), page("Alba", 3, 1, "Aaa", "2021-01-02"), page("Brio", 6, 4, status=500), page("Brio", 7, 9, html="<p>error</p>")]
+
+
+def test_any_split_of_the_pages_gives_the_tables_of_one_load(spark):
+    pages = _made_up_arrivals()
+    tables = write_tables(spark, {"city_pages": pages, "stored_cities": [(1, "Alba", 1, *[None] * 7, ts(1), None)],
+                                  "stored_reviews": [(1, "old", dt.date(2021, 2, 1), ts(1))]})
+    base = tempfile.mkdtemp(prefix="citylake-splits-")
+    IN.ingest_cities(spark, tables, RUN_TS, f"{base}/run")
+    open_columns = {"created_on", "updated_on", "last_seq"}
+    expected = {name: spark.read.schema(schema).parquet(f"{base}/run/{name}") for name, schema in schemas.RUN_SCHEMAS.items()}
+    expected = {name: rows_of(df.drop(*open_columns)) for name, df in expected.items()}
+    for k, batches in enumerate(([pages[:5], pages[5:]], [pages[6:], pages[3:6], pages[:3]])):
+        os.makedirs(f"{base}/{k}")
+        for batch in batches:
+            spark.createDataFrame(batch, schemas.CITY_PAGES).coalesce(1).write.mode("append").parquet(f"{base}/{k}/source")
+            SI.stream_ingest(spark, f"{base}/{k}/source", tables, f"{base}/{k}/state", f"{base}/{k}/checkpoint", RUN_TS).awaitTermination()
+        for name, df in SI.latest_tables(spark, f"{base}/{k}/state", tables).items():
+            assert rows_of(df.drop(*open_columns)) == expected[name], (k, name)
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_cities(spark):
+    pages = _made_up_arrivals()
+    tables, base = write_tables(spark, {}), tempfile.mkdtemp(prefix="citylake-buckets-")
+    for batch in (pages[:3], pages[3:4]):
+        spark.createDataFrame(batch, schemas.CITY_PAGES).coalesce(1).write.mode("append").parquet(f"{base}/source")
+        SI.stream_ingest(spark, f"{base}/source", tables, f"{base}/state", f"{base}/checkpoint", RUN_TS).awaitTermination()
+    last = SI.committed(spark, f"{base}/state").orderBy(F.desc("batch_id")).first()["folder"]
+    held = kept.places(spark, last)
+    for name in kept.TABLES:
+        if kept.key_of(name) == "city_key":
+            assert sum(folder == last for (table, _), folder in held.items() if table == name) == 1, name
