@@ -54,11 +54,11 @@ def best_path(scores: np.ndarray, offsets: np.ndarray, switch: float = SWITCH) -
     first, counts = offsets[:-1][order], counts[order]
     longest = int(counts[0]) if len(counts) else 0
     active = np.searchsorted(-counts, -np.arange(longest), side="left")  # texts with a word at each step
-    path = np.zeros(len(scores), np.int8)
-    came = np.zeros(scores.shape, np.int8)
+    path = np.zeros(len(scores), np.int32)
+    came = np.zeros(scores.shape, np.int32)
     total = scores[first[:active[0]]].copy() if longest else scores
-    columns = np.arange(scores.shape[1], dtype=np.int8)
-    last = np.zeros(len(counts), np.int8)
+    columns = np.arange(scores.shape[1], dtype=np.int32)
+    last = np.zeros(len(counts), np.int32)
     for step in range(1, longest + 1):
         n = int(active[step]) if step < longest else 0
         if n < len(total):
@@ -97,7 +97,7 @@ class LanguageModel:
         """The words of the texts, and the number of each one's language."""
         words = Words(texts)
         if not len(words.starts):
-            return words, np.zeros(0, np.int8)
+            return words, np.zeros(0, np.int32)
         bucket = sequences(words)
         edges = np.column_stack([words.starts, words.ends + 1]).ravel()  # with the character behind it
         edges[-1] = min(edges[-1], len(bucket) - 1)

@@ -142,11 +142,14 @@ class Notices:
             reach = 2 * len(template)
             for start in self._starts(known, template, coverage).tolist():
                 text = int(np.searchsorted(words.offsets, start, side="right")) - 1
-                stop = min(start + reach + len(template), int(words.offsets[text + 1]))
-                pairs = align(words.hashes[start:stop].tolist(), template.tolist())
-                if len(pairs) >= coverage * len(template) and pairs[-1][0] - pairs[0][0] < reach:
-                    first, end = start + pairs[0][0], start + pairs[-1][0] + 1
-                    found.append((-len(pairs), end - first, -len(pairs) / len(template), first, end, text, name))
+                # A wide view may hold the notice several times, so narrower ones are tried as well.
+                for wide in (len(template), len(template) * 5 // 4, reach + len(template)):
+                    stop = min(start + wide, int(words.offsets[text + 1]))
+                    pairs = align(words.hashes[start:stop].tolist(), template.tolist())
+                    if len(pairs) >= coverage * len(template) and pairs[-1][0] - pairs[0][0] < reach:
+                        first, end = start + pairs[0][0], start + pairs[-1][0] + 1
+                        # Words in between count half against those that fit.
+                        found.append((end - first - 3 * len(pairs), end - first, -len(pairs) / len(template), first, end, text, name))
         taken: dict[int, list[tuple[int, int]]] = {}
         for _, _, share, first, end, text, name in sorted(found):
             if all(end <= a or first >= b for a, b in taken.get(text, ())):
@@ -156,7 +159,8 @@ class Notices:
 
 def find_licences(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES, coverage: float = 0.8) -> DataFrame:
     """``doc_id``, ``licence``, ``coverage``, ``first_word`` and ``n_words`` for every notice in
-    the whole text that has at least ``coverage`` of a template's words in order. Null texts
+    the whole text that has at least ``coverage`` of a template's words in order, within twice
+    the template's length. Null texts
     and texts without words have none; repeated rows are searched like any other."""
     ensure_package_on_executors(docs.sparkSession)
     templates = Notices(notices)

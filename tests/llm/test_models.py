@@ -2,11 +2,12 @@
 
 import os
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from citylake.llm import queries
-from citylake.llm.language import fit_languages, predict_languages
+from citylake.llm.language import best_path, fit_languages, predict_languages
 from citylake.llm.licences import NOTICES, Notices, align, find_licences, rising
 from citylake.llm.quality import fit_quality, score_quality
 from citylake.llm.repeats import whole_characters
@@ -129,3 +130,38 @@ def test_corpus_stages(spark):
         counts.append(result.count())
         docs = result
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
+
+
+@pytest.mark.parametrize("extra", [("quality", "n_bytes", "n_removed", "n_spans", "kept", "others"), ()])
+def test_stages_keep_columns_as_they_are(spark, extra):
+    """Made-up columns with the names of the operators' own, and a table with only id and text."""
+    text = "The report was read by all of the people in the town, and it was of use to them. "
+    docs = spark.createDataFrame([(k, text * (k + 1), *("mine" for _ in extra)) for k in range(5)], ["doc_id", "text", *extra])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, data_dir("sf0.001"))
+        assert kept.columns == docs.columns
+        assert all(set(r[2:]) <= {"mine"} for r in kept.collect())
+
+
+def test_notices_in_a_row_are_all_found():
+    """Made-up repeats of slightly changed notices."""
+    notice = "Licensed under an Apache License, Version 2.0. "
+    found = list(Notices(NOTICES).find(["Foo. " + notice * 3, notice * 2 + "Licensed now under the well known Apache License, Version 2.0"], 0.8))
+    assert sorted((text, first) for text, name, _, first, _ in found if "Apache" in name) == [(0, 1), (0, 9), (0, 17), (1, 0), (1, 8), (1, 16)]
+
+
+def test_best_path_equals_trying_all_paths():
+    from itertools import product
+
+    rng = np.random.default_rng(4)
+    for length, languages in ((1, 3), (5, 3), (6, 2)):
+        scores = rng.normal(size=(length, languages)).astype(np.float32)
+        value = lambda path: sum(scores[k, c] for k, c in enumerate(path)) - 0.7 * sum(a != b for a, b in zip(path, path[1:]))
+        best = max(value(path) for path in product(range(languages), repeat=length))
+        assert abs(value(best_path(scores, np.array([0, length]), 0.7)) - best) < 1e-5
+
+
+def test_more_languages_than_a_byte_can_count():
+    scores = np.zeros((2, 200), np.float32)
+    scores[:, 150] = 1
+    assert best_path(scores, np.array([0, 2])).tolist() == [150, 150]
