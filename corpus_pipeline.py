@@ -14,9 +14,20 @@ from citylake.llm.queries import default_ranks, table
 from citylake.session import materialize
 
 
+def guarded(docs: DataFrame) -> DataFrame:
+    """Id, text, and the other columns under names that no operator uses for its own."""
+    return docs.select("doc_id", "text", *[F.col(c).alias(f"own_{k}") for k, c in enumerate(docs.columns)
+                                           if c not in ("doc_id", "text")])
+
+
+def restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"own_{k}").alias(c) for k, c in enumerate(columns)])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likelier good text than not."""
-    return quality.score_quality(docs, quality.fit_quality(docs)).filter("quality >= 0.5").select(docs.columns)
+    judged = quality.score_quality(guarded(docs), quality.fit_quality(docs.select("doc_id", "text")))
+    return restored(judged.filter("quality >= 0.5"), docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,9 +39,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """All documents without the passages that an earlier one has; of characters that a cut
     leaves incomplete, nothing remains."""
     text = F.expr("try_validate_utf8(cast(kept as string))")
-    found = repeats.remove_repeats(docs)
-    return found.withColumn("text", F.coalesce(text, repeats.whole_characters("kept"))).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = repeats.remove_repeats(guarded(docs)).withColumn("text", F.coalesce(text, repeats.whole_characters("kept")))
+    cut = restored(found, docs.columns)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
