@@ -362,7 +362,7 @@ def initial_city_attributes(stored_attributes: DataFrame, stored_cities: DataFra
     """Stored attributes keyed by (city key, tab, label key); rows of cities that
     are not stored cannot be keyed and are left out."""
     names = stored_cities.select(F.col("id").alias("id_city"), tx.name_key("name").alias("city_key"))
-    a = R.unique_attributes(stored_attributes).join(names, "id_city", "inner")
+    a = stored_attributes.join(names, "id_city", "inner")
     a = a.withColumn("label_key", tx.name_key("attribute")).filter(_nonempty("label_key"))
     best = F.max_by(F.struct(F.col("attribute_value").alias("value"), "description",
                              F.col("url").alias("link"), "created_on", "updated_on"),

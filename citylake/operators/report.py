@@ -13,6 +13,8 @@ range-partitioned sort plus per-partition offsets, never a single-task window.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,24 +44,17 @@ def is_headline(attr: Column) -> Column:
     return cond
 
 
-def unique_attributes(stored_attributes: DataFrame) -> DataFrame:
-    """Stored attributes with copies removed: rows equal in (id_city, tab,
-    attribute) are copies of one stored row."""
-    return stored_attributes.dropDuplicates(["id_city", "tab", "attribute"])
-
-
 def headline_attributes(stored_attributes: DataFrame) -> DataFrame:
     """Scores attributes whose name ends with one of the five headline names
     (case ignored; 'Family Safety' counts as Safety)."""
-    a = unique_attributes(stored_attributes)
-    return (a.filter((F.col("tab") == "Scores") & is_headline(F.col("attribute")))
+    return (stored_attributes.filter((F.col("tab") == "Scores") & is_headline(F.col("attribute")))
             .select("id_city", "attribute", "attribute_value", "description"))
 
 
 def sum_scores(stored_attributes: DataFrame) -> DataFrame:
     """Per city with a Scores row: summed bar fractions of Overall Score and of
     Fun attributes (NULL when no non-NULL value matches)."""
-    a = unique_attributes(stored_attributes).filter(F.col("tab") == "Scores")
+    a = stored_attributes.filter(F.col("tab") == "Scores")
     attr = F.col("attribute")
     return a.groupBy("id_city").agg(
         F.sum(F.when(_ends_with(attr, "Overall Score"), F.col("attribute_value"))).alias("overall_value"),
@@ -237,3 +232,19 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Write (pos, line) rows as a text file in pos order; part files sort in
     the same order, so their concatenation is the whole file."""
     lines.orderBy("pos").select("line").write.mode("errorifexists").text(path)
+
+
+def compare_reports(old: DataFrame, new: DataFrame, values: Collection[str]) -> DataFrame:
+    """Cities that only one of two reports has, or whose ``values`` differ, with the values of both.
+
+    Cities match by name key. NULL equals NULL; another spelling of the city or place in the
+    report is no change.
+    """
+    def side(report: DataFrame, name: str) -> DataFrame:
+        rows = report.filter("city is not null and country is not null")
+        return rows.select(tx.name_key("city").alias("city_key"), F.struct(*values).alias(name))
+
+    both = side(old, "old").join(side(new, "new"), "city_key", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "city_key", change.alias("change"), *[F.col(f"{side}.{v}").alias(f"{side}_{v}") for v in values for side in ("old", "new")])

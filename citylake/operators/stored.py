@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +84,56 @@ def _missing_parent(child: DataFrame, fk: str, parent: DataFrame, tbl: str, rule
             .select(F.lit(tbl).alias("tbl"), F.lit(rule).alias("rule"), "row_key"))
 
 
+# Of the tables that a load writes: unique columns, column lengths, allowed values, and where
+# each reference leads. Rows are named by the first column.
+LOADED_UNIQUE = [("currencies", "name"), ("countries", "iso2"), ("countries", "iso3"), ("countries", "iso_numeric"), ("cities", "iata_code")]
+LOADED_LENGTHS = {
+    "continents": ("name_key", {"name": 50}), "currencies": ("code", {"name": 50, "code": 10}),
+    "countries": ("name_key", COUNTRY_LENGTHS), "cities": ("name_key", CITY_LENGTHS),
+    "tabs": ("name", {"name": 100}), "attributes": ("label_key", {"label": 255}),
+    "city_attributes": ("city_key", {"description": 255, "link": 255}), "pros_and_cons": ("city_key", {"description": 250}),
+    "weather": ("city_key", {"value": 255, "description": 255}), "photos": ("city_key", {"src": 255})}
+LOADED_VALUES = {"city_edges": ("city_key", "type", [0, 1, 2]), "pros_and_cons": ("city_key", "type", ["P", "C"])}
+LOADED_REFERENCES = [
+    ("countries", "continent", "continents", "name_key"), ("countries", "currency_code", "currencies", "code"),
+    ("cities", "country", "countries", "name_key"), ("attributes", "tab", "tabs", "name"), ("city_edges", "related_key", "cities", "name_key"),
+    *((t, "city_key", "cities", "name_key") for t in ("city_attributes", "pros_and_cons", "weather", "reviews", "photos", "city_edges"))]
+# References by spelling are compared by name key.
+SPELLED = ("continent", "country")
+# How the tables and columns are called in reports of breaches.
+REPORTED_TABLES = {"city_edges": "cities_relationships", "weather": "monthly_weathers_attributes"}
+REPORTED_COLUMNS = {("attributes", "label"): "name", ("city_attributes", "link"): "url", ("weather", "value"): "attribute_value"}
+
+
+def check_loaded_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Breaches in the twelve tables of a finished load, as (tbl, rule, row_key): values that should
+    be unique, texts too long for their column, edge and pro or con types that do not exist, and
+    references to rows that do not. NULLs break nothing."""
+    label = lambda tbl, kind, column: (REPORTED_TABLES.get(tbl, tbl), f"{kind}:{REPORTED_COLUMNS.get((tbl, column), column)}")
+    named = lambda df, key, tbl, kind, column: df.select(*[F.lit(x).alias(c) for x, c in zip(label(tbl, kind, column), ("tbl", "rule"))],
+                                                         F.col(key).cast("string").alias("row_key"))
+    parts = [_duplicates(tables[t], *label(t, "unique", c), F.col(c)) for t, c in LOADED_UNIQUE]
+    parts += [named(tables[t].filter(F.length(c) > most), key, t, "length", c)
+              for t, (key, limits) in LOADED_LENGTHS.items() for c, most in limits.items()]
+    parts += [named(tables[t].filter(~F.col(c).isin(allowed)), key, t, "check", c) for t, (key, c, allowed) in LOADED_VALUES.items()]
+    for t, column, parent, parent_key in LOADED_REFERENCES:
+        key = LOADED_LENGTHS.get(t, ("city_key",))[0]
+        child = tables[t].select(F.col(key).alias("key"), (tx.name_key(column) if column in SPELLED else F.col(column)).alias("ref"))
+        missing = child.filter("ref is not null").join(tables[parent].select(F.col(parent_key).alias("ref")), "ref", "left_anti")
+        parts.append(named(missing, "key", t, "foreign", column))
+    # Labels of attributes and weather must be registered with their tab.
+    known = tables["attributes"].select("tab", "label_key")
+    for t, rows in (("city_attributes", tables["city_attributes"]), ("weather", tables["weather"].withColumn("tab", F.lit("Weather")))):
+        rows = rows.withColumn("label_key", tx.name_key("label_key"))
+        parts.append(named(rows.filter("label_key != ''").join(known, ["tab", "label_key"], "left_anti"), "city_key", t, "foreign", "attribute"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_constraints(stored_cities: DataFrame, stored_countries: DataFrame,
                       stored_attributes: DataFrame, stored_reviews: DataFrame) -> DataFrame:
     """Rows that break a unique key, a foreign key or a column length (NULLs
     exempt), as (tbl, rule, row_key)."""
-    attrs = R.unique_attributes(stored_attributes)
+    attrs = stored_attributes
     parts = [
         _duplicates(stored_cities, "cities", "unique:name", tx.name_key("name")),
         _duplicates(stored_cities, "cities", "unique:iata_code", F.col("iata_code")),

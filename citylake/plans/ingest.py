@@ -92,6 +92,11 @@ def read_run(spark: SparkSession, run_dir: str) -> dict[str, DataFrame | None]:
     return out
 
 
+def written_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The twelve tables of a run as they were written."""
+    return {name: spark.read.schema(schemas.RUN_SCHEMAS[name]).parquet(f"{run_dir}/{name}") for name in RUN_TABLES}
+
+
 def report_tables(run: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cities, countries and attributes of a run as the city report reads them, with name
     keys as ids. Countries without a continent are left out."""
@@ -166,8 +171,7 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
         [(str(run_ts), _dt.datetime.now(_dt.timezone.utc).isoformat(), ",".join(RUN_TABLES))],
         "run_ts string, finished_at string, tables string")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{run_dir}/{MANIFEST}")
-    return {name: spark.read.schema(schemas.RUN_SCHEMAS[name]).parquet(f"{run_dir}/{name}")
-            for name in RUN_TABLES}
+    return written_tables(spark, run_dir)
 
 
 def outcome_counts(weighted: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from citylake.operators import api as A
 from citylake.operators import extract as X
 from citylake.operators import listing as LI
 from citylake.operators import merge as M
+from citylake.operators import near_names as NN
 from citylake.operators import pages as P
 from citylake.operators import report as R
 from citylake.operators import stored as ST
@@ -362,6 +363,16 @@ def unmatched_lookups(spark, tables_dir):
     return A.unmatched_lookups(M.loaded_pages(parsed_pages(spark, tables_dir, NO_TABS)), countries, cities)
 
 
+def suggest_api_matches(spark, tables_dir, max_distance: int = 2):
+    """The closest API names for the page names that the lookups do not know."""
+    countries, cities = _lookups(spark, tables_dir)
+    loaded = loaded_pages(spark, tables_dir, NO_TABS)
+    missed = materialize(A.unmatched_lookups(loaded, countries, cities).filter("name != '-'"), "unmatched_names")
+    known = (cities.select(F.lit("city").alias("kind"), F.col("city_name").alias("name"))
+             .unionByName(countries.select(F.lit("country").alias("kind"), F.col("country_name").alias("name"))))
+    return NN.closest_names(missed, known, max_distance)
+
+
 def merge_continents(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Continents after merging the run."""
     cur = M.initial_continents(_t(spark, tables_dir, "stored_countries"))
@@ -473,6 +484,22 @@ def load_and_report(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | Non
     return R.city_report(*IN.report_tables(IN.read_run(spark, run_dir)), **report_args)
 
 
+def check_loaded_tables(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None = None, previous_run: str | None = None):
+    """Load every fetched page, then check the twelve tables: unique values, references, types and lengths."""
+    run_dir = run_dir or new_run_dir(spark, "check_loaded_tables")
+    IN.ingest_cities(spark, tables_dir, run_ts, run_dir, previous_run)
+    return ST.check_loaded_tables(IN.written_tables(spark, run_dir))
+
+
+REPORT_VALUES = ("rank", "country", "continent", "overall_score", "cost", "internet", "fun", "safety")
+
+
+def report_changes(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None = None):
+    """What loading every fetched page changes in the city report: cities added, removed or changed."""
+    old, new = city_report(spark, tables_dir), load_and_report(spark, tables_dir, run_ts, run_dir)
+    return R.compare_reports(old, new, REPORT_VALUES)
+
+
 # ---- stored-table reports and checks -----------------------------------------------
 
 def check_constraints(spark, tables_dir):
@@ -568,6 +595,25 @@ def stream_ingest(spark, tables_dir, run_ts=DEFAULT_RUN_TS, max_files_per_trigge
     return SI.stream_cities(spark, state_dir, tables_dir).select(*CITY_COLUMNS)
 
 
+def stream_late_rows(spark, tables_dir, run_ts=DEFAULT_RUN_TS, deliveries: int = 3,
+                     state_dir: str | None = None, checkpoint_dir: str | None = None):
+    """Merge arriving pages in the order they arrive, in several deliveries with a restart of the
+    stream between them; what became of each city, its late pages and its new reviews."""
+    from citylake.streaming import ingest as SI
+
+    if state_dir is None or checkpoint_dir is None:
+        state_dir, checkpoint_dir = _stream_dirs(spark, "stream_late_rows")
+    arriving = _t(spark, tables_dir, "arriving_pages")
+    source = new_run_dir(spark, "arrived")
+    at = F.unix_micros(F.col("arrived_at").cast("timestamp"))
+    cuts = arriving.select(at.alias("at")).approxQuantile("at", [k / deliveries for k in range(1, deliveries)], 0.01)
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = arriving.filter((F.lit(low is None) | (at > F.lit(low))) & (F.lit(high is None) | (at <= F.lit(high))))
+        part.select("url", "status", "fetched_at", "html").write.mode("append").parquet(source)
+        SI.stream_ingest(spark, source, tables_dir, state_dir, checkpoint_dir, run_ts).awaitTermination()
+    return SI.arrivals_by_city(spark, state_dir, tables_dir, arriving)
+
+
 def stream_new_reviews(spark, tables_dir, max_files_per_trigger: int | None = None,
                        state_dir: str | None = None, checkpoint_dir: str | None = None):
     """Newly published reviews appended as pages stream in."""

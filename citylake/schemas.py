@@ -14,6 +14,7 @@ def struct(*fields) -> T.StructType:
 
 # ---- inputs ---------------------------------------------------------------
 CITY_PAGES = struct(("url", S), ("status", I), ("fetched_at", TS), ("html", S))
+ARRIVING_PAGES = T.StructType([T.StructField("arrived_at", TS), *CITY_PAGES])
 LISTING_PAGES = struct(("url", S), ("fetched_at", TS), ("html", S))
 API_PAGES = struct(("resource", S), ("fetched_at", TS), ("body", S))
 
@@ -35,6 +36,7 @@ STORED_REVIEWS = struct(
 
 TABLES = {
     "city_pages": CITY_PAGES,
+    "arriving_pages": ARRIVING_PAGES,
     "listing_pages": LISTING_PAGES,
     "api_pages": API_PAGES,
     "stored_countries": STORED_COUNTRIES,

@@ -162,7 +162,7 @@ def test_quartile_ranks_are_close(spark):
 
 def test_price_values(spark):
     df = spark.createDataFrame([("$1,376",), ("€2.5k / mo",), ("free",), (None,)], "p string")
-    assert [r[0] for r in df.select(AN.price_value(F.col("p"))).collect()] == [1376.0, 2.5, None, None]
+    assert [r[0] for r in df.select(AN.price_value(F.col("p"))).collect()] == [1376.0, 2500.0, None, None]
 
 
 def test_reciprocal_links_equal_a_pair_search(spark):

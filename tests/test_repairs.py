@@ -36,6 +36,11 @@ def test_saved_lookups_in_any_layout(spark, out_dir):
             json.dump(saved, f, indent=indent)
         assert {(r.city_name, r.iata_code) for r in lookup_snapshot(spark, path, "cities", never).collect()} == {("Lisbon", "LIS"), ("Porto", "OPO")}
     records = A.scan_api_pages(api_pages(spark, {"pagination": {"offset": 0}, "data": [{"city_name": "Faro"}]}))
+    with open(f"{out_dir}/nothing.json", "w") as f:
+        f.write("{}")
+    for _ in range(2):  # a saved lookup without names stays as it is
+        assert [r.city_name for r in lookup_snapshot(spark, f"{out_dir}/nothing.json", "cities", lambda: records).collect()] == ["Faro"]
+        assert open(f"{out_dir}/nothing.json").read() == "{}"
     path = f"{out_dir}/empty"
     assert lookup_snapshot(spark, path, "cities", lambda: records.limit(0)).count() == 0
     assert [r.city_name for r in lookup_snapshot(spark, path, "cities", lambda: records).collect()] == ["Faro"]
