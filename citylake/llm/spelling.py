@@ -92,18 +92,43 @@ def _node_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["prefix", "suffix", "number", "kind"])
 
 
+def _near(prefix: np.ndarray, suffix: np.ndarray, number: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that meet another one at a pair of nodes (rows sorted by pair), how many they
+    meet there, and the smallest number among those."""
+    pair = np.cumsum((prefix != np.roll(prefix, 1)) | (suffix != np.roll(suffix, 1)))
+    n, best, k = np.zeros(len(number), np.int64), np.full(len(number), np.iinfo(np.int64).max), 1
+    # A pair has at most one whole word, and one word for each letter that can be skipped.
+    while len(a := np.flatnonzero(pair[k:] == pair[:-k])):
+        both = (kind[a] != WHOLE) & (kind[a + k] != WHOLE)
+        a = a[both | (kind[a] + kind[a + k] == SKIPPED)]
+        b = a + k
+        n[a], best[a] = n[a] + 1, np.minimum(best[a], number[b])
+        n[b], best[b] = n[b] + 1, np.minimum(best[b], number[a])
+        k += 1
+    return number[n > 0], n[n > 0], best[n > 0]
+
+
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = lambda rows: pa.RecordBatch.from_arrays([pa.array(c) for c in _near(*rows)], ["number", "n_near", "best"])
+    held = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int8)]
+    for batch in batches:
+        if batch.num_rows:
+            rows = [np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns)]
+            done = int(np.argmax((rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])))  # the last pair may go on
+            yield packed([c[:done] for c in rows])
+            held = [c[done:] for c in rows]
+    yield packed(held)
+
+
 def near_words(numbered: DataFrame) -> DataFrame:
     """For each ``number`` of a word with neighbours, how many it has (``n_near``) and the
     smallest of their numbers (``best``). Neighbours differ by exactly one inserted, deleted
     or replaced letter."""
     ensure_package_on_executors(numbered.sparkSession)
     pairs = numbered.select("word", "number").mapInArrow(_node_pairs, "prefix long, suffix long, number long, kind byte")
-    # One pair has at most one whole word, and one word for each letter that can be skipped.
-    met = pairs.groupBy("prefix", "suffix").agg(F.collect_list(F.struct("number", "kind")).alias("words")).filter("size(words) > 1")
-    near = f"""transform(words, w -> struct(w.number as number, transform(filter(words, v -> v.number != w.number
-               and (v.kind != {WHOLE} and w.kind != {WHOLE} or v.kind + w.kind = {SKIPPED})), v -> v.number) as near))"""
-    return (met.select(F.expr(f"inline({near})")).filter("size(near) > 0")
-            .groupBy("number").agg(F.sum(F.size("near")).alias("n_near"), F.min(F.array_min("near")).alias("best")))
+    return (pairs.repartition("prefix", "suffix").sortWithinPartitions("prefix", "suffix")
+            .mapInArrow(_meetings, "number long, n_near long, best long")
+            .groupBy("number").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best")))
 
 
 def group_spellings(docs: DataFrame, shortest: int = 5, least: int = 3, ratio: int = 2) -> DataFrame:
