@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from citylake import schemas
+from citylake.operators import merge as M
 from citylake.operators import pages as P
 from citylake.plans import ingest as IN
 from citylake.plans import jobs
@@ -173,3 +174,27 @@ def test_a_batch_rewrites_only_the_buckets_of_its_cities(spark):
     for name in kept.TABLES:
         if kept.key_of(name) == "city_key":
             assert sum(folder == last for (table, _), folder in held.items() if table == name) == 1, name
+
+
+def test_late_arrivals_by_city(spark):
+    """Deliveries of made-up pages: cities as one load gives them, late pages and new reviews as plain counting does."""
+    pages = _made_up_arrivals()
+    arrived = [(dt.datetime(2026, 4, 1, k // 2), *page) for k, page in enumerate(pages)]
+    tables = write_tables(spark, {"arriving_pages": arrived, "city_pages": pages, "stored_cities": [(1, "Alba", 1, *[None] * 7, ts(1), None)],
+                                  "stored_reviews": [(1, "old", dt.date(2021, 2, 1), ts(1))]})
+    found = {r.name_key: r for r in jobs.stream_late_rows(spark, tables, deliveries=2).collect()}
+    values = ["name", "city_rank", "country", "geoname_id"]
+    batch = {r.name_key: r for r in jobs.ingest_cities(spark, tables).collect()}
+    assert {k: [r[v] for v in values] for k, r in found.items()} == {k: [r[v] for v in values] for k, r in batch.items()}
+    loaded = M.loaded_pages(jobs.parsed_pages(spark, tables)).select("city_key", "url", "fetched_at").collect()
+    first = {}
+    for at, url, _, fetched_at, _ in arrived:
+        first.setdefault((url, fetched_at), at)
+    came = [(r.city_key, first[r.url, r.fetched_at], (r.fetched_at, r.url)) for r in loaded]
+    gained = [r.city_key for r in jobs.append_new_reviews(spark, tables).collect()]
+    for key, r in found.items():
+        own = [(at, seq) for city, at, seq in came if city == key]
+        assert r.late_pages == sum(any(a < at and s > seq for a, s in own) for at, seq in own), key
+        assert r.new_reviews == gained.count(key), key
+        assert r.fetched_at == (max(seq for _, seq in own)[0] if own else None), key
+    assert found["alba"].late_pages
