@@ -23,6 +23,8 @@ from citylake.operators import near_names as NN
 from citylake.operators import pages as P
 from citylake.operators import report as R
 from citylake.operators import stored as ST
+from citylake.operators import travel as TR
+from citylake.operators import trends as TD
 from citylake.plans import ingest as IN
 from citylake.session import materialize, new_run_dir
 from citylake.sources import lookups as LK
@@ -653,3 +655,45 @@ def reciprocal_links(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
     """Pairs of cities that list each other as related."""
     edges = M.merge_city_edges(loaded_pages(spark, tables_dir, RELATED_TABS), run_ts)
     return AN.reciprocal_links(edges)
+
+
+def where_to_go_by_month(spark, tables_dir, lowest: float = 18, highest: float = 28, n: int = 10, run_ts=DEFAULT_RUN_TS):
+    """For each month, the best-ranked cities with a pleasant felt temperature."""
+    loaded = loaded_pages(spark, tables_dir, ("Scores", "Weather"))
+    return TR.where_to_go_by_month(loaded, M.merge_weather(loaded, run_ts), lowest, highest, n)
+
+
+def nearest_cities(spark, tables_dir, n: int = 10):
+    """The nearest other cities of each stored city on the globe."""
+    return TR.nearest_cities(_t(spark, tables_dir, "stored_cities"), n)
+
+
+def city_hubs(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """How central each city is in the network of related cities."""
+    loaded = loaded_pages(spark, tables_dir, RELATED_TABS)
+    return TR.city_hubs(M.merge_city_edges(loaded, run_ts), loaded.select("city_key"))
+
+
+def cheaper_similar_cities(spark, tables_dir, run_ts=DEFAULT_RUN_TS, run_dir: str | None = None, previous_run: str | None = None):
+    """Load every fetched page, then find for each city the similar ones that cost less."""
+    run_dir = run_dir or new_run_dir(spark, "cheaper_similar_cities")
+    report = load_and_report(spark, tables_dir, run_ts, run_dir, previous_run)
+    return TR.cheaper_similar_cities(report, IN.read_run(spark, run_dir)["city_edges"])
+
+
+def layout_drift(spark, tables_dir):
+    """Per week, the share of loaded pages that show each label."""
+    return TD.layout_drift(loaded_pages(spark, tables_dir, (*ATTRIBUTE_TABS, "Weather")))
+
+
+def review_keywords(spark, tables_dir, n: int = 10):
+    """The words most typical of each city's reviews, stored and newly appended ones."""
+    current = _current_reviews(spark, tables_dir)
+    appended = M.append_new_reviews(loaded_pages(spark, tables_dir, ("Reviews",)), current)
+    return TD.review_keywords(current.select("city_key", "description").unionByName(appended.select("city_key", "description")), n)
+
+
+def dashboard_trends(spark, tables_dir, run_ts=DEFAULT_RUN_TS):
+    """The city report as it stood at each month's end, summed up by continent."""
+    countries, cities = (materialize(lookup, "lookup") for lookup in _lookups(spark, tables_dir))
+    return TD.dashboard_trends(loaded_pages(spark, tables_dir, ("Scores",)), countries, cities, IN.initial_tables(spark, tables_dir), run_ts)
