@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ TRANSITIONS = np.array([
     [OPEN, SYMBOLS, ONE_LEFT, TWO_LEFT],      # identity, for padding
 ], np.uint8)
 _PIECES_KEPT = 400_000
+_LONG_PIECE = 200  # Bytes; longer pieces are merged one by one.
 
 
 def _packed(functions: np.ndarray) -> np.ndarray:
@@ -120,6 +122,7 @@ class BytePairs:
                 a, b = self.ranks.get(token[:k]), self.ranks.get(token[k:])
                 if a is not None and b is not None:
                     pairs[a << 32 | b] = rank
+        self.pairs = pairs
         self.keys = np.array(sorted(pairs), np.uint64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.uint32)
         size = max(self.ranks.values()) + 1
@@ -165,6 +168,33 @@ class BytePairs:
             keep[at + 1] = False
             data, owner = data[keep], owner[keep]
 
+    def merge_long(self, piece: bytes) -> bytes:
+        """What :meth:`merge` gives for one piece, in time that hardly grows faster than its length:
+        a heap holds the pairs that can be joined, lowest rank and leftmost first."""
+        single = self.single[np.frombuffer(piece, np.uint8)]
+        n = len(single)
+        ranks = self._rank(single[:-1], single[1:]).astype(np.uint64) << np.uint64(32) | np.arange(n - 1, dtype=np.uint64)
+        heap = ranks[ranks >> np.uint64(32) != 0xFFFFFFFF].tolist()
+        heapify(heap)
+        tokens, before, after = single.tolist(), list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def rank(left: int, right: int) -> int | None:
+            return self.pairs.get(tokens[left] << 32 | tokens[right]) if left >= 0 and right < n else None
+
+        while heap:
+            lowest, i = divmod(heappop(heap), 1 << 32)
+            j = after[i]
+            if tokens[i] is None or rank(i, j) != lowest:  # joined with another since
+                continue
+            tokens[i], tokens[j], after[i] = lowest, None, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                new = rank(left, right)
+                if new is not None:
+                    heappush(heap, new << 32 | left)
+        return np.array([t for t in tokens if t is not None], "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         for a, b in blocks(texts):
@@ -178,7 +208,9 @@ class BytePairs:
             raw = [p.encode("utf-8", "replace") for p in new]
             whole = [self.ranks.get(p) for p in raw]
             self.cache.update((p, r.to_bytes(4, "little")) for p, r in zip(new, whole) if r is not None)
-            rest = [i for i, r in enumerate(whole) if r is None]
+            long = [i for i, r in enumerate(whole) if r is None and len(raw[i]) > _LONG_PIECE]
+            self.cache.update((new[i], self.merge_long(raw[i])) for i in long)
+            rest = [i for i, r in enumerate(whole) if r is None and len(raw[i]) <= _LONG_PIECE]
             if rest:
                 self.cache.update(zip([new[i] for i in rest], self.merge([raw[i] for i in rest])))
             ids = list(map(self.cache.__getitem__, pieces))

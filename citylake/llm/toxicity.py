@@ -28,7 +28,7 @@ PLAIN, INSULT, THREAT, TARGET, NEGATION, REPORT, MILD, AIMED, END = range(9)
 # English, German, French and Spanish words by what they do in a clause.
 LEXICON = {
     TARGET: "you your he she they him her them people du ihr euch dich er sie tu vous toi il elle ils tú usted vosotros él ella ellos",
-    NEGATION: "not no never nobody isn aren don nicht kein keine nie ne pas jamais aucun no nunca jamás ningún",
+    NEGATION: "not no never nobody isn aren wasn weren don doesn didn wouldn couldn shouldn hasn haven cannot nicht kein keine nie ne pas jamais aucun no nunca jamás ningún",
     REPORT: "said says say wrote writes claimed quoted called sagte schrieb behauptet dit écrit affirmé dijo escribió afirmó",
     THREAT: "kill hurt destroy shoot stab beat umbringen töten erschießen tuer frapper détruire matar golpear destruir",
 }
@@ -139,11 +139,13 @@ class ToxicGrammar:
         out[:, 1] *= 100 / np.maximum(np.diff(words.offsets), 100)
         return out
 
-    @staticmethod
-    def _same_clause(words: Words, k: int) -> bool:
-        """Whether the clause goes on after a word."""
+    def _same_clause(self, words: Words, k: int) -> bool:
+        """Whether the clause goes on after a word; after a reporting verb, what it quotes belongs to it."""
         between = words.points[words.ends[k]:words.starts[k + 1]]
-        return len(between) == 1 or not np.isin(between, _BREAKS).any()
+        if len(between) == 1 or not np.isin(between, _BREAKS).any():
+            return True
+        return (self.symbols.get(int(words.hashes[k])) == REPORT and bool(np.isin(between, _QUOTES).any())
+                and not np.isin(between, _STOPS).any())
 
     def score(self, texts: list[str]) -> np.ndarray:
         found = np.minimum(self.clauses(texts), 4)
@@ -151,6 +153,8 @@ class ToxicGrammar:
 
 
 _BREAKS = np.array([ord(c) for c in ".,;:!?\n\"“”«»()"], np.uint32)
+_QUOTES = np.array([ord(c) for c in ":\"“„«"], np.uint32)
+_STOPS = np.array([ord(c) for c in ".;!?\n"], np.uint32)
 
 
 def learned_stems(counts: Iterable[tuple[int, str, int, int]], toxic: int, clean: int) -> dict[tuple[int, str], float]:

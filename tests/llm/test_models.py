@@ -44,6 +44,10 @@ def test_toxic_clauses_weigh_more_than_words():
     strength = lambda text: grammar.clauses([text])[0, 0]
     assert strength("you are an idiot") > strength("an idiot passed") > strength("he is not an idiot") > strength("hello")
     assert strength("idiot, he said") > strength("he said idiot")
+    for quoted in ('he said "you are an idiot"', "he said: you are an idiot", "he wrote, “you are an idiot”"):
+        assert strength(quoted) == strength("he said you are an idiot") < strength("you are an idiot")
+    assert strength("he said so. You are an idiot") == strength("he said, you are an idiot") == strength("you are an idiot")
+    assert strength("he doesn't look like an idiot") == strength("he is not an idiot")
     assert strength("I will kill you") > 0 == strength("to kill time")
 
 
