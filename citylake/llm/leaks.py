@@ -11,6 +11,7 @@ item and are not looked up.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -24,12 +25,16 @@ from citylake.llm.textarrays import Words, blocks, mix, powers, text_column
 from citylake.session import ensure_package_on_executors
 
 BITS = 64
-# Texts that share four fifths of their shingles differ in 10 of 64 bits on average,
-# with a standard deviation of 3.
-RADIUS = 18
 ITEMS_BYTES = 32 << 20
 
 
+def radius_for(threshold: float) -> int:
+    """How many bits may differ where texts are at least ``threshold`` similar: the mean, by the angle
+    between their shingle counts, and almost three standard deviations (18 for 0.8)."""
+    share = math.acos(2 * threshold / (1 + threshold)) / math.pi
+    return min(BITS - 1, round(BITS * share + 2.9 * math.sqrt(BITS * share * (1 - share))))
+
+
 def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive words, wherever texts begin."""
     n = max(0, len(hashes) - size + 1)
@@ -51,12 +56,13 @@ def _fingerprints(votes: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items of one length in words, indexed by blocks of their fingerprints."""
 
-    def __init__(self, length: int, size: int, ids: list, words: list[np.ndarray]):
+    def __init__(self, length: int, size: int, ids: list, words: list[np.ndarray], radius: int):
+        self.radius = radius
         self.length, self.size, self.ids = length, min(size, length), ids
         self.shingles = [_runs(w, self.size) for w in words]
         self.prints = np.concatenate([_fingerprints(_bits(s).sum(0)[None]) for s in self.shingles])
         self.counts = [Counter(s.tolist()) for s in self.shingles]
-        edges = np.linspace(0, BITS, RADIUS + 2).astype(int)
+        edges = np.linspace(0, BITS, radius + 2).astype(int)
         self.cuts = [(np.uint64(a), np.uint64((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
         self.tables = []
         for shift, mask in self.cuts:
@@ -73,7 +79,7 @@ class Items:
             which = np.repeat(np.arange(len(prints)), b - a)
             place = np.arange(len(which)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + np.repeat(a, b - a)
             item = order[place]
-            close = np.bitwise_count(prints[which] ^ self.prints[item]) <= RADIUS
+            close = np.bitwise_count(prints[which] ^ self.prints[item]) <= self.radius
             found.append(which[close] * len(self.ids) + item[close])
         pairs = np.unique(np.concatenate(found))
         return pairs // len(self.ids), pairs % len(self.ids)
@@ -82,13 +88,13 @@ class Items:
 class Benchmark:
     """The items, by their length in words; items without words are left out."""
 
-    def __init__(self, rows: list[tuple], size: int):
+    def __init__(self, rows: list[tuple], size: int, threshold: float):
         words = Words([text or "" for _, text in rows])
         by_length: dict[int, list] = {}
         for (item, _), a, b in zip(rows, words.offsets, words.offsets[1:]):
             if b > a:
                 by_length.setdefault(int(b - a), []).append((item, words.hashes[a:b]))
-        self.items = [Items(n, size, *map(list, zip(*found))) for n, found in sorted(by_length.items())]
+        self.items = [Items(n, size, *map(list, zip(*found)), radius_for(threshold)) for n, found in sorted(by_length.items())]
         self.known = {}
         for size in {i.size for i in self.items}:
             values = np.unique(np.concatenate([s for i in self.items if i.size == size for s in i.shingles]))
@@ -147,13 +153,13 @@ class Benchmark:
             yield t, item, *found
 
 
-def _indexes(benchmark: DataFrame, size: int) -> Iterator[Benchmark]:
+def _indexes(benchmark: DataFrame, size: int, threshold: float) -> Iterator[Benchmark]:
     """The benchmark in parts of bounded size, each small enough to send to every executor."""
     total = benchmark.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     parts = -(-total // ITEMS_BYTES)
     for k in range(parts):
         part = benchmark.filter(F.expr(f"pmod(xxhash64(item_id, text), {parts}) = {k}"))
-        yield Benchmark([tuple(r) for r in part.select("item_id", "text").distinct().collect()], size)
+        yield Benchmark([tuple(r) for r in part.select("item_id", "text").distinct().collect()], size, threshold)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
@@ -171,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, si
     schema = f"doc_id long, item_id {kind.simpleString()}, similarity double, first_word long, n_words long"
     types = [to_arrow_type(kind), pa.float64(), pa.int64(), pa.int64()]
     found = spark.createDataFrame([], schema)
-    for part in _indexes(benchmark, size):
+    for part in _indexes(benchmark, size, threshold):
         index = spark.sparkContext.broadcast(part)
 
         def run(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
@@ -191,7 +197,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, si
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """The rows of ``docs`` whose text has no stretch similar to a benchmark item."""
     ensure_package_on_executors(docs.sparkSession)
-    for part in _indexes(benchmark, size):
+    for part in _indexes(benchmark, size, threshold):
         index = docs.sparkSession.sparkContext.broadcast(part)
 
         def run(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:

@@ -60,3 +60,5 @@ def test_items_that_lack_words_at_an_end(spark):
     assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in found} == set(expected(docs, items, 0.8))
     assert {r.doc_id: r.n_words for r in found} == {10 * k + n: 50 - n for k in range(30) for n in range(10)}
     assert {r.doc_id for r in drop_leaks(frame, bench).collect()} == {1000 + k for k in range(30)}
+    loose = {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in find_leaks(frame, bench, 0.5).collect()}
+    assert loose == set(expected(docs, items, 0.5)) and {r[0] for r in loose} >= {1000 + k for k in range(30)}
