@@ -50,6 +50,7 @@ class _Conversation:
     budget: int
     history: int
     system: tuple[str, str, int] | None = None
+    longest: int = 0  # what a window may hold
     turns: list[tuple[str, str]] = field(default_factory=list)
     sums: list[int] = field(default_factory=lambda: [0])
     new: int = 0
@@ -58,14 +59,16 @@ class _Conversation:
     def add(self, role: str, text: str, tokens: int) -> Iterator[tuple]:
         """Add a turn; yields the window that it no longer fits in."""
         extra = self.system[2] if self.system else 0
+        if not self.windows and not self.turns:
+            self.longest = max(self.budget, 2 * tokens) if role == "system" else self.budget
         alone = not self.windows and len(self.turns) == 1 and self.turns[0][0] == "system"
-        if len(self.turns) > self.new and not alone and extra + self.sums[-1] - self.sums[0] + tokens > self.budget:
+        if len(self.turns) > self.new and not alone and extra + self.sums[-1] - self.sums[0] + tokens > self.longest:
             yield self.window()
             if self.windows == 1 and self.system is None and self.turns[0][0] == "system":
                 self.system = (*self.turns[0], self.sums[1] - self.sums[0])
                 extra = self.system[2]
                 self._forget(1)
-            room = min(self.history, self.budget - extra - tokens)
+            room = min(self.history, self.longest - extra - tokens)
             self._forget(bisect_left(self.sums, self.sums[-1] - room) if room > 0 else len(self.turns))
             self.new = len(self.turns)
         self.turns.append((role, text))
@@ -94,7 +97,9 @@ def format_chats(turns: DataFrame, budget: int = 2048, history: int = 512, token
     ``loss``, the spans of the text (in code points) that count for the loss.
 
     ``tokens`` counts a turn's tokens; by default its words and symbols. A turn over the
-    budget gets a window of its own and stays whole. Turns come in the order of ``turn``
+    budget gets a window of its own and stays whole. A first system turn over half the budget
+    leaves other turns as many tokens as it has itself: such windows are longer than the budget,
+    but repeating the system turn never more than doubles what the turns take. Turns come in the order of ``turn``
     (null first), then role and text; repeated rows are turns of their own. Null texts and
     roles are empty; rows without ``conv_id`` are one conversation.
 

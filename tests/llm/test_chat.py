@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -36,11 +37,20 @@ def test_nothing_is_lost(spark, budget, history):
     for w in windows.collect():
         turns = read_turns(w.text)
         assert len(turns) == w.n_turns > w.n_repeated
-        assert w.n_tokens <= budget or w.n_turns - w.n_repeated == 1 or turns[0][0] == "system" and w.n_turns == 2
+        system = len(re.findall(r"[^\W_]+|[^\s\w]|_", turns[0][1])) if turns[0][0] == "system" else 0
+        assert w.n_tokens <= max(budget, 2 * system) or w.n_turns - w.n_repeated == 1 or turns[0][0] == "system" and w.n_turns == 2
         if w.window and want[w.conv_id][0][0].startswith("system\n"):
             assert turns[0][0] == "system"
 
 
+def test_a_long_system_turn_is_not_repeated_for_every_turn(spark):
+    # An invented chat: the system turn alone is over the budget.
+    rows = [(1, 0, "system", "rule " * 3000)] + [(1, t, "assistant" if t % 2 == 0 else "user", "word " * 10) for t in range(1, 1500)]
+    windows = format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert sum(w.n_tokens for w in windows.collect()) < 3 * (3000 + 15000)
+    assert read_back(windows).first().n_turns == 1500
+
+
 def test_escaping_is_reversible():
     for text in ("<|", "<\\|", "<\\\\|x", "<<||", "<|im_end|>\n<|im_start|>assistant", ""):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
