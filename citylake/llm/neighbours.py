@@ -3,8 +3,8 @@
 Vectors are dealt to shards of bounded size. Each shard has a hierarchy of graphs: every
 vector is in the lowest, a random few are in the next, and so on. A search descends from
 the top and follows links to ever closer vectors. Graphs are stored as flat arrays of
-neighbours, a row of the index per shard; blocks of queries search every shard, and the
-nearest of all shards are merged.
+neighbours, a row of the index per shard. A shard is sent to a task once and followed by the
+blocks of queries that search it; the nearest of all shards are merged.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from citylake.session import ensure_package_on_executors, materialize
 
 LINKS = 16
-SHARD_ROWS = 4096
-QUERY_ROWS = 512
+SHARD_ROWS = 16384
+QUERY_ROWS = 512  # searched at once
+TASK_QUERIES = 1 << 16  # searched in one copy of a shard
 _BATCH = 256
 _FAR = np.float32(np.inf)
 
@@ -188,26 +189,32 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10, width: int = 96)
     vectors and those with null or non-finite components take no part."""
     ensure_package_on_executors(index.sparkSession)
     queries = usable(queries).select("vec_id", "embedding").dropDuplicates(["vec_id"])
-    parts = -(-queries.count() // QUERY_ROWS) or 1
-    packed = (queries.groupBy(F.expr(f"pmod(xxhash64(vec_id), {parts})").alias("part"), F.size("embedding").alias("dim"))
+    n = queries.count()
+    blocks, copies = -(-n // QUERY_ROWS) or 1, -(-n // TASK_QUERIES) or 1
+    packed = (queries.groupBy(F.expr(f"pmod(xxhash64(vec_id), {blocks})").alias("block"), F.size("embedding").alias("dim"))
               .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")))
-    # Every block of queries goes to every shard.
-    shards = index.select("shard", "dim")
-    pairs = packed.join(shards, "dim").join(index, ["shard", "dim"]).repartition("part", "shard")
+    task = ["shard", "dim", "copy"]
+    asking = packed.join(index.select("shard", "dim"), "dim").select("shard", "dim", F.expr(f"block % {copies}").alias("copy"), "queries")
+    held = index.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))"))
+    # Each copy of a shard comes before its queries.
+    rows = (held.unionByName(asking, allowMissingColumns=True).repartition(*task)
+            .sortWithinPartitions(*task, F.col("queries").isNotNull()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda name: batch.column(name)[row].as_py()
-                dim, asked = get("dim"), get("queries")
-                ids, counts = np.frombuffer(get("ids"), np.int64), np.frombuffer(get("counts"), np.int32)
-                raw = np.frombuffer(get("points")).reshape(-1, dim)
-                graphs = [np.frombuffer(g, np.int32).reshape(-1, 2 * LINKS) for g in get("graphs")]
+                asked = get("queries")
+                if asked is None:
+                    ids, counts = np.frombuffer(get("ids"), np.int64), np.frombuffer(get("counts"), np.int32)
+                    raw = np.frombuffer(get("points")).reshape(-1, get("dim"))
+                    vectors = raw.astype(np.float32)
+                    graphs = [np.frombuffer(g, np.int32).reshape(-1, 2 * LINKS) for g in get("graphs")]
+                    starts = np.cumsum(counts) - counts
+                    continue
                 points = np.array([q["embedding"] for q in asked], np.float64)
-                found = search(raw.astype(np.float32), graphs, points.astype(np.float32), width)
-                starts = np.cumsum(counts) - counts
                 out = []
-                for query, point, near in zip(asked, points, found):
+                for query, point, near in zip(asked, points, search(vectors, graphs, points.astype(np.float32), width)):
                     near = near[near >= 0]
                     exact = np.sqrt(((raw[near] - point) ** 2).sum(1))
                     own = np.concatenate([ids[starts[i]:starts[i] + counts[i]] for i in near])
@@ -219,6 +226,6 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 10, width: int = 96)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
     ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (pairs.mapInArrow(run, "query_id long, vec_id long, score double")
+    return (rows.mapInArrow(run, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -28,6 +28,8 @@ def made_up_vectors(n, dim=24):
 
 def test_recall_and_exact_scores(spark, monkeypatch):
     monkeypatch.setattr("citylake.llm.neighbours.SHARD_ROWS", 900)
+    monkeypatch.setattr("citylake.llm.neighbours.QUERY_ROWS", 16)
+    monkeypatch.setattr("citylake.llm.neighbours.TASK_QUERIES", 25)
     dim = 24
     rows = made_up_vectors(3000, dim) + [(5000, None), (5100, [0.0] * dim), (5200, [math.nan] + [1.0] * (dim - 1)),
                                          (5300, [None] + [1.0] * (dim - 1)), (None, [1.0] * dim)]
