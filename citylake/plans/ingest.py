@@ -2,7 +2,7 @@
 
 One run reads the fetched pages of the run, the API responses and the current
 tables (those of the previous run, or the previous load's stored_* tables),
-and writes a complete new set of tables under its own run folder:
+and writes the new tables under its own run folder:
 
     <run_dir>/parsed          parsed pages (each page parsed once, reused below)
     <run_dir>/quarantine      failed and skipped fetches, with reason and html
@@ -11,8 +11,12 @@ and writes a complete new set of tables under its own run folder:
     <run_dir>/continents, currencies, countries, cities, tabs, attributes,
               city_attributes, pros_and_cons, weather, reviews, photos,
               city_edges
+    <run_dir>/_places         the run folder that holds each bucket of the city tables
     <run_dir>/_manifest       written last; a run without it is incomplete
 
+After a first run, a run writes the city tables only for the buckets of its own cities
+(:mod:`citylake.plans.places`); ``read_run`` puts the tables together.
+
 Nothing is written over a table that is read, so a failed run leaves the
 previous tables intact and can simply be run again into a new folder. Writing
 the parsed pages first cuts the plan's lineage: a lost executor recomputes
@@ -22,6 +26,7 @@ from that table, not from the raw pages.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +37,13 @@ from citylake.functions import text as tx
 from citylake.operators import api as A
 from citylake.operators import merge as M
 from citylake.operators import pages as P
+from citylake.plans import places
 from citylake.sources.tables import read_table
 
 # Tables of a run, in the order they are written.
 RUN_TABLES = ["continents", "currencies", "countries", "cities", "tabs", "attributes",
               "city_attributes", "pros_and_cons", "weather", "reviews", "photos", "city_edges"]
 MANIFEST = "_manifest"
-# Keys that rows are sorted by within each written file.
-SORT_KEYS = {"cities": ["name_key"], "countries": ["name_key"], "city_attributes": ["city_key", "tab"],
-             "pros_and_cons": ["city_key"], "weather": ["city_key"], "reviews": ["city_key"],
-             "photos": ["city_key"], "city_edges": ["city_key"]}
 # Table writes of one run submitted at the same time.
 PARALLEL_WRITES = 4
 
@@ -79,22 +81,19 @@ def read_run(spark: SparkSession, run_dir: str) -> dict[str, DataFrame | None]:
     if not is_complete(spark, run_dir):
         raise ValueError(f"{run_dir} is not a finished run")
 
-    def rd(name):
-        return spark.read.schema(schemas.RUN_SCHEMAS[name]).parquet(f"{run_dir}/{name}")
-
-    attrs = rd("attributes")
-    tabs = rd("tabs").select(F.col("name").alias("tab"))
+    tables = written_tables(spark, run_dir)
+    attrs = tables.pop("attributes")
+    tabs = tables.pop("tabs").select(F.col("name").alias("tab"))
     registry = attrs.select("tab", "label_key", "label").unionByName(
         tabs.join(attrs.select("tab"), "tab", "left_anti").select(
             "tab", F.lit(None).cast("string").alias("label_key"), F.lit(None).cast("string").alias("label")))
-    out = {name: rd(name) for name in RUN_TABLES if name not in ("tabs", "attributes")}
-    out["registry"] = registry
-    return out
+    return {**tables, "registry": registry}
 
 
 def written_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
-    """The twelve tables of a run as they were written."""
-    return {name: spark.read.schema(schemas.RUN_SCHEMAS[name]).parquet(f"{run_dir}/{name}") for name in RUN_TABLES}
+    """The twelve tables as they are after a run."""
+    held = places.read_places(spark, run_dir)
+    return {name: places.read(spark, run_dir, held, name) for name in RUN_TABLES}
 
 
 def report_tables(run: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -128,10 +127,12 @@ def run_tables(loaded: DataFrame, country_lookup: DataFrame, city_lookup: DataFr
 
 
 def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
-             current: dict[str, DataFrame | None], run_ts, run_dir: str) -> dict[str, DataFrame]:
-    """Merge one run of fetched pages and write every table under ``run_dir``.
+             current: dict[str, DataFrame | None], run_ts, run_dir: str,
+             previous_run: str | None = None) -> dict[str, DataFrame]:
+    """Merge one run of fetched pages into the ``current`` tables and write them under ``run_dir``.
 
-    Returns the written tables, read back from ``run_dir``.
+    Where these are the tables of ``previous_run``, city tables are read and written only in the
+    buckets of the pages' cities. Returns the tables after the run.
     """
     parsed_path = f"{run_dir}/parsed"
     P.parse_distinct(pages, keep_bad_html=True).write.mode("errorifexists").parquet(parsed_path)
@@ -154,11 +155,13 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
     city_lookup = spark.read.parquet(f"{run_dir}/lookup_cities")
     loaded = M.loaded_pages(parsed.drop("bad_html"))
 
+    held = places.read_places(spark, previous_run) if previous_run else {}
+    changed = places.touched(loaded, held)
+    if changed is not None:
+        current = {**current, **{name: places.read(spark, previous_run, held, name, only) for name, only in changed.items()}}
     tables = run_tables(loaded, country_lookup, city_lookup, current, run_ts)
-    # Rows are sorted by their key inside each file, so Parquet's per-row-group
-    # min/max statistics let a lookup by city skip most of every file.
-    tables = {name: (df.sortWithinPartitions(*SORT_KEYS[name]) if name in SORT_KEYS else df)
-              for name, df in tables.items()}
+    for name, key in places.KEYS.items():
+        tables[name] = tables[name].withColumn("bucket", places.bucket(key)).sortWithinPartitions("bucket", key)
     outputs = {"quarantine": quarantine, "stats": stats, **tables}
     # The tables are independent jobs over the same small inputs; submitting
     # them together keeps the cluster busy while each job's last tasks finish.
@@ -167,6 +170,7 @@ def load_run(spark: SparkSession, pages: DataFrame, api_pages: DataFrame,
                 for name, df in outputs.items()]
         for f in done:
             f.result()
+    places.write_places(spark, places.after(held, changed, run_dir), run_dir)
     manifest = spark.createDataFrame(
         [(str(run_ts), _dt.datetime.now(_dt.timezone.utc).isoformat(), ",".join(RUN_TABLES))],
         "run_ts string, finished_at string, tables string")
@@ -183,19 +187,21 @@ def outcome_counts(weighted: DataFrame) -> DataFrame:
           for k in ("ok", "partial", "skipped", "failed")])
 
 
-def create_tables(spark: SparkSession, folder: str, force: bool = False) -> None:
-    """Create the twelve tables, empty, as a finished run in ``folder``.
+def create_tables(spark: SparkSession, folder: str, force: bool = False) -> str:
+    """Create the twelve tables, empty, as a finished run in ``folder``; returns their folder.
 
-    Existing tables are left as they are, unless ``force`` replaces them with
-    empty ones. A first load can then start from this folder as its previous run.
+    Existing tables are left as they are. To start again without them, ``force`` creates the
+    empty ones in a new folder below. A first load can then start there as its previous run.
     """
-    mode = "overwrite" if force else "ignore"
+    if force:
+        folder = f"{folder}/{uuid.uuid4().hex}"
     for name, schema in schemas.RUN_SCHEMAS.items():
-        spark.createDataFrame([], schema).write.mode(mode).parquet(f"{folder}/{name}")
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/{name}")
     manifest = spark.createDataFrame([("", _dt.datetime.now(_dt.timezone.utc).isoformat(),
                                        ",".join(RUN_TABLES))],
                                      "run_ts string, finished_at string, tables string")
-    manifest.coalesce(1).write.mode(mode).json(f"{folder}/{MANIFEST}")
+    manifest.coalesce(1).write.mode("ignore").json(f"{folder}/{MANIFEST}")
+    return folder
 
 
 def ingest_cities(spark: SparkSession, tables_dir: str, run_ts, run_dir: str,
@@ -207,6 +213,6 @@ def ingest_cities(spark: SparkSession, tables_dir: str, run_ts, run_dir: str,
     """
     current = read_run(spark, previous_run) if previous_run else initial_tables(spark, tables_dir)
     tables = load_run(spark, read_table(spark, tables_dir, "city_pages"),
-                      read_table(spark, tables_dir, "api_pages"), current, run_ts, run_dir)
+                      read_table(spark, tables_dir, "api_pages"), current, run_ts, run_dir, previous_run)
     return tables["cities"]
 

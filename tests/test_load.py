@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from citylake.plans import ingest as IN
-from citylake.plans import jobs
+from citylake.plans import jobs, places
 from conftest import rows_of
 from pages_fixture import DETAIL, variant
 from tables_fixture import api_page, ts, write_tables
@@ -81,6 +81,28 @@ def test_rerun_with_the_same_pages_changes_nothing(spark):
         assert rows_of(second[name]) == rows_of(first[name]), name
 
 
+def test_a_run_writes_only_the_buckets_of_its_cities(spark, monkeypatch):
+    """A run after another gives the same tables whether it writes a few buckets or all."""
+    page = lambda name, hour: (f"https://atlas.example/{name[5:]}", 200, ts(hour), variant("Alba", name))
+    first, _ = _load(spark, _folder(spark, [page(f"City {i}", 1) for i in range(40)]))
+    more = _folder(spark, [page("City 7", 2), page("City new", 2)])
+    run, tables = _load(spark, more, previous=first)
+    monkeypatch.setattr(places, "MOST_FOLDERS", 0)
+    whole_run, whole = _load(spark, more, previous=first)
+    for name in tables:
+        assert rows_of(tables[name]) == rows_of(whole[name]), name
+    written = [{r[0] for r in spark.read.parquet(f"{folder}/city_attributes").select("city_key").distinct().collect()}
+               for folder in (run, whole_run)]
+    assert {"city 7", "city new"} <= written[0] and len(written[0]) < 9 and len(written[1]) == 41
+
+
+def test_created_tables_replace_nothing(spark):
+    folder = _load(spark, _folder(spark, [("https://atlas.example/alba", 200, ts(2), DETAIL)]))[0]
+    assert IN.create_tables(spark, folder) == folder and IN.read_run(spark, folder)["cities"].count() == 2
+    empty = IN.create_tables(spark, folder, force=True)
+    assert IN.read_run(spark, empty)["cities"].count() == 0 and IN.read_run(spark, folder)["cities"].count() == 2
+
+
 def test_late_page_does_not_overwrite_a_later_fetch(spark):
     newer = ("https://atlas.example/alba", 200, ts(5), variant("(Rank #12)", "(Rank #7)"))
     older = ("https://atlas.example/alba", 200, ts(4), variant("(Rank #12)", "(Rank #9)"))
