@@ -198,3 +198,15 @@ def test_late_arrivals_by_city(spark):
         assert r.new_reviews == gained.count(key), key
         assert r.fetched_at == (max(seq for _, seq in own)[0] if own else None), key
     assert found["alba"].late_pages
+
+
+def test_streams_read_folders_of_part_files(spark):
+    """A table may be a folder of part files, as Spark writes it, as well as one file."""
+    tables = tempfile.mkdtemp(prefix="citylake-tables-")
+    for name in os.listdir(data_dir("odd")):
+        source = os.path.join(data_dir("odd"), name)
+        os.symlink(source, os.path.join(tables, name)) if name != "city_pages.parquet" else \
+            spark.read.parquet(source).repartition(2).write.parquet(f"{tables}/{name}")
+    for job in (jobs.stream_ingest_stats, jobs.stream_new_reviews, jobs.stream_ingest):
+        found = rows_of(job(spark, tables))
+        assert found and found == rows_of(job(spark, data_dir("odd")))
