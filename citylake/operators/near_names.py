@@ -28,11 +28,16 @@ def closest_names(missed: DataFrame, known: DataFrame, max_distance: int = 2) ->
     """
     missed = missed.withColumn("key", tx.name_key("name"))
     known = known.select("kind", F.col("name").alias("candidate"), tx.name_key("name").alias("known_key")).distinct()
+    spark = missed.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     rest = F.explode(with_letters_deleted("key", max_distance)).alias("rest")
     known_rest = F.explode(with_letters_deleted("known_key", max_distance)).alias("rest")
-    # Each key once, however many spellings it has.
-    met = (missed.select("kind", "key").distinct().select("kind", "key", rest)
-           .join(known.select("kind", "known_key").distinct().select("kind", "known_key", known_rest), ["kind", "rest"])
+    # Each key once, however many spellings it has. What is left of keys is many times larger than the
+    # keys, which Spark's estimates don't see: without these settings it would gather the keys in
+    # one task and send all that is left of them to every machine.
+    keys = missed.select("kind", "key").distinct().repartition(tasks, "kind", "key")
+    known_keys = known.select("kind", "known_key").distinct().repartition(tasks, "kind", "known_key")
+    met = (keys.select("kind", "key", rest).join(known_keys.select("kind", "known_key", known_rest).hint("merge"), ["kind", "rest"])
            .select("kind", "key", "known_key").distinct()
            .withColumn("distance", F.levenshtein("key", "known_key")).filter(F.col("distance") <= max_distance))
     least = met.groupBy("kind", "key").agg(F.min("distance").alias("distance"))

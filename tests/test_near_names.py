@@ -117,3 +117,11 @@ def test_prices():
     texts = {"$1,376 / mo": 1376.0, "€2.5k": 2500.0, "1.376,50 €": None, "free": None, "$900": 900.0, "$3.": 3.0, "12 km": 12.0}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", AN.price_value(F.col("t")).alias("v")).collect()
     assert {r.t: r.v for r in rows} == texts
+
+
+def test_parts_of_names_are_not_broadcast(spark):
+    """What is left of names after deletions is far larger than the names: joined by shuffle, in many tasks."""
+    names = spark.createDataFrame([("city", "Alba"), ("city", "Brio")], "kind string, name string")
+    plan = closest_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "rest#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
