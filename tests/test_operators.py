@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citylake.functions import text as tx
 from citylake.operators import analytics as AN
 from citylake.operators import api as A
+from citylake.operators import merge as M
 from citylake.operators import stored as ST
 from citylake.operators.ordered import previous_values, running_max_before
 from conftest import data_dir, rows_of
@@ -223,3 +224,25 @@ def test_name_key_agrees_with_unicode_decomposition(spark):
     for s, k in zip(samples, got):
         if all(len(c.lower()) == 1 for c in s):
             assert k == python_key(s), s
+
+
+def _pages_with_weather(spark, pages):
+    """Pages (hour, city, labels with their values by month) of made-up climate tables."""
+    rows = [(f"u{h}", ts(1, h), c, [(i, label, [(None, v, None) for v in values]) for i, (label, values) in enumerate(table)])
+            for h, c, table in pages]
+    return spark.createDataFrame(rows, "url string, fetched_at timestamp_ntz, city_key string, weather array<struct<pos:int,label:string,"
+                                       "cells:array<struct<month:string,value:string,description:string>>>>")
+
+
+def test_weather_is_unfolded_once_for_pages_with_the_same_labels(spark):
+    rnd = random.Random(3)
+    pages = [(h, rnd.choice("ab"), [(rnd.choice(["Rain", "rain ", "Sun"]), [f"{h}.{i}" for i in range(rnd.randint(0, 3))])
+                                   for _ in range(rnd.randint(0, 2))]) for h in range(24)]
+    expected = {}
+    for _, city, table in pages:
+        for label, values in table:
+            expected |= {(city, label.strip().lower(), i): v for i, v in enumerate(values, 1)}
+    merged = M.merge_weather(_pages_with_weather(spark, pages), "2026-07-01")
+    assert {(r.city_key, r.label_key, r.month_number): r.value for r in merged.collect()} == expected
+    same = _pages_with_weather(spark, [(h, "a", [("Rain", [str(h)])]) for h in range(9)])
+    assert [r.url for r in M.latest_by_labels(same, ["weather"], [F.col("weather.label")]).collect()] == ["u8"]
