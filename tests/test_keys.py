@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.operators import merge as M
 from citylake.plans import jobs
-from conftest import data_dir
+from conftest import data_dir, rows_of
 
 KEYS = {
     "dedupe_pages": ["url", "fetched_at"],
@@ -87,3 +88,12 @@ def test_key_is_unique(spark, name):
     keys = KEYS[name]
     dup = df.groupBy(*keys).count().filter(F.col("count") > 1)
     assert dup.count() == 0, dup.limit(5).collect()
+
+
+def test_first_labels_decide_the_registry(spark):
+    """Labels are unfolded once for all pages that show the same ones, and give the same registry as all rows."""
+    loaded = jobs.loaded_pages(spark, data_dir("odd"), (*jobs.ATTRIBUTE_TABS, "Weather"))
+    first, every = M.first_labels(loaded), M.label_rows(loaded)
+    assert first.count() < every.count()
+    spelling = F.min_by("label", F.struct("fetched_at", "url", "pos"))
+    assert rows_of(first.groupBy("tab", "label_key").agg(spelling)) == rows_of(every.groupBy("tab", "label_key").agg(spelling))
