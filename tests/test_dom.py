@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from citylake.functions import dom
 from citylake.functions.dom import parse_html
 from conftest import data_dir
 from stdlib_tree import stdlib_tree, shape
@@ -66,3 +67,14 @@ def test_unterminated_markup_is_read_in_linear_time():
         parse_html(html)
     assert time.time() - start < 2
     assert parse_html("x<b>y</b> tail <c").text() == "xy tail <c"
+
+
+def test_plain_markup_is_told_to_be_one_element_without_looking_at_each_tag(monkeypatch):
+    plain = '<div class="tab x"><ul><li><p>a &amp; b<br></p><img src="x"></li></ul><table><tr><td>1</td></tr></table></div>\n'
+    odd = ["<div><p>a</div></p>", "<div></div><div></div>", "<div><p>a</div>", "<div>a", "<div><br></br></div>", "<div>a</div>b"]
+    assert not any(map(dom.is_one_element, odd))
+    assert dom.is_one_element("<div><section title='a > b'>c</section></div>")
+    deep = "<div>" * 50 + "</div>" * 50
+    assert dom.is_one_element(deep) and not dom.is_one_element(deep + "</div>")
+    monkeypatch.setattr(dom, "_TAGS", None)
+    assert dom.is_one_element(plain)
