@@ -119,6 +119,18 @@ def test_layout_drift(spark):
         assert found[r[:3]][3:5] == r[3:5] and found[r[:3]][5:] == pytest.approx(r[5:])
 
 
+def test_layout_drift_reads_pages_once(spark):
+    pages = jobs.loaded_pages(spark, data_dir("odd"), (*jobs.ATTRIBUTE_TABS, "Weather"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert trends.layout_drift(pages.mapInArrow(counted, pages.schema)).count() and read.value == pages.count()
+
+
 def test_where_to_go_by_month(spark):
     tables = data_dir("odd")
     climate = {(r.city_key, r.month_number): r.feels for r in jobs.city_climate_matrix(spark, tables).collect()}
