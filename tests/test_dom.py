@@ -78,3 +78,18 @@ def test_plain_markup_is_told_to_be_one_element_without_looking_at_each_tag(monk
     assert dom.is_one_element(deep) and not dom.is_one_element(deep + "</div>")
     monkeypatch.setattr(dom, "_TAGS", None)
     assert dom.is_one_element(plain)
+
+
+@pytest.mark.parametrize("html", [
+    '<div class="a b"><p>x &amp; y</p><br>tail<img src="u"/>end</div>',
+    '<ul><li>one<li>two</ul></i>after<td class="">z</td>',
+    "<p />x<div><p>a</p></div>",
+])
+def test_even_documents_are_read_in_larger_pieces(html, monkeypatch):
+    monkeypatch.setattr(dom, "_parse_any", lambda html: pytest.fail("read tag by tag"))
+    assert shape(_as_ref(parse_html(html))) == shape(stdlib_tree(html))
+
+
+def test_an_end_tag_after_an_empty_element_closes_an_outer_one():
+    doc = parse_html("<p>a<p /></p>b")
+    assert [e.text() for e in doc.iter()] == ["a", ""] and doc.text() == "ab" and doc.children[-1] == "b"
