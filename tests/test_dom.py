@@ -84,6 +84,7 @@ def test_plain_markup_is_told_to_be_one_element_without_looking_at_each_tag(monk
     '<div class="a b"><p>x &amp; y</p><br>tail<img src="u"/>end</div>',
     '<ul><li>one<li>two</ul></i>after<td class="">z</td>',
     "<p />x<div><p>a</p></div>",
+    "<p>a<b>9</b>&deg;C <i></i>d</p>e",
 ])
 def test_even_documents_are_read_in_larger_pieces(html, monkeypatch):
     monkeypatch.setattr(dom, "_parse_any", lambda html: pytest.fail("read tag by tag"))
